@@ -51,7 +51,7 @@ def before_after(
     """
     p, v = col(period), col(value)
     out = _agg(
-        df.where(p.isNotNull()),
+        df,
         by,
         F.avg(F.when(p < F.lit(cutoff), v)).alias("mean_before"),
         F.avg(F.when(p >= F.lit(cutoff), v)).alias("mean_after"),

@@ -168,3 +168,12 @@ def top_share(df: DataFrame, by: Sequence[str], value: str, fraction: float) ->
         F.sum(col("value") * taken).alias("top_sum"),
     )
     return part
+
+
+def lower_median(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group, the value at rank ``ceil(n / 2)`` in ascending order: ``by..., value``."""
+    counts = value_counts(df.where(col(value).isNotNull()), by, value)
+    totals = counts.groupBy(*_by(by)).agg(F.sum("cnt").alias("n"))
+    target = F.ceil(col("n") / F.lit(2))
+    return _with_ranks(counts, by).join(totals, list(by)).where(
+        (target >= col("lo")) & (target <= col("hi"))).select(*_by(by), "value")

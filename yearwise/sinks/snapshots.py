@@ -1,0 +1,64 @@
+"""A table kept as immutable snapshots plus a small commit log.
+
+Each commit writes the whole new table into a fresh folder and then appends
+one row to the log naming it.  Readers take the newest logged snapshot, so a
+run that stops before its log row is written leaves the table as it was and
+the next run simply repeats the work; nothing is ever overwritten or deleted.
+The log also carries a high-water mark (for instance the latest publication
+time merged), which lets incremental jobs resume where they stopped.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+_LOG_SCHEMA = "version long, snapshot string, high_water timestamp_ntz, committed_at timestamp_ntz"
+
+
+class SnapshotTable:
+    """Versioned table under ``path``: ``path/log`` plus ``path/snap-*`` folders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+
+    def head(self) -> tuple[int, str | None, dt.datetime | None]:
+        """``(version, snapshot folder, high-water mark)`` of the newest commit."""
+        log = self._log()
+        if log is None:
+            return 0, None, None
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        if not rows:
+            return 0, None, None
+        r = rows[0]
+        return r["version"], r["snapshot"], r["high_water"]
+
+    def read(self) -> DataFrame | None:
+        """The newest committed snapshot, or None before the first commit."""
+        _, snapshot, _ = self.head()
+        return None if snapshot is None else self.spark.read.parquet(snapshot)
+
+    def commit(self, df: DataFrame, high_water: dt.datetime | None,
+               partition_by: tuple[str, ...] = ()) -> int:
+        """Write ``df`` as the next version and log it; returns the new version."""
+        version, _, _ = self.head()
+        snapshot = f"{self.path}/snap-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(snapshot)
+        entry = self.spark.createDataFrame(
+            [(version + 1, snapshot, high_water, dt.datetime.now())], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        return version + 1
