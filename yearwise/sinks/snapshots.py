@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_LOG_SCHEMA = "version long, snapshot string, high_water timestamp_ntz, committed_at timestamp_ntz"
+_LOG_SCHEMA = (
+    "version long, snapshot string, high_water timestamp_ntz, batch_id long, "
+    "committed_at timestamp_ntz"
+)
 
 
 class SnapshotTable:
@@ -44,13 +47,20 @@ class SnapshotTable:
         r = rows[0]
         return r["version"], r["snapshot"], r["high_water"]
 
+    def last_batch(self) -> int | None:
+        """Id of the last micro-batch committed into this table, if any."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("batch_id")).first()[0]
+
     def read(self) -> DataFrame | None:
         """The newest committed snapshot, or None before the first commit."""
         _, snapshot, _ = self.head()
         return None if snapshot is None else self.spark.read.parquet(snapshot)
 
-    def commit(self, df: DataFrame, high_water: dt.datetime | None,
-               partition_by: tuple[str, ...] = ()) -> int:
+    def commit(self, df: DataFrame, high_water: dt.datetime | None = None,
+               partition_by: tuple[str, ...] = (), batch_id: int | None = None) -> int:
         """Write ``df`` as the next version and log it; returns the new version."""
         version, _, _ = self.head()
         snapshot = f"{self.path}/snap-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -59,6 +69,6 @@ class SnapshotTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(snapshot)
         entry = self.spark.createDataFrame(
-            [(version + 1, snapshot, high_water, dt.datetime.now())], _LOG_SCHEMA)
+            [(version + 1, snapshot, high_water, batch_id, dt.datetime.now())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return version + 1
