@@ -81,3 +81,7 @@ PART_TYPE_WEIGHTS: tuple[tuple[str, float], ...] = (
 SHIP_CUTOFF_YEAR = 2000
 SHIP_BEFORE_RANGE = (1995, 1999)
 SHIP_AFTER_RANGE = (2000, 2001)
+
+# The index weights keyed by the published CSV header names.
+PUBLISHED_SHARES: tuple[tuple[str, float], ...] = tuple(
+    zip(PUBLISHED_BEVERAGES, (share for _, share in BEVERAGE_SHARES)))

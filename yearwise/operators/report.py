@@ -148,32 +148,22 @@ def number_lines(numbers: DataFrame, spec: ReportSpec, by: Sequence[str] = (),
         format_short("value", spec.digits))
     b0, b1 = spec.before
     a0, a1 = spec.after
-    subj = col("subject")
-    year_before = (subj.cast("int") - F.lit(1)).cast("string")
-
-    def fill(template: str) -> Column:
-        parts = template.replace("{cutoff}", str(spec.cutoff)).replace(
-            "{before}", f"{b0}–{b1}").replace("{after}", f"{a0}–{a1}")
-        pieces = []
-        rest = parts
-        while rest:
-            i = min([rest.find(k) for k in ("{subject}", "{previous}", "{number}")
-                     if rest.find(k) >= 0], default=-1)
-            if i < 0:
-                pieces.append(F.lit(rest))
-                break
-            if i > 0:
-                pieces.append(F.lit(rest[:i]))
-            key = rest[i:rest.index("}", i) + 1]
-            pieces.append({"{subject}": subj, "{previous}": year_before,
-                           "{number}": number}[key])
-            rest = rest[i + len(key):]
-        return F.concat(*pieces)
-
-    text = F.lit(None).cast("string")
+
+    def to_format(template: str) -> str:
+        text = template.replace("%", "%%").replace("{cutoff}", str(spec.cutoff))
+        text = text.replace("{before}", f"{b0}–{b1}").replace("{after}", f"{a0}–{a1}")
+        return (text.replace("{subject}", "%1$s").replace("{number}", "%2$s")
+                .replace("{previous}", "%3$s"))
+
+    fmt = F.lit(None).cast("string")
     for (section, statistic), template in t.items():
-        text = F.when((sec == F.lit(section)) & (stat == F.lit(statistic)), fill(template)) \
-            .otherwise(text)
+        fmt = F.when((sec == F.lit(section)) & (stat == F.lit(statistic)),
+                     F.lit(to_format(template))).otherwise(fmt)
+    previous = (col("subject").try_cast("int") - F.lit(1)).cast("string")
+    # The number is computed once and then placed into its line's template.
+    numbered = numbers.select(*_by(by), "section", "subject", "sort", fmt.alias("fmt"),
+                              previous.alias("previous"), number.alias("number"))
+    text = F.printf(col("fmt"), col("subject"), col("number"), col("previous"))
     # Separators: dashes end sections 1-3; "." precedes every measure but the first.
     seps = numbers.where(
         (sec.isin("summary", "measures", "yearly_mean"))
@@ -184,8 +174,7 @@ def number_lines(numbers: DataFrame, spec: ReportSpec, by: Sequence[str] = (),
                          & (col("sort") != F.lit(1_000_000))).select(
         *_by(by), "section", F.lit(None).cast("string").alias("number"),
         F.lit(".").alias("line"), (col("sort") - F.lit(1)).alias("sort"))
-    body = numbers.select(*_by(by), "section", number.alias("number"), text.alias("line"),
-                          "sort")
+    body = numbered.select(*_by(by), "section", "number", text.alias("line"), "sort")
     lines = body.unionByName(seps).unionByName(dots)
     order = Window.partitionBy(*_by(by)).orderBy("sort")
     return lines.select(*_by(by), F.row_number().over(order).cast("int").alias("line_no"),
