@@ -97,21 +97,34 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
             F.lit(section * 1_000_000 + item * 10 + stat).cast("long").alias("sort"),
         )
 
+    # Rounded values are projected step by step, so each rounding works on a plain
+    # column and the generated code stays small.
+    rounded = sides.select(
+        *_by(by),
+        round_exact("ib", d).alias("ib_r"),
+        round_exact("ia", d).alias("ia_r"),
+        round_exact(pct_change_ratio("ib", "ia"), d).alias("ic_r"),
+        *[round_exact(f"mb{k}", d).alias(f"mb{k}_r") for k in range(len(spec.measures))],
+        *[round_exact(f"ma{k}", d).alias(f"ma{k}_r") for k in range(len(spec.measures))],
+    )
+    rounded = rounded.select(
+        "*",
+        *[round_exact(pct_change_diff(f"mb{k}_r", f"ma{k}_r"), d).alias(f"mc{k}_r")
+          for k in range(len(spec.measures))],
+    )
     index_label = F.lit("index")
     rows = [
-        entry(0, 0, 0, index_label, "mean_before", round_exact("ib", d)),
-        entry(0, 0, 1, index_label, "mean_after", round_exact("ia", d)),
-        entry(0, 0, 2, index_label, "pct_change",
-              round_exact(pct_change_ratio("ib", "ia"), d)),
+        entry(0, 0, 0, index_label, "mean_before", col("ib_r")),
+        entry(0, 0, 1, index_label, "mean_after", col("ia_r")),
+        entry(0, 0, 2, index_label, "pct_change", col("ic_r")),
     ]
     for k, label in enumerate(spec.labels):
-        b, a = round_exact(f"mb{k}", d), round_exact(f"ma{k}", d)
         rows += [
-            entry(1, k, 0, F.lit(label), "mean_before", b),
-            entry(1, k, 1, F.lit(label), "mean_after", a),
-            entry(1, k, 2, F.lit(label), "pct_change", round_exact(pct_change_diff(b, a), d)),
+            entry(1, k, 0, F.lit(label), "mean_before", col(f"mb{k}_r")),
+            entry(1, k, 1, F.lit(label), "mean_after", col(f"ma{k}_r")),
+            entry(1, k, 2, F.lit(label), "pct_change", col(f"mc{k}_r")),
         ]
-    head = sides.select(*_by(by), F.inline(F.array(*rows)))
+    head = rounded.select(*_by(by), F.inline(F.array(*rows)))
 
     yearly = parts.where(in_range(p, spec.span)).select(
         *_by(by), "period", F.when(col("n0") > 0, col("s0") / col("n0")).alias("mean"))
