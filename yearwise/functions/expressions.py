@@ -38,9 +38,15 @@ def weighted_sum(weights: Sequence[tuple[str, float]] | dict[str, float]) -> Col
     return total
 
 
+# The same characters as a plain string, for btrim (no regular expression).
+_WS_CHARS = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+             + "".join(chr(c) for c in range(0x2000, 0x200B))
+             + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(c, F.lit(_WS_CHARS))
 
 
 def squeeze_ws(c: Column) -> Column:
