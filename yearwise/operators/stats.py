@@ -30,7 +30,9 @@ def pairwise_correlation(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     For each pair only rows where both values are present and finite count.
     ``r`` is null when fewer than two rows remain or either side has zero
-    variance.  All pairs are computed in one aggregate over one scan.
+    variance.  All pairs are computed in one aggregate over one scan; ``r`` is
+    formed from the population covariance and variances, which never divides
+    by zero.
     """
     aggs, pairs = [], []
     for i, a in enumerate(measures):
@@ -41,7 +43,7 @@ def pairwise_correlation(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             k = f"{i}_{j}"
             aggs += [
                 F.count(x).alias(f"n{k}"),
-                F.corr(x, y).alias(f"r{k}"),
+                F.covar_pop(x, y).alias(f"c{k}"),
                 F.var_pop(x).alias(f"vx{k}"),
                 F.var_pop(y).alias(f"vy{k}"),
             ]
@@ -56,7 +58,8 @@ def pairwise_correlation(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.lit(j + 1).cast("int").alias("position_b"),
             F.lit(b).alias("measure_b"),
             col(f"n{k}").alias("n"),
-            F.when(defined, col(f"r{k}")).alias("r"),
+            F.when(defined, F.try_divide(col(f"c{k}"), F.sqrt(col(f"vx{k}") * col(f"vy{k}"))))
+            .alias("r"),
         ))
     return wide.select(F.inline(F.array(*entries)))
 

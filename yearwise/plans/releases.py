@@ -148,7 +148,7 @@ def population_weighted_year_index(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.where(col("population").isNotNull() & col(INDEX_COLUMN).isNotNull()
                       & ~F.isnan(col(INDEX_COLUMN)) & in_range(col("year"), YEAR_SPAN))
     return rows.groupBy(col("year").alias("period")).agg(
-        (F.sum(col(INDEX_COLUMN) * col("population")) / F.sum("population")).alias(
+        F.try_divide(F.sum(col(INDEX_COLUMN) * col("population")), F.sum("population")).alias(
             "weighted_index"),
         F.sum("population").cast("long").alias("population_covered"),
         F.count(F.lit(1)).alias("n_units"),
