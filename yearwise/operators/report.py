@@ -45,6 +45,10 @@ class ReportSpec:
     after: tuple[int, int]
     span: tuple[int, int]
     digits: int = 2
+    # False: a yearly change only for years whose previous year has a mean.
+    # True: a change row for every year after the first, null when there is
+    # nothing to compare with.
+    change_for_every_year: bool = False
 
 
 def _by(by: Sequence[str]) -> list[Column]:
@@ -137,7 +141,10 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
               round_exact(pct_change_diff("prev_mean", "mean"), d)),
     )).alias("section", "subject", "statistic", "value", "sort"),
         "period", "prev_mean")
-    keep = (col("section") == F.lit("yearly_mean")) | col("prev_mean").isNotNull()
+    if spec.change_for_every_year:
+        keep = (col("section") == F.lit("yearly_mean")) | (col("period") > F.lit(spec.span[0]))
+    else:
+        keep = (col("section") == F.lit("yearly_mean")) | col("prev_mean").isNotNull()
     year_rows = year_rows.where(keep).select(
         *_by(by), "section", "subject", "statistic", "value",
         (col("sort") + col("period") * F.lit(10)).alias("sort"))

@@ -21,6 +21,10 @@ from yearwise.sinks.workspace import new_run_dir
 from yearwise.sources.tables import annual_panel, reporting_units
 
 PANEL_KEYS = ("unit_id", "year")
+# Column order of the current-panel table: its key first.
+CURRENT_COLUMNS = (
+    "unit_id", "year", "region", *BEVERAGES, "total_pure_alcohol", "release_no", "published_at",
+)
 RELEASE_ORDER = ("release_no", "published_at")
 
 
@@ -75,7 +79,8 @@ def merge_new_releases(spark: SparkSession, releases_df: DataFrame, table_dir: s
 
 def panel_current_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge every panel release into a fresh current-panel table and read it back."""
-    return merge_releases(spark, annual_panel(spark, root), new_run_dir(spark, "current_panel"))
+    merged = merge_releases(spark, annual_panel(spark, root), new_run_dir(spark, "current_panel"))
+    return merged.select(*CURRENT_COLUMNS)
 
 
 def panel_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +94,7 @@ def panel_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
              .orderBy("y").collect()]
     for y in years:
         merge_new_releases(spark, panel, table_dir, until=dt.datetime(y, 12, 31, 23, 59, 59, 999999))
-    return SnapshotTable(spark, f"{table_dir}/current").read()
+    return SnapshotTable(spark, f"{table_dir}/current").read().select(*CURRENT_COLUMNS)
 
 
 def release_revision_diff(spark: SparkSession, root: str) -> DataFrame:

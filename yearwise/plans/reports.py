@@ -38,6 +38,12 @@ UPLOAD_REPORT = ReportSpec(
     index=INDEX_COLUMN, measures=BEVERAGES, labels=PUBLISHED_BEVERAGES, period="year",
     cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN)
 
+# The current-panel report lists a change for every year after the first.
+CURRENT_PANEL_REPORT = ReportSpec(
+    index=INDEX_COLUMN, measures=BEVERAGES, labels=BEVERAGES, period="year",
+    cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN,
+    change_for_every_year=True)
+
 NUMBER_COLUMNS = ("section", "subject", "statistic", "value")
 
 
@@ -69,7 +75,7 @@ def current_panel_report(spark: SparkSession, root: str) -> DataFrame:
 
     The numbers are written as a table in a fresh run folder and read back.
     """
-    numbers = report_numbers(_indexed(current_panel(spark, root)), PANEL_REPORT)
+    numbers = report_numbers(_indexed(current_panel(spark, root)), CURRENT_PANEL_REPORT)
     path = new_run_dir(spark, "current_panel_report")
     numbers.select(*NUMBER_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -83,11 +89,13 @@ def consumption_report_by_territory(spark: SparkSession, root: str) -> DataFrame
     """
     units = reporting_units(spark, root).select("unit_id", "territory_id")
     rows = _indexed(annual_panel(spark, root)).join(units, "unit_id")
-    numbers = report_numbers(rows, PANEL_REPORT, by=["territory_id"]).cache()
+    run = new_run_dir(spark, "territory_reports")
+    # The numbers are stored once; the reports and the result both read them.
+    report_numbers(rows, PANEL_REPORT, by=["territory_id"]).write.parquet(f"{run}/numbers")
+    numbers = spark.read.parquet(f"{run}/numbers")
     lines = number_lines(numbers, PANEL_REPORT, by=["territory_id"])
-    write_lines(lines, new_run_dir(spark, "territory_reports"), partition_by=["territory_id"])
-    out = numbers.select("territory_id", *NUMBER_COLUMNS)
-    return out
+    write_lines(lines, f"{run}/reports", partition_by=["territory_id"])
+    return numbers.select("territory_id", *NUMBER_COLUMNS)
 
 
 def upload_rows_for_report(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +111,12 @@ def upload_rows_for_report(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_consumption_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole job on uploaded CSV files: numbers with ``line_no``, report written."""
-    numbers = report_numbers(_indexed(upload_rows_for_report(spark, root)), UPLOAD_REPORT)
-    numbers = numbers.cache()
-    write_lines(number_lines(numbers, UPLOAD_REPORT), new_run_dir(spark, "csv_report"))
+    run = new_run_dir(spark, "csv_report")
+    # The numbers are stored once; the report file and the result both read them.
+    report_numbers(_indexed(upload_rows_for_report(spark, root)), UPLOAD_REPORT).write.parquet(
+        f"{run}/numbers")
+    numbers = spark.read.parquet(f"{run}/numbers")
+    write_lines(number_lines(numbers, UPLOAD_REPORT), f"{run}/report")
     # A few dozen numbers: the ordering window runs in one task by design.
     order = Window.orderBy("sort")
     return numbers.select(F.row_number().over(order).cast("int").alias("line_no"),

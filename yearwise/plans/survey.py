@@ -23,7 +23,7 @@ from yearwise.config import (
 from yearwise.functions.expressions import col, in_range, weighted_sum
 from yearwise.functions.numeric import pct_change_ratio, round_exact
 from yearwise.operators import compare, stats, trend
-from yearwise.operators.survey import clean_answers, with_index
+from yearwise.operators.survey import clean_answers, latest_answers, with_index
 from yearwise.plans.releases import current_panel
 from yearwise.sinks.workspace import new_run_dir, shared_root
 from yearwise.sources.tables import reporting_units, survey_responses
@@ -131,7 +131,10 @@ def paired_respondent_change(spark: SparkSession, root: str) -> DataFrame:
 
 def respondent_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per year: active, new and returning respondents and the retention rate."""
-    active = (survey_responses(spark, root).where(in_range(col("year"), YEAR_SPAN))
+    # One answer per response_id: its latest version says who answered and when.
+    latest = latest_answers(survey_responses(spark, root).select(
+        "response_id", "received_at", "respondent_id", "year"))
+    active = (latest.where(in_range(col("year"), YEAR_SPAN))
               .select("respondent_id", "year").distinct())
     # After the distinct each respondent has at most one row per year.
     w = Window.partitionBy("respondent_id").orderBy("year")
