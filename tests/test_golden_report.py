@@ -119,3 +119,14 @@ def test_findings_top_movers_and_runs(spark, tmp_path):
     got = [(r["direction"], r["first_period"], r["last_period"], r["n_periods"])
            for r in runs.orderBy("first_period").collect()]
     assert got == [("up", 2018, 2018, 1), ("down", 2019, 2019, 1), ("up", 2020, 2023, 4)]
+
+
+def test_full_report_from_a_csv_folder(spark, tmp_path):
+    from yearwise.plans.reports import full_report
+
+    folder = tmp_path / "data"
+    folder.mkdir()
+    (folder / "panel.csv").write_text(HEADER + "\n" + ROWS + "\n", encoding="utf-8")
+    lines = full_report(spark, str(folder), str(tmp_path / "output")).orderBy("line_no").collect()
+    assert len(lines) == 46
+    assert lines[0]["line"].endswith("5.42 litres") and lines[-1]["line"].endswith("3.97%")

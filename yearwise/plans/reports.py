@@ -19,6 +19,8 @@ from yearwise.config import (
     CUTOFF_YEAR,
     INDEX_COLUMN,
     PUBLISHED_BEVERAGES,
+    PUBLISHED_SHARES,
+    PUBLISHED_TOTAL,
     YEAR_SPAN,
 )
 from yearwise.operators import prepare
@@ -26,6 +28,7 @@ from yearwise.operators.report import ReportSpec, number_lines, report_numbers
 from yearwise.plans.releases import current_panel
 from yearwise.sinks.text_report import read_lines, write_lines
 from yearwise.sinks.workspace import new_run_dir
+from yearwise.sources.csv_files import read_csv_table
 from yearwise.sources.tables import annual_panel, csv_uploads, reporting_units
 from yearwise.sources.uploads import ingest_uploads
 
@@ -121,3 +124,27 @@ def csv_consumption_report(spark: SparkSession, root: str) -> DataFrame:
     order = Window.orderBy("sort")
     return numbers.select(F.row_number().over(order).cast("int").alias("line_no"),
                           *NUMBER_COLUMNS)
+
+
+# The published file layout: published beverage headers and the publisher's
+# long total column, which the job renames and then does not use.
+PUBLISHED_REPORT = ReportSpec(
+    index=INDEX_COLUMN, measures=PUBLISHED_BEVERAGES, labels=PUBLISHED_BEVERAGES, period="Year",
+    cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN)
+
+
+def full_report(spark: SparkSession, csv_path: str, output_path: str,
+                schema=None, mode: str = "overwrite") -> DataFrame:
+    """The whole job on published CSV files: read, index, compare, write the report.
+
+    Reads every CSV file under ``csv_path`` with its header, renames the long
+    total column, adds the pure-alcohol index from the published beverage
+    columns, computes the four analyses in one aggregate and writes the
+    ordered report as one text file under ``output_path``.  Returns the lines.
+    """
+    table = read_csv_table(spark, csv_path, schema)
+    table = prepare.rename_columns(table, {PUBLISHED_TOTAL: "consumption (l)"})
+    table = prepare.weighted_index(table, PUBLISHED_SHARES, INDEX_COLUMN)
+    lines = number_lines(report_numbers(table, PUBLISHED_REPORT), PUBLISHED_REPORT)
+    write_lines(lines, output_path, mode=mode)
+    return read_lines(spark, output_path)
