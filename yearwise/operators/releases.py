@@ -2,9 +2,10 @@
 
 Publishers issue corrections as later releases of the same unit-year.  The
 current panel keeps, per key, the row of the highest ``release_no`` with the
-latest ``published_at`` on ties.  It is computed with ``max(struct(...))`` in a
-hash aggregate: Spark reduces each key map-side before the shuffle, so a key
-with many releases or copies never gathers its rows in one place, and the
+latest ``published_at`` on ties.  It is computed with ``max(struct(...))`` as a
+partial + final aggregate (sort-based, since the struct holds strings): Spark
+reduces each key map-side before the shuffle, so a key with many releases or
+copies never gathers its rows in one place, and the
 result is the same for any row order or batch split (max is associative and
 idempotent), which is what makes merging new releases into an existing
 current table safe to repeat.

@@ -358,8 +358,6 @@ def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     no_unit = raw.where(col("unit_id").isNull()).withColumn(
         "unit_territory_id", F.lit(None).cast("long"))
     rows = with_unit.unionByName(no_unit)
-    per_id = Window.partitionBy("response_id")
-    corrected = F.min("received_at").over(per_id) != F.max("received_at").over(per_id)
     flags = rows.select(
         "year",
         nulls.alias("null_volume"),
@@ -371,12 +369,23 @@ def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         col("collected_at").isNull().alias("null_collected"),
         F.coalesce(col("received_at") < col("collected_at"), F.lit(False)).alias(
             "received_before_collected"),
-        corrected.alias("corrected"),
     )
     checks = ["null_volume", "code_volume", "null_unit", "unknown_unit",
-              "unit_territory_mismatch", "null_collected", "received_before_collected",
-              "corrected"]
+              "unit_territory_mismatch", "null_collected", "received_before_collected"]
     counts = flags.groupBy("year").agg(*[F.count(F.when(col(c), 1)).alias(c) for c in checks])
+    # Corrected answers: rows are first reduced map-side to one row per answer
+    # and year, so an answer repeated many times never fills one task.
+    per_answer = raw.groupBy("response_id", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"))
+    per_id = Window.partitionBy("response_id")
+    spans = per_answer.withColumn(
+        "changed", F.min("first").over(per_id) != F.max("last").over(per_id))
+    corrected = spans.where(col("changed")).groupBy("year").agg(F.sum("n").alias("corrected"))
+    counts = counts.alias("c").join(
+        corrected.alias("k"), F.col("c.year").eqNullSafe(F.col("k.year")), "left").select(
+        "c.*", F.coalesce(F.col("k.corrected"), F.lit(0)).cast("long").alias("corrected"))
+    checks.append("corrected")
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("k")).groupBy("year").agg(
         F.sum(col("k") - 1).alias("exact_copy"))
     wide = counts.alias("c").join(

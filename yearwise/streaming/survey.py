@@ -101,8 +101,13 @@ def _latest_version_deltas():
         return None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v)
 
     def update(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["received_us"].idxmax()]
+        # Chunks are reduced one at a time, so an answer sent many times in one
+        # micro-batch never has all its rows in memory together.
+        best = None
+        for chunk in batches:
+            top = chunk.loc[chunk["received_us"].idxmax()]
+            if best is None or top["received_us"] > best["received_us"]:
+                best = top
         t = int(best["received_us"])
         idx = best["idx"]
         has = idx is not None and not (isinstance(idx, float) and math.isnan(idx))
