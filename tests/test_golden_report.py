@@ -1,9 +1,8 @@
-"""The published report reproduced from a small CSV file.
+"""The whole report computed from a small CSV file.
 
-The fourteen rows below are made up for the test: they were chosen so that the
-whole job yields the published 37 numbers, which pins the formulas and the
-stages at which values are rounded.  The last column holds decoy totals that
-must play no part.
+The fourteen rows below are made up for the test.  The expected values are the
+report's 37 numbers for them, which pin the formulas and the stages at which
+values are rounded.  The last column holds decoy totals that must play no part.
 """
 
 from __future__ import annotations
@@ -56,7 +55,7 @@ def _table(spark, tmp_path):
     return prepare.weighted_index(df, PUBLISHED_SHARES, "pure_alcohol_consumption")
 
 
-def test_report_numbers_match_published(spark, tmp_path):
+def test_report_numbers(spark, tmp_path):
     numbers = report_numbers(_table(spark, tmp_path), SPEC).orderBy("sort").collect()
     values = [r["value"] for r in numbers]
     assert len(values) == 37

@@ -91,12 +91,17 @@ def measure_means(
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
             F.lit(m).alias("measure"),
-            round_exact(f"b{i}", digits).alias("mean_before"),
-            round_exact(f"a{i}", digits).alias("mean_after"),
+            col(f"b{i}").alias("mean_before"),
+            col(f"a{i}").alias("mean_after"),
         )
         for i, m in enumerate(measures)
     ]
-    return wide.select(*_by(by), F.inline(F.array(*entries)))
+    # Rounding runs once per unpivoted row, so the code does not grow with the
+    # number of measures.
+    return wide.select(*_by(by), F.inline(F.array(*entries))).select(
+        *_by(by), "position", "measure",
+        round_exact("mean_before", digits).alias("mean_before"),
+        round_exact("mean_after", digits).alias("mean_after"))
 
 
 def measure_change(
@@ -111,8 +116,9 @@ def measure_change(
 ) -> DataFrame:
     """``measure_means`` plus ``pct_change = (after - before) / before * 100``.
 
-    By default the change is computed from the already rounded means, as the
-    published report does; a rounded ``mean_before`` of 0 gives null.
+    By default the change is computed from the already rounded means, so it
+    agrees with the means as reported; a rounded ``mean_before`` of 0 gives
+    null.
     ``round_inputs=False`` uses the full-precision means instead.
     """
     means = measure_means(df, measures, period, before, after, by,

@@ -75,9 +75,9 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
     """Every number of the report: ``by..., section, subject, statistic, value, sort``.
 
     ``sort`` orders the numbers within a group as the report prints them.
-    Values are rounded to ``spec.digits``; changes follow the published rules:
-    the summary and yearly changes use unrounded means, the measure changes
-    the rounded ones.  Empty sides and zero bases give null.
+    Values are rounded to ``spec.digits``.  The summary and yearly changes use
+    unrounded means; the measure changes use the rounded means printed beside
+    them.  Empty sides and zero bases give null.
     """
     parts = period_partials(df, spec, by)
     p = col("period")
@@ -101,34 +101,36 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
             F.lit(section * 1_000_000 + item * 10 + stat).cast("long").alias("sort"),
         )
 
-    # Rounded values are projected step by step, so each rounding works on a plain
-    # column and the generated code stays small.
-    rounded = sides.select(
-        *_by(by),
-        round_exact("ib", d).alias("ib_r"),
-        round_exact("ia", d).alias("ia_r"),
-        round_exact(pct_change_ratio("ib", "ia"), d).alias("ic_r"),
-        *[round_exact(f"mb{k}", d).alias(f"mb{k}_r") for k in range(len(spec.measures))],
-        *[round_exact(f"ma{k}", d).alias(f"ma{k}_r") for k in range(len(spec.measures))],
-    )
-    rounded = rounded.select(
-        "*",
-        *[round_exact(pct_change_diff(f"mb{k}_r", f"ma{k}_r"), d).alias(f"mc{k}_r")
-          for k in range(len(spec.measures))],
-    )
-    index_label = F.lit("index")
-    rows = [
-        entry(0, 0, 0, index_label, "mean_before", col("ib_r")),
-        entry(0, 0, 1, index_label, "mean_after", col("ia_r")),
-        entry(0, 0, 2, index_label, "pct_change", col("ic_r")),
-    ]
+    # One row per comparison (the index, then each measure) holding its two
+    # unrounded means; rounding then runs once per row on plain columns, so
+    # the generated code does not grow with the number of measures.
+    pairs = [F.struct(F.lit(0).alias("section"), F.lit(0).alias("item"),
+                      F.lit("index").alias("subject"), F.lit(True).alias("ratio"),
+                      col("ib").alias("b"), col("ia").alias("a"))]
     for k, label in enumerate(spec.labels):
-        rows += [
-            entry(1, k, 0, F.lit(label), "mean_before", col(f"mb{k}_r")),
-            entry(1, k, 1, F.lit(label), "mean_after", col(f"ma{k}_r")),
-            entry(1, k, 2, F.lit(label), "pct_change", col(f"mc{k}_r")),
-        ]
-    head = rounded.select(*_by(by), F.inline(F.array(*rows)))
+        pairs.append(F.struct(F.lit(1).alias("section"), F.lit(k).alias("item"),
+                              F.lit(label).alias("subject"), F.lit(False).alias("ratio"),
+                              col(f"mb{k}").alias("b"), col(f"ma{k}").alias("a")))
+    compared = sides.select(*_by(by), F.inline(F.array(*pairs)))
+    # The index change uses the unrounded means, a measure change the rounded ones.
+    rounded = compared.select(
+        *_by(by), "section", "item", "subject", "ratio", "b", "a",
+        round_exact("b", d).alias("b_r"), round_exact("a", d).alias("a_r"))
+    rounded = rounded.select(
+        *_by(by), "section", "item", "subject", "b_r", "a_r",
+        round_exact(F.when(col("ratio"), pct_change_ratio("b", "a"))
+                    .otherwise(pct_change_diff("b_r", "a_r")), d).alias("c_r"))
+    section_name = F.when(col("section") == 0, F.lit(SECTIONS[0])).otherwise(F.lit(SECTIONS[1]))
+    base_sort = col("section") * F.lit(1_000_000) + col("item") * F.lit(10)
+
+    def stat(statistic: str, value: str, offset: int) -> Column:
+        return F.struct(section_name.alias("section"), col("subject").alias("subject"),
+                        F.lit(statistic).alias("statistic"), col(value).alias("value"),
+                        (base_sort + F.lit(offset)).cast("long").alias("sort"))
+
+    head = rounded.select(*_by(by), F.inline(F.array(
+        stat("mean_before", "b_r", 0), stat("mean_after", "a_r", 1),
+        stat("pct_change", "c_r", 2))))
 
     yearly = parts.where(in_range(p, spec.span)).select(
         *_by(by), "period", F.when(col("n0") > 0, col("s0") / col("n0")).alias("mean"))
