@@ -81,3 +81,48 @@ def test_ingest_equals_a_csv_module_reading(spark, sf001):
             assert got[key][c] == want[c], (key, c, got[key][c], want[c])
     got_q = {(r["upload_id"], r["line_no"]): r["reason"] for r in quarantine.collect()}
     assert got_q == want_quarantine
+
+
+def _try(cast, text):
+    try:
+        return cast(text)
+    except (TypeError, ValueError):
+        return None
+
+
+def test_scan_equals_a_csv_module_reading(spark, sf001):
+    from yearwise.sources.uploads import scan_uploads
+
+    table = pq.read_table(f"{sf001}/csv_uploads.parquet").to_pylist()
+    files = {}
+    for r in table:
+        files.setdefault(r["upload_id"], []).append((r["line_no"], r["line"]))
+    heads = {}
+    for uid, lines in files.items():
+        lines.sort()
+        first = lines[0][1].replace("\ufeff", "").replace("\r", "")
+        heads[uid] = [f for f in next(csv.reader([first]))]
+    canon = heads[min(heads)]
+    canon_cols = ["Сider" if n.strip() == "Cider" else n.strip() for n in canon]
+    pos = {c: canon_cols.index(n) for n, c in PUBLISHED_HEADER}
+    want = {}
+    for uid, lines in files.items():
+        if heads[uid] != canon:
+            continue
+        for no, raw in lines[1:]:
+            text = raw.lstrip("\ufeff").rstrip("\r")
+            if text == "":
+                continue
+            fields = next(csv.reader([text]))
+            cell = {c: fields[p] if p < len(fields) else None for c, p in pos.items()}
+            out = {"region": cell["region"] if cell["region"] != "" else None,
+                   "unit_id": _try(int, cell["unit_id"]), "year": _try(int, cell["year"])}
+            for c in COLUMNS[3:]:
+                out[c] = _try(float, cell[c])
+            want[(uid, no)] = out
+    rows, _ = scan_uploads(csv_uploads(spark, sf001))
+    got = {(r["upload_id"], r["line_no"]): r.asDict() for r in rows.collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        for c in COLUMNS:
+            assert got[key][c] == w[c], (key, c, got[key][c], w[c])
