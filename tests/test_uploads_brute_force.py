@@ -126,3 +126,70 @@ def test_scan_equals_a_csv_module_reading(spark, sf001):
     for key, w in want.items():
         for c in COLUMNS:
             assert got[key][c] == w[c], (key, c, got[key][c], w[c])
+
+
+def test_schema_inference_equals_a_plain_python_pass(spark, sf001):
+    from yearwise.sources.uploads import infer_schema
+
+    table = pq.read_table(f"{sf001}/csv_uploads.parquet").to_pylist()
+    files = {}
+    for r in table:
+        files.setdefault(r["upload_id"], []).append((r["line_no"], r["line"]))
+    want = {}
+    for uid, lines in files.items():
+        lines.sort()
+        raw = next(csv.reader([lines[0][1].replace("\ufeff", "").rstrip("\r")]))
+        names = [n.replace("\r", "").strip().strip('"').strip() for n in raw]
+        canon = [_name(n) for n in raw]
+        cells = {i: [] for i in range(len(names))}
+        for _, line in lines[1:]:
+            text = line.lstrip("\ufeff").rstrip("\r")
+            if text.strip() == "" or text.startswith("#"):
+                continue
+            fields = next(csv.reader([text]))
+            if [_name(f) for f in fields] == canon:
+                continue
+            for i, f in enumerate(fields[:len(names)]):
+                if f.strip() != "":
+                    cells[i].append(f.strip())
+        for i, name in enumerate(names):
+            values = cells[i]
+            ints = [re.fullmatch(r"[+-]?\d+", v) is not None for v in values]
+            if values and all(ints) and all(-2**31 <= int(v) < 2**31 for v in values):
+                kind = "int"
+            elif values and all(ints) and all(-2**63 <= int(v) < 2**63 for v in values):
+                kind = "bigint"
+            elif values and all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", v) for v in values):
+                kind = "double"
+            else:
+                kind = "string"
+            want[(uid, i + 1)] = (name, kind)
+    got = {(r["upload_id"], r["position"]): (r["name"], r["type"])
+           for r in infer_schema(csv_uploads(spark, sf001)).collect()}
+    assert got == want
+
+
+def test_region_matching_equals_a_plain_python_pass(spark, sf001):
+    import unicodedata
+
+    from yearwise.plans.territory import territory_name_match
+
+    def form(name):
+        text = unicodedata.normalize("NFKC", name).translate(
+            str.maketrans("аеосрхСОКТ", "aeocpxCOKT")).replace(",", "")
+        return " ".join(text.split()).casefold()
+
+    territories = pq.read_table(f"{sf001}/territories.parquet").to_pylist()
+    by_form = {form(t["name"]): t for t in territories}
+    panel = pq.read_table(f"{sf001}/annual_panel.parquet").column("region").to_pylist()
+    counts = {}
+    for region in panel:
+        if region is not None:
+            counts[region] = counts.get(region, 0) + 1
+    got = {r["region_raw"]: r for r in territory_name_match(spark, sf001).collect()}
+    assert set(got) == set(counts)
+    for raw, n in counts.items():
+        t = by_form.get(form(raw))
+        assert got[raw]["n_rows"] == n
+        assert got[raw]["territory_id"] == (t["territory_id"] if t else None)
+        assert got[raw]["exact"] == (t is not None and raw == t["name"])
