@@ -138,3 +138,15 @@ def test_sampled_means_cover_the_exact_mean(spark, sf001):
         s = got[r["year"]]
         assert abs(s["mean_est"] - r["m"]) <= 4 * s["std_err"]
         assert abs(s["n_sample"] - 0.01 * r["n"]) <= 5 * math.sqrt(0.01 * r["n"]) + 5
+
+
+def test_ranks_across_partitions_equal_ranks_by_window(spark):
+    rows, df = _data(spark)
+    counts = stats.value_counts(df, ["g"], "v")
+    by_window = stats.ranked_values(counts, ["g"], window_limit=10**9)
+    spread = stats.ranked_values(counts.repartition(7), ["g"], window_limit=0)
+    for descending in (False, True):
+        a = stats.ranked_values(counts, ["g"], descending, window_limit=10**9)
+        b = stats.ranked_values(counts, ["g"], descending, window_limit=0)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, spread.collect()))

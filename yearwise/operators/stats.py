@@ -102,15 +102,79 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*_by(by), col(value).alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _with_ranks(counts: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
-    """Add the 1-based rank range ``lo..hi`` each distinct value covers in its group.
+def stored_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``value_counts`` written once to the shared output folder and read back.
 
-    The cumulative sum runs over distinct values, not rows.
+    The order statistics read the counts several times (size check, ranks,
+    group totals); storing them keeps the input from being recomputed.
+    """
+    from yearwise.sinks.workspace import materialize
+
+    return materialize(value_counts(df, by, value), "value-counts")
+
+
+def _keys_match(left: str, right: str, keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
+# Groups with at most this many distinct values are ranked by one window per
+# group; larger groups are ranked across partitions.
+WINDOW_RANK_LIMIT = 2_000_000
+
+
+def ranked_values(counts: DataFrame, by: Sequence[str], descending: bool = False,
+                  window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+    """Give each distinct value the rank range ``lo..hi`` its rows cover in its group.
+
+    ``counts`` holds ``by..., value, cnt``.  The size of the largest group (in
+    distinct values) is measured first.  Up to ``window_limit`` a cumulative
+    window per group ranks the values: its task holds at most that many rows.
+    Beyond it, the values are range-partitioned on ``(by..., value)``, each
+    partition ranks its own slice, and a small table of per-partition totals
+    supplies every slice's offset within its group, so no group is gathered in
+    one task.  Output: ``by..., value, cnt, lo, hi``.
     """
     order = col("value").desc() if descending else col("value").asc()
-    w = Window.partitionBy(*_by(by)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    hi = F.sum("cnt").over(w)
-    return counts.withColumn("hi", hi).withColumn("lo", col("hi") - col("cnt") + F.lit(1))
+    largest = counts.groupBy(*_by(by)).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_limit:
+        w = Window.partitionBy(*_by(by)).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, 0)
+        hi = F.sum("cnt").over(w)
+        return counts.withColumn("hi", hi).select(
+            *_by(by), "value", "cnt", (col("hi") - col("cnt") + F.lit(1)).alias("lo"), "hi")
+    from yearwise.sinks.workspace import materialize
+
+    sliced = counts.repartitionByRange(*_by(by), order).withColumn(
+        "part", F.spark_partition_id())
+    within = Window.partitionBy("part", *_by(by)).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    # Stored once, so the partition numbers seen by both passes agree.
+    local = materialize(sliced.withColumn("cum", F.sum("cnt").over(within)), "ranked-slices")
+    totals = local.groupBy(*_by(by), "part").agg(F.sum("cnt").alias("part_n"))
+    # One row per group and partition: at most the partition count per group.
+    before = Window.partitionBy(*_by(by)).orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("offset", F.coalesce(F.sum("part_n").over(before), F.lit(0)))
+    joined = local.alias("l").join(
+        offsets.alias("o"), _keys_match("l", "o", [*by, "part"]), "inner")
+    hi = F.col("o.offset") + F.col("l.cum")
+    return joined.select(*[F.col(f"l.{k}").alias(k) for k in by], F.col("l.value").alias("value"),
+                         F.col("l.cnt").alias("cnt"), (hi - F.col("l.cnt") + 1).alias("lo"),
+                         hi.alias("hi"))
+
+
+def _values_at(ranked: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join wanted ranks (``by..., tag, rank``) to the value covering them."""
+    found = targets.alias("t").join(
+        ranked.alias("r"),
+        _keys_match("t", "r", by) & (F.col("t.rank") >= F.col("r.lo"))
+        & (F.col("t.rank") <= F.col("r.hi")),
+        "inner")
+    return found.select(*[F.col(f"t.{k}").alias(k) for k in by], F.col("t.tag").alias("tag"),
+                        F.col("r.value").alias("value"))
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
@@ -118,38 +182,30 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     """Exact quantiles by linear interpolation at rank ``1 + (n - 1) q``.
 
     Output: ``by..., n, q<i>`` for each quantile in order.  Rows are first
-    reduced to distinct values with counts; each quantile needs the values at
-    the floor and ceiling ranks, found by range lookup over the ranks.
+    reduced to distinct values with counts, ranked without gathering a group
+    in one task (``ranked_values``), and each quantile reads the values at its
+    floor and ceiling ranks.
     """
-    counts = value_counts(df.where(_finite(col(value))), by, value)
-    ranked = _with_ranks(counts, by)
+    counts = stored_counts(df.where(_finite(col(value))), by, value)
+    ranked = ranked_values(counts, by)
     totals = counts.groupBy(*_by(by)).agg(F.sum("cnt").alias("n"))
     wanted = []
     for i, q in enumerate(qs):
         pos = F.lit(1.0) + (col("n") - F.lit(1)) * F.lit(float(q))
-        wanted.append(F.struct(
-            F.lit(i).alias("qi"),
-            F.floor(pos).cast("long").alias("r_lo"),
-            F.ceil(pos).cast("long").alias("r_hi"),
-            (pos - F.floor(pos)).alias("frac"),
-        ))
-    targets = totals.select(*_by(by), "n", F.inline(F.array(*wanted)))
-    lookups = targets.select(*_by(by), "qi", F.col("r_lo").alias("rank"), F.lit(0).alias("end")) \
-        .unionByName(targets.select(*_by(by), "qi", F.col("r_hi").alias("rank"),
-                                    F.lit(1).alias("end")))
-    keys = list(by)
-    found = lookups.join(ranked, keys, "inner").where(
-        (col("rank") >= col("lo")) & (col("rank") <= col("hi")))
-    ends = found.groupBy(*_by(by), "qi").agg(
-        F.max(F.when(col("end") == 0, col("value"))).alias("v_lo"),
-        F.max(F.when(col("end") == 1, col("value"))).alias("v_hi"),
-    )
-    interp = targets.join(ends, [*keys, "qi"]).select(
-        *_by(by), "n", "qi",
-        (col("v_lo") + (col("v_hi") - col("v_lo")) * col("frac")).alias("qv"),
-    )
-    out = interp.groupBy(*_by(by), "n").pivot("qi", list(range(len(qs)))).agg(F.first("qv"))
-    return out.select(*_by(by), "n", *[col(str(i)).alias(f"q{i}") for i in range(len(qs))])
+        wanted.append(F.struct(F.lit(f"lo{i}").alias("tag"), F.floor(pos).cast("long").alias("rank")))
+        wanted.append(F.struct(F.lit(f"hi{i}").alias("tag"), F.ceil(pos).cast("long").alias("rank")))
+    targets = totals.select(*_by(by), F.inline(F.array(*wanted)))
+    found = _values_at(ranked, targets, by)
+    tags = [f"{e}{i}" for i in range(len(qs)) for e in ("lo", "hi")]
+    ends = found.groupBy(*_by(by)).pivot("tag", tags).agg(F.first("value"))
+    out = totals.alias("a").join(ends.alias("b"), _keys_match("a", "b", by), "inner")
+    cols = []
+    for i, q in enumerate(qs):
+        pos = F.lit(1.0) + (F.col("a.n") - F.lit(1)) * F.lit(float(q))
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"b.lo{i}"), F.col(f"b.hi{i}")
+        cols.append((lo + (hi - lo) * frac).alias(f"q{i}"))
+    return out.select(*[F.col(f"a.{k}").alias(k) for k in by], F.col("a.n").alias("n"), *cols)
 
 
 def top_share(df: DataFrame, by: Sequence[str], value: str, fraction: float) -> DataFrame:
@@ -159,24 +215,24 @@ def top_share(df: DataFrame, by: Sequence[str], value: str, fraction: float) ->
     values fully inside the top k add ``value * cnt``; the value straddling rank
     k adds only its part.
     """
-    counts = value_counts(df, by, value)
+    counts = stored_counts(df, by, value)
     totals = counts.groupBy(*_by(by)).agg(
         F.sum("cnt").alias("n"), F.sum(col("value") * col("cnt")).alias("total"))
-    ranked = _with_ranks(counts, by, descending=True).join(totals, list(by))
-    k = F.ceil(col("n") * F.lit(float(fraction)))
-    taken = F.greatest(F.least(col("hi"), k) - col("lo") + F.lit(1), F.lit(0))
-    part = ranked.groupBy(*_by(by)).agg(
-        F.first("n").alias("n"),
-        F.first("total").alias("total"),
-        F.sum(col("value") * taken).alias("top_sum"),
+    ranked = ranked_values(counts, by, descending=True)
+    joined = ranked.alias("r").join(totals.alias("t"), _keys_match("r", "t", by), "inner")
+    k = F.ceil(F.col("t.n") * F.lit(float(fraction)))
+    taken = F.greatest(F.least(F.col("r.hi"), k) - F.col("r.lo") + F.lit(1), F.lit(0))
+    return joined.groupBy(*[F.col(f"r.{c}").alias(c) for c in by]).agg(
+        F.first("t.n").alias("n"),
+        F.first("t.total").alias("total"),
+        F.sum(F.col("r.value") * taken).alias("top_sum"),
     )
-    return part
 
 
 def lower_median(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the value at rank ``ceil(n / 2)`` in ascending order: ``by..., value``."""
-    counts = value_counts(df.where(col(value).isNotNull()), by, value)
+    counts = stored_counts(df.where(col(value).isNotNull()), by, value)
     totals = counts.groupBy(*_by(by)).agg(F.sum("cnt").alias("n"))
-    target = F.ceil(col("n") / F.lit(2))
-    return _with_ranks(counts, by).join(totals, list(by)).where(
-        (target >= col("lo")) & (target <= col("hi"))).select(*_by(by), "value")
+    targets = totals.select(*_by(by), F.lit("median").alias("tag"),
+                            F.ceil(col("n") / F.lit(2)).cast("long").alias("rank"))
+    return _values_at(ranked_values(counts, by), targets, by).select(*_by(by), "value")

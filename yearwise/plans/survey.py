@@ -25,7 +25,7 @@ from yearwise.functions.numeric import pct_change_ratio, round_exact
 from yearwise.operators import compare, stats, trend
 from yearwise.operators.survey import clean_answers, latest_answers, with_index
 from yearwise.plans.releases import current_panel
-from yearwise.sinks.workspace import new_run_dir, shared_root
+from yearwise.sinks.workspace import materialize, new_run_dir
 from yearwise.sources.tables import reporting_units, survey_responses
 
 ANSWER_COLUMNS = (
@@ -296,12 +296,12 @@ def trimmed_year_means(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
     """Yearly mean index after repeatedly dropping values beyond ``k`` standard deviations.
 
     The kept values of a year always form a closed interval, so each pass is
-    one aggregate over the (checkpointed) values restricted to the current
+    one aggregate over the (stored once) values restricted to the current
     per-year bounds.  Only the per-year statistics (one row per year) come back
     to the driver between passes.
     """
-    shared_root(spark)
-    points = _indexed_in_span(spark, root).select("year", col("index").alias("v")).checkpoint()
+    points = materialize(_indexed_in_span(spark, root).select("year", col("index").alias("v")),
+                         "trimmed-points")
     inf = float("inf")
     bounds = {}
     state = {}

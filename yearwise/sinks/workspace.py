@@ -40,3 +40,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a fresh folder in the shared output folder and read it back.
+
+    This cuts the lineage: later steps read the stored rows instead of
+    recomputing them, and every reader sees exactly the same rows.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
