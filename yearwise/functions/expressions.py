@@ -70,8 +70,3 @@ def all_present(columns: Iterable[str], finite: bool = False) -> Column:
     for c in conds[1:]:
         out = out & c
     return out
-
-
-def null_safe_equal_doubles(a: Column, b: Column) -> Column:
-    """Equality where null equals null and NaN equals NaN (Spark's NaN semantics)."""
-    return a.eqNullSafe(b)
