@@ -105,3 +105,28 @@ def test_stream_territory_counts_equal_batch_counts(spark, sf0001):
         F.count_distinct("response_id"), F.count_distinct("respondent_id"),
         F.max("received_at")), [0])
     assert got == expected
+
+
+def test_daily_counts_close_days_and_drop_later_arrivals(spark, tmp_path):
+    # Answers made up for the test: interviews on consecutive days, then one
+    # answer for the first day arriving a batch after that day was closed.
+    schema = ("response_id bigint, respondent_id bigint, territory_id bigint, "
+              "collected_at timestamp_ntz, received_at timestamp_ntz")
+    start = dt.datetime(2020, 1, 1, 12)
+    first = [(i, i, 1, start + dt.timedelta(days=i // 2), start + dt.timedelta(days=i // 2))
+             for i in range(80)]
+    more = [(500 + i, i, 1, start + dt.timedelta(days=45 + i), start + dt.timedelta(days=45 + i))
+            for i in range(3)]
+    late = [(1000, 1000, 1, start, start + dt.timedelta(days=60))]
+    after = [(2000 + i, i, 1, start + dt.timedelta(days=70 + i), start + dt.timedelta(days=70 + i))
+             for i in range(3)]
+    landing = str(tmp_path / "landing")
+    for rows in (first, more, late, after):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    stream = survey_stream.read_answer_stream(spark, landing, spark.read.parquet(landing).schema)
+    out = str(tmp_path / "days")
+    survey_stream.daily_interviews(stream, out, str(tmp_path / "checkpoint"), delay="30 days")
+    days = {r["day"]: r["n_interviews"] for r in spark.read.parquet(out).collect()}
+    assert days[start.date()] == 2
+    assert all(n == 2 for d, n in days.items() if d < (start + dt.timedelta(days=40)).date())
+    assert max(days) < (start + dt.timedelta(days=70)).date()

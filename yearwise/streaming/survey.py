@@ -260,7 +260,9 @@ def daily_interviews(stream: DataFrame, out: str, checkpoint: str,
                      delay: str = "30 days") -> None:
     """Interviews per collection day, each day closed once the watermark passes it.
 
-    Answers whose day was already closed when they arrive are dropped.
+    The watermark trails the latest interview time seen by ``delay``.  A day is
+    written out in the micro-batch in which the watermark passes its end;
+    answers for it that arrive in a later micro-batch are dropped.
     """
     timed = stream.where(col("collected_at").isNotNull()).withColumn(
         "collected", col("collected_at").cast("timestamp"))
