@@ -13,7 +13,6 @@ from yearwise.operators import releases
 from yearwise.operators.survey import clean_answers, with_index
 from yearwise.plans import releases as release_jobs
 from yearwise.plans.survey import ANSWER_COLUMNS
-from yearwise.sinks.snapshots import SnapshotTable
 from yearwise.sources.tables import annual_panel, survey_responses
 from yearwise.streaming import survey as survey_stream
 from yearwise.streaming.common import replay_arrivals
@@ -51,7 +50,7 @@ def test_incremental_merge_resumes_after_a_stop(spark, sf0001):
         release_jobs.merge_new_releases(spark, panel, table_dir,
                                         until=dt.datetime(y, 12, 31, 23, 59, 59))
     assert not release_jobs.merge_new_releases(spark, panel, table_dir)
-    final = SnapshotTable(spark, f"{table_dir}/current").read()
+    final = release_jobs.read_current(spark, table_dir, panel.schema).select(*panel.columns)
     assert _rows(final, [0, 2]) == _rows(releases.latest_rows(panel), [0, 2])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from yearwise.config import BEVERAGE_SHARES, BEVERAGES, INDEX_COLUMN, YEAR_SPAN
 from yearwise.functions.expressions import col, in_range, weighted_sum
 from yearwise.operators import releases, stats
-from yearwise.sinks.snapshots import SnapshotTable
+from yearwise.sinks.snapshots import PartitionedSnapshotTable, SnapshotTable
 from yearwise.sinks.workspace import new_run_dir
 from yearwise.sources.tables import annual_panel, reporting_units
 
@@ -55,28 +55,37 @@ def merge_new_releases(spark: SparkSession, releases_df: DataFrame, table_dir: s
                        until=None) -> bool:
     """Merge releases published after the table's high-water mark (and up to ``until``).
 
-    Returns False when there was nothing new.  The mark is stored with each
-    committed version, so a run that stopped before committing is repeated in
-    full and a committed batch is never applied twice.
+    The current panel is stored by year; a run reads and rewrites only the
+    years its new releases touch.  Returns False when there was nothing new.
+    The mark is stored with each committed version, so a run that stopped
+    before committing is repeated in full and a committed batch is never
+    applied twice.
     """
-    table = SnapshotTable(spark, f"{table_dir}/current")
-    _, snapshot, mark = table.head()
+    table = PartitionedSnapshotTable(spark, f"{table_dir}/current", "year")
+    _, _, mark = table.head()
     batch = releases_df
     if mark is not None:
         batch = batch.where(col("published_at") > F.lit(mark))
     if until is not None:
         batch = batch.where(col("published_at") <= F.lit(until))
-    high = batch.agg(F.max("published_at")).first()[0]
-    if high is None:
+    # One row back: the newest publication time and the (few) years touched.
+    seen = batch.agg(F.max("published_at").alias("high"),
+                     F.collect_set("year").alias("years")).first()
+    if seen["high"] is None:
         return False
+    years = sorted(seen["years"])
     keyed = batch.where(col("year").isNotNull())
-    current = table.read()
-    merged = (releases.latest_rows(keyed, PANEL_KEYS, RELEASE_ORDER) if current is None
-              else releases.merge_latest(current, keyed, PANEL_KEYS, RELEASE_ORDER))
-    table.commit(merged, high)
+    current = table.read(values={str(y) for y in years}, schema=releases_df.schema)
+    merged = releases.merge_latest(current, keyed, PANEL_KEYS, RELEASE_ORDER)
+    table.commit(merged, years, high_water=seen["high"])
     return True
 
 
+def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The current panel kept by ``merge_new_releases`` under ``table_dir``."""
+    return PartitionedSnapshotTable(spark, f"{table_dir}/current", "year").read(schema=schema)
+
+
 def panel_current_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge every panel release into a fresh current-panel table and read it back."""
     merged = merge_releases(spark, annual_panel(spark, root), new_run_dir(spark, "current_panel"))
@@ -94,7 +103,7 @@ def panel_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
              .orderBy("y").collect()]
     for y in years:
         merge_new_releases(spark, panel, table_dir, until=dt.datetime(y, 12, 31, 23, 59, 59, 999999))
-    return SnapshotTable(spark, f"{table_dir}/current").read().select(*CURRENT_COLUMNS)
+    return read_current(spark, table_dir, panel.schema).select(*CURRENT_COLUMNS)
 
 
 def release_revision_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,64 @@ class SnapshotTable:
             [(version + 1, snapshot, high_water, batch_id, dt.datetime.now())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return version + 1
+
+
+_PART_LOG_SCHEMA = (
+    "version long, parts map<string,string>, high_water timestamp_ntz, batch_id long, "
+    "committed_at timestamp_ntz"
+)
+
+
+class PartitionedSnapshotTable:
+    """A snapshot table kept as one folder per partition value, plus a commit log.
+
+    Each commit writes only the partitions it changes, into a fresh folder, and
+    logs the full map from partition value to folder; partitions it does not
+    touch keep pointing at the folders earlier commits wrote.  A merge that
+    touches a few years of a large table therefore rewrites only those years.
+    Nothing is overwritten or deleted, so a stopped commit leaves the previous
+    version intact.  Partition folders hold every column, the partition column
+    included.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition = partition
+
+    def head(self) -> tuple[int, dict, dt.datetime | None]:
+        """``(version, {partition value: folder}, high-water mark)`` of the newest commit."""
+        try:
+            log = self.spark.read.schema(_PART_LOG_SCHEMA).parquet(f"{self.path}/log")
+            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        except AnalysisException:
+            rows = []
+        if not rows:
+            return 0, {}, None
+        r = rows[0]
+        return r["version"], dict(r["parts"] or {}), r["high_water"]
+
+    def read(self, values=None, schema=None) -> DataFrame | None:
+        """Rows of the newest version, optionally only of the given partition values."""
+        _, parts, _ = self.head()
+        wanted = [p for v, p in parts.items() if values is None or v in values]
+        if not wanted:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*wanted)
+
+    def commit(self, changed: DataFrame, values, high_water: dt.datetime | None = None,
+               batch_id: int | None = None) -> int:
+        """Write the rows of the partition ``values`` in ``changed`` as the next version."""
+        version, parts, _ = self.head()
+        folder = f"{self.path}/snap-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        key = "_part"
+        (changed.withColumn(key, F.col(self.partition).cast("string"))
+         .write.mode("errorifexists").partitionBy(key).parquet(folder))
+        new_parts = dict(parts)
+        for v in values:
+            new_parts[str(v)] = f"{folder}/{key}={v}"
+        entry = self.spark.createDataFrame(
+            [(version + 1, new_parts, high_water, batch_id, dt.datetime.now())], _PART_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        return version + 1
