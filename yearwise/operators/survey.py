@@ -30,8 +30,12 @@ def normalise_channel(c: Column) -> Column:
 
 
 def clean_values(df: DataFrame, measures: Sequence[str] = BEVERAGES) -> DataFrame:
-    """Null the volume codes of ``measures`` and normalise ``channel``; order kept."""
-    out = df.withColumns({m: volume_or_null(col(m)) for m in measures})
+    """Null the volume codes of ``measures`` and normalise ``channel``; order kept.
+
+    Measures missing from ``df`` are skipped.
+    """
+    present = [m for m in measures if m in df.columns]
+    out = df.withColumns({m: volume_or_null(col(m)) for m in present}) if present else df
     if "channel" in df.columns:
         out = out.withColumn("channel", normalise_channel(col("channel")))
     return out

@@ -37,9 +37,24 @@ ANSWER_COLUMNS = (
 HEAVY_THRESHOLD = 12.0
 
 
-def answers(spark: SparkSession, root: str) -> DataFrame:
-    """Clean answers: one per ``response_id``, latest received, codes as nulls."""
-    return clean_answers(survey_responses(spark, root))
+# Columns the analyses read.  Answers that share response_id and received_at
+# are exact copies, so keeping the latest version of these columns alone picks
+# the same version as keeping whole rows, while the shuffle carries no notes.
+ANALYSIS_COLUMNS = ("respondent_id", "territory_id", "unit_id", "year", *BEVERAGES,
+                    "total_reported", "channel")
+
+
+def answers(spark: SparkSession, root: str,
+            columns: tuple[str, ...] | None = ANALYSIS_COLUMNS) -> DataFrame:
+    """Clean answers: one per ``response_id``, latest received, codes as nulls.
+
+    ``columns`` limits the answer to the columns a job reads (besides the id
+    and arrival time); ``None`` keeps every column.
+    """
+    raw = survey_responses(spark, root)
+    if columns is not None:
+        raw = raw.select("response_id", "received_at", *columns)
+    return clean_answers(raw)
 
 
 def indexed_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +75,7 @@ def write_answers(df: DataFrame, path: str) -> None:
 def survey_ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean answer table partitioned by year and read it back."""
     path = new_run_dir(spark, "survey_answers")
-    write_answers(answers(spark, root), path)
+    write_answers(answers(spark, root, columns=None), path)
     return spark.read.parquet(path).select(*ANSWER_COLUMNS)
 
 
