@@ -13,6 +13,7 @@ from yearwise.operators import releases
 from yearwise.operators.survey import clean_answers, with_index
 from yearwise.plans import releases as release_jobs
 from yearwise.plans.survey import ANSWER_COLUMNS
+from yearwise.sinks.snapshots import SnapshotTable
 from yearwise.sources.tables import annual_panel, survey_responses
 from yearwise.streaming import survey as survey_stream
 from yearwise.streaming.common import replay_arrivals
@@ -129,3 +130,13 @@ def test_daily_counts_close_days_and_drop_later_arrivals(spark, tmp_path):
     assert days[start.date()] == 2
     assert all(n == 2 for d, n in days.items() if d < (start + dt.timedelta(days=40)).date())
     assert max(days) < (start + dt.timedelta(days=70)).date()
+
+
+def test_a_repeated_full_merge_changes_neither_table(spark, sf0001):
+    panel = annual_panel(spark, sf0001)
+    table_dir = _run_dir(spark, "full-merge")
+    first = _rows(release_jobs.merge_releases(spark, panel, table_dir), [0, 2])
+    again = _rows(release_jobs.merge_releases(spark, panel, table_dir), [0, 2])
+    assert first == again
+    aside = SnapshotTable(spark, f"{table_dir}/set_aside").read()
+    assert aside.count() == panel.where(F.col("year").isNull()).dropDuplicates().count()

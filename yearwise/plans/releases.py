@@ -36,17 +36,22 @@ def current_panel(spark: SparkSession, root: str) -> DataFrame:
 def merge_releases(spark: SparkSession, releases_df: DataFrame, table_dir: str) -> DataFrame:
     """Upsert all ``releases_df`` rows into the current-panel table at ``table_dir``.
 
-    Rows with a null year are written to ``table_dir/set_aside`` instead.  A
-    rerun with the same releases writes an identical version.
+    Rows with a null year go to the set-aside table ``table_dir/set_aside``
+    instead, each distinct row once.  A rerun with the same releases writes
+    identical versions of both tables.
     """
     table = SnapshotTable(spark, f"{table_dir}/current")
     existing = table.read()
     keyed = releases_df.where(col("year").isNotNull())
     merged = (releases.latest_rows(keyed, PANEL_KEYS, RELEASE_ORDER) if existing is None
               else releases.merge_latest(existing, keyed, PANEL_KEYS, RELEASE_ORDER))
-    releases_df.where(col("year").isNull()).write.mode("append").parquet(
-        f"{table_dir}/set_aside")
+    aside_table = SnapshotTable(spark, f"{table_dir}/set_aside")
+    aside = releases_df.where(col("year").isNull())
+    earlier = aside_table.read()
+    if earlier is not None:
+        aside = earlier.unionByName(aside)
     high = releases_df.agg(F.max("published_at")).first()[0]
+    aside_table.commit(aside.dropDuplicates(), high)
     table.commit(merged, high)
     return table.read()
 
