@@ -140,3 +140,13 @@ def test_a_repeated_full_merge_changes_neither_table(spark, sf0001):
     assert first == again
     aside = SnapshotTable(spark, f"{table_dir}/set_aside").read()
     assert aside.count() == panel.where(F.col("year").isNull()).dropDuplicates().count()
+
+
+def test_streamed_upload_ingest_equals_the_batch_ingest(spark, sf0001):
+    from yearwise.plans.uploads import csv_uploads_ingest
+    from yearwise.streaming.uploads import csv_upload_stream_ingest
+
+    streamed = csv_upload_stream_ingest(spark, sf0001)
+    batch = csv_uploads_ingest(spark, sf0001)
+    assert streamed.columns == batch.columns
+    assert _rows(streamed, [0, 1]) == _rows(batch, [0, 1])
