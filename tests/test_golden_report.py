@@ -129,3 +129,14 @@ def test_full_report_from_a_csv_folder(spark, tmp_path):
     lines = full_report(spark, str(folder), str(tmp_path / "output")).orderBy("line_no").collect()
     assert len(lines) == 46
     assert lines[0]["line"].endswith("5.42 litres") and lines[-1]["line"].endswith("3.97%")
+
+
+def test_csv_report_agrees_with_the_current_panel_numbers(spark, sf001):
+    from yearwise.plans.reports import current_panel_report, published_csv_report
+
+    lines = [r["line"] for r in published_csv_report(spark, sf001).orderBy("line_no").collect()]
+    numbers = {(r["section"], r["subject"], r["statistic"]): r["value"]
+               for r in current_panel_report(spark, sf001).collect()}
+    assert lines[0].endswith(f"{numbers[('summary', 'index', 'mean_before')]:.2f} litres")
+    assert lines[1].endswith(f"{numbers[('summary', 'index', 'mean_after')]:.2f} litres")
+    assert lines[32].endswith(f"{numbers[('yearly_mean', '2017', 'mean')]:.2f} litres")

@@ -172,3 +172,18 @@ def population_weighted_year_index(spark: SparkSession, root: str) -> DataFrame:
         F.sum("population").cast("long").alias("population_covered"),
         F.count(F.lit(1)).alias("n_units"),
     )
+
+
+def revision_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and beverage: how many unit-years later releases revised, and by how much.
+
+    Built on ``release_revision_diff``: ``n_revised`` counts revised unit-years,
+    ``mean_abs_delta`` and ``max_abs_delta`` measure the size of the revisions
+    where both values are present.
+    """
+    diffs = release_revision_diff(spark, root)
+    return diffs.groupBy("year", "position", "measure").agg(
+        F.count(F.lit(1)).alias("n_revised"),
+        F.avg(F.abs("delta")).alias("mean_abs_delta"),
+        F.max(F.abs("delta")).alias("max_abs_delta"),
+    )

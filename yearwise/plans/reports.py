@@ -148,3 +148,18 @@ def full_report(spark: SparkSession, csv_path: str, output_path: str,
     lines = number_lines(report_numbers(table, PUBLISHED_REPORT), PUBLISHED_REPORT)
     write_lines(lines, output_path, mode=mode)
     return read_lines(spark, output_path)
+
+
+def published_csv_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job on CSV files in the published layout, derived from the panel.
+
+    The current panel is exported as CSV files with the published header (one
+    folder per year); ``full_report`` then reads that folder as a CSV table,
+    renames the total, adds the index, compares and writes the report.
+    Returns the report lines read back from the written file.
+    """
+    from yearwise.plans.quality import export_csv
+
+    run = new_run_dir(spark, "published_csv_report")
+    export_csv(current_panel(spark, root), f"{run}/csv")
+    return full_report(spark, f"{run}/csv", f"{run}/report")

@@ -428,3 +428,17 @@ def survey_vs_official_gap(spark: SparkSession, root: str) -> DataFrame:
         (col("survey_index") - col("official_index")).alias("gap"),
         F.try_divide(col("survey_index"), col("official_index")).alias("ratio"),
     )
+
+
+def survey_channel_index(spark: SparkSession, root: str) -> DataFrame:
+    """Mean survey index per normalised collection channel and year.
+
+    Shows whether answers collected on the web, by phone or on paper report
+    different consumption, which matters when the channel mix shifts.
+    """
+    rows = indexed_answers(spark, root).where(in_range(col("year"), YEAR_SPAN))
+    return rows.groupBy("year", "channel").agg(
+        F.count(F.lit(1)).alias("n_answers"),
+        F.count("index").alias("n_indexed"),
+        F.avg("index").alias("mean_index"),
+    )
