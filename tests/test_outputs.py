@@ -100,3 +100,36 @@ def test_quarantine_partitions_the_distinct_rows(spark, odd_root):
     assert reasons <= {None, *quality.QUARANTINE_RULES}
     bad = labelled.where("reason = 'null_year'").where("year is not null").count()
     assert bad == 0
+
+
+def test_survey_checks_match_a_plain_python_count(spark, odd_root):
+    from yearwise.plans import survey
+    from yearwise.sources.tables import survey_responses
+
+    got = {(r["year"], r["check"]): r["n_rows"]
+           for r in survey.survey_quality_checks(spark, odd_root).collect()}
+    rows = [r.asDict() for r in survey_responses(spark, odd_root).collect()]
+    units = {r["unit_id"]: r["territory_id"] for r in reporting_units(spark, odd_root).collect()}
+    copies = Counter(tuple(_norm(v) for v in r.values()) for r in rows)
+    arrivals = {}
+    for r in rows:
+        arrivals.setdefault(r["response_id"], set()).add(r["received_at"])
+    want = Counter()
+    for r in rows:
+        y, vols = r["year"], [r[m] for m in BEVERAGES]
+        want[(y, "null_volume")] += any(v is None for v in vols)
+        want[(y, "code_volume")] += any(v in (-1.0, 999.0) for v in vols)
+        want[(y, "null_unit")] += r["unit_id"] is None
+        want[(y, "unknown_unit")] += r["unit_id"] is not None and r["unit_id"] not in units
+        want[(y, "unit_territory_mismatch")] += (r["unit_id"] in units
+                                                 and units[r["unit_id"]] != r["territory_id"])
+        want[(y, "null_collected")] += r["collected_at"] is None
+        want[(y, "received_before_collected")] += (r["collected_at"] is not None
+                                                   and r["received_at"] < r["collected_at"])
+        want[(y, "corrected")] += len(arrivals[r["response_id"]]) > 1
+    for key, n in copies.items():
+        want[(dict(zip(rows[0].keys(), key))["year"], "exact_copy")] += n - 1
+    years = {r["year"] for r in rows}
+    assert {y for y, _ in got} == years
+    for (y, check), n in got.items():
+        assert n == want[(y, check)], (y, check, n, want[(y, check)])
