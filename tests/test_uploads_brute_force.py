@@ -25,10 +25,10 @@ def _cell(cell: str):
     return None if text in ("", "n/a", "N/A") else text
 
 
-def _decimal(text):
+def _decimal(text, decimal_comma=True):
     if text is None:
         return None
-    if re.fullmatch(r"[+-]?\d+,\d+", text):
+    if decimal_comma and re.fullmatch(r"[+-]?\d+,\d+", text):
         text = text.replace(",", ".")
     return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", text) else None
 
@@ -37,7 +37,7 @@ def _integer(text):
     return int(text) if text is not None and re.fullmatch(r"[+-]?\d+", text) else None
 
 
-def brute_force(path: str):
+def brute_force(path: str, decimal_comma: bool = True, check_keys: bool = True):
     table = pq.read_table(path).to_pylist()
     files = {}
     for r in table:
@@ -61,12 +61,12 @@ def brute_force(path: str):
                 continue
             cells = {c: _cell(fields[pos[c]]) for c in COLUMNS}
             unit, year = _integer(cells["unit_id"]), _integer(cells["year"])
-            if unit is None or year is None:
+            if check_keys and (unit is None or year is None):
                 quarantine[(uid, no)] = "bad_unit" if unit is None else "bad_year"
                 continue
             out = {"unit_id": unit, "year": year, "region": cells["region"]}
             for c in COLUMNS[3:]:
-                out[c] = _decimal(cells[c])
+                out[c] = _decimal(cells[c], decimal_comma)
             rows[(uid, no)] = out
     return rows, quarantine
 
