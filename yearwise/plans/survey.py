@@ -328,9 +328,12 @@ def trimmed_year_means(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
             active = [(y, lo, hi) for y, (lo, hi) in bounds.items() if not state[y]["done"]]
             if not active:
                 break
-            lim = spark.createDataFrame(active, "year int, lo double, hi double")
-            kept = points.join(F.broadcast(lim), "year").where(
-                (col("v") >= col("lo")) & (col("v") <= col("hi")))
+            # The bounds of the still active years (at most one per year of the
+            # span) become a literal filter, so no table has to be shipped.
+            keep = F.lit(False)
+            for y, lo, hi in active:
+                keep = keep | ((col("year") == F.lit(y)) & col("v").between(F.lit(lo), F.lit(hi)))
+            kept = points.where(keep)
         rows = kept.groupBy("year").agg(
             F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
             F.stddev_pop("v").alias("sd")).collect()
