@@ -9,6 +9,8 @@ year or territory never has to be held in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from yearwise.functions.numeric import pct_change_ratio, round_exact
 from yearwise.operators import compare, stats, trend
 from yearwise.operators.survey import clean_answers, latest_answers, with_index
 from yearwise.plans.releases import current_panel
-from yearwise.sinks.workspace import materialize, new_run_dir
+from yearwise.sinks.workspace import new_run_dir
 from yearwise.sources.tables import reporting_units, survey_responses
 
 ANSWER_COLUMNS = (
@@ -310,48 +312,56 @@ def index_histogram(spark: SparkSession, root: str, top_bin: int = 30) -> DataFr
 def trimmed_year_means(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     """Yearly mean index after repeatedly dropping values beyond ``k`` standard deviations.
 
-    The kept values of a year always form a closed interval, so each pass is
-    one aggregate over the (stored once) values restricted to the current
-    per-year bounds.  Only the per-year statistics (one row per year) come back
-    to the driver between passes.
+    The answers are reduced once to stored ``(year, value, count)`` rows, so a
+    pass costs distinct values, not answers.  The kept values of a year always
+    form a closed interval; each pass takes two small aggregates over the rows
+    inside the current per-year bounds (first the mean, then the population
+    variance around it), and only per-year figures (one row per year) come
+    back to the driver between passes.
     """
-    points = materialize(_indexed_in_span(spark, root).select("year", col("index").alias("v")),
-                         "trimmed-points")
+    counts = stats.stored_counts(_indexed_in_span(spark, root), ["year"], "index")
     inf = float("inf")
     bounds = {}
     state = {}
-    first = True
     while True:
-        if first:
-            kept = points
-        else:
-            active = [(y, lo, hi) for y, (lo, hi) in bounds.items() if not state[y]["done"]]
-            if not active:
-                break
+        active = [y for y in bounds if not state[y]["done"]]
+        if state and not active:
+            break
+        kept = counts
+        if state:
             # The bounds of the still active years (at most one per year of the
             # span) become a literal filter, so no table has to be shipped.
             keep = F.lit(False)
-            for y, lo, hi in active:
-                keep = keep | ((col("year") == F.lit(y)) & col("v").between(F.lit(lo), F.lit(hi)))
-            kept = points.where(keep)
-        rows = kept.groupBy("year").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
-            F.stddev_pop("v").alias("sd")).collect()
-        for r in rows:
-            y = r["year"]
-            s = state.setdefault(y, {"n_start": r["n"], "rounds": 0, "done": False,
-                                     "n": None})
-            if s["n"] is not None and r["n"] != s["n"]:
+            for y in active:
+                lo, hi = bounds[y]
+                keep = keep | ((col("year") == F.lit(y))
+                               & col("value").between(F.lit(lo), F.lit(hi)))
+            kept = counts.where(keep)
+        firsts = kept.groupBy("year").agg(
+            F.sum("cnt").alias("n"), (F.sum(col("value") * col("cnt")) / F.sum("cnt")).alias("mean"))
+        means = {r["year"]: (r["n"], r["mean"]) for r in firsts.collect()}
+        centre = F.lit(None).cast("double")
+        for y, (_, m) in means.items():
+            centre = F.when(col("year") == F.lit(y), F.lit(m)).otherwise(centre)
+        spread = kept.groupBy("year").agg(
+            (F.sum(col("cnt") * (col("value") - centre) * (col("value") - centre))
+             / F.sum("cnt")).alias("var"))
+        variances = {r["year"]: r["var"] for r in spread.collect()}
+        for y, (n, m) in means.items():
+            sd = math.sqrt(max(variances[y], 0.0))
+            s = state.setdefault(y, {"n_start": n, "rounds": 0, "done": False, "n": None})
+            if s["n"] is not None and n != s["n"]:
                 s["rounds"] += 1
-            if s["n"] is not None and r["n"] == s["n"]:
+            if s["n"] is not None and n == s["n"]:
                 s["done"] = True
-            s["n"], s["mean"] = r["n"], r["mean"]
-            if r["sd"] == 0 or r["sd"] is None:
+            s["n"], s["mean"] = n, m
+            if sd == 0:
                 s["done"] = True
             if not s["done"]:
                 lo, hi = bounds.get(y, (-inf, inf))
-                bounds[y] = (max(lo, r["mean"] - k * r["sd"]), min(hi, r["mean"] + k * r["sd"]))
-        first = False
+                bounds[y] = (max(lo, m - k * sd), min(hi, m + k * sd))
+            elif y not in bounds:
+                bounds[y] = (-inf, inf)
     result = [(y, s["n_start"], s["n"], s["rounds"], s["mean"]) for y, s in state.items()]
     return spark.createDataFrame(
         result, "year int, n_start long, n_kept long, rounds int, trimmed_mean double")
