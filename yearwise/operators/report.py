@@ -5,11 +5,11 @@ the mean index before and from a cutoff with its change (summary), the mean
 of each measure over two ranges with its change (measures), the mean index
 per year (yearly_mean) and its change from the previous year (yearly_change).
 
-All numbers come from one aggregate: the input is reduced to sums and
-non-null counts per group and period, and every section is derived from that
-small table.  Means are therefore unweighted over rows, as if computed
-directly, and the whole report costs one scan and one shuffle of at most
-(groups × periods) rows.
+All numbers come from one aggregate per group: conditional averages over the
+rows for each side of the cutoff, each measure range and each year of the
+span, so every mean is the plain mean over rows, summed exactly as the
+standalone analyses sum it.  The whole report costs one scan and one shuffle
+of one partial row per task and group.
 """
 
 from __future__ import annotations
@@ -55,51 +55,30 @@ def _by(by: Sequence[str]) -> list[Column]:
     return [col(c) for c in by]
 
 
-def period_partials(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Sums and non-null counts of the index and each measure per group and period."""
-    values = [spec.index, *spec.measures]
-    aggs = []
-    for i, v in enumerate(values):
-        aggs += [F.sum(col(v)).alias(f"s{i}"), F.count(col(v)).alias(f"n{i}")]
-    p = col(spec.period)
-    return df.where(p.isNotNull()).groupBy(*_by(by), p.cast("int").alias("period")).agg(*aggs)
-
-
-def _mean_where(i: int, cond: Column) -> Column:
-    s = F.sum(F.when(cond, col(f"s{i}")))
-    n = F.sum(F.when(cond, col(f"n{i}")))
-    return F.when(n > 0, s / n)
-
-
 def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
     """Every number of the report: ``by..., section, subject, statistic, value, sort``.
 
     ``sort`` orders the numbers within a group as the report prints them.
     Values are rounded to ``spec.digits``.  The summary and yearly changes use
     unrounded means; the measure changes use the rounded means printed beside
-    them.  Empty sides and zero bases give null.
+    them.  Empty sides and zero bases give null; years without rows give no
+    yearly rows.
     """
-    parts = period_partials(df, spec, by)
-    p = col("period")
+    p = col(spec.period)
     d = spec.digits
-    totals = [
-        _mean_where(0, p < F.lit(spec.cutoff)).alias("ib"),
-        _mean_where(0, p >= F.lit(spec.cutoff)).alias("ia"),
+    years = list(range(spec.span[0], spec.span[1] + 1))
+    index = col(spec.index)
+    aggs = [
+        F.avg(F.when(p < F.lit(spec.cutoff), index)).alias("ib"),
+        F.avg(F.when(p >= F.lit(spec.cutoff), index)).alias("ia"),
     ]
-    for k in range(len(spec.measures)):
-        totals.append(_mean_where(k + 1, in_range(p, spec.before)).alias(f"mb{k}"))
-        totals.append(_mean_where(k + 1, in_range(p, spec.after)).alias(f"ma{k}"))
-    sides = parts.groupBy(*_by(by)).agg(*totals) if by else parts.agg(*totals)
-
-    def entry(section: int, item: int, stat: int, subject: Column, statistic: str,
-              value: Column) -> Column:
-        return F.struct(
-            F.lit(SECTIONS[section]).alias("section"),
-            subject.cast("string").alias("subject"),
-            F.lit(statistic).alias("statistic"),
-            value.cast("double").alias("value"),
-            F.lit(section * 1_000_000 + item * 10 + stat).cast("long").alias("sort"),
-        )
+    for k, m in enumerate(spec.measures):
+        aggs.append(F.avg(F.when(in_range(p, spec.before), col(m))).alias(f"mb{k}"))
+        aggs.append(F.avg(F.when(in_range(p, spec.after), col(m))).alias(f"ma{k}"))
+    for y in years:
+        aggs.append(F.avg(F.when(p == F.lit(y), index)).alias(f"ym{y}"))
+        aggs.append(F.count(F.when(p == F.lit(y), F.lit(1))).alias(f"yn{y}"))
+    sides = df.groupBy(*_by(by)).agg(*aggs) if by else df.agg(*aggs)
 
     # One row per comparison (the index, then each measure) holding its two
     # unrounded means; rounding then runs once per row on plain columns, so
@@ -132,24 +111,33 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
         stat("mean_before", "b_r", 0), stat("mean_after", "a_r", 1),
         stat("pct_change", "c_r", 2))))
 
-    yearly = parts.where(in_range(p, spec.span)).select(
-        *_by(by), "period", F.when(col("n0") > 0, col("s0") / col("n0")).alias("mean"))
-    prev = F.max("mean").over(
-        Window.partitionBy(*_by(by)).orderBy("period").rangeBetween(-1, -1))
-    yearly = yearly.withColumn("prev_mean", prev)
-    year_rows = yearly.select(*_by(by), F.inline(F.array(
-        entry(2, 0, 0, col("period"), "mean", round_exact("mean", d)),
-        entry(3, 0, 0, col("period"), "pct_change",
-              round_exact(pct_change_diff("prev_mean", "mean"), d)),
-    )).alias("section", "subject", "statistic", "value", "sort"),
-        "period", "prev_mean")
+    # One row per year of the span with its mean, the previous year's mean and
+    # whether either year has rows.
+    per_year = [
+        F.struct(F.lit(y).alias("period"), col(f"ym{y}").alias("mean"),
+                 col(f"yn{y}").alias("n"),
+                 (col(f"ym{y - 1}") if y - 1 in years else F.lit(None).cast("double"))
+                 .alias("prev_mean"),
+                 (col(f"yn{y - 1}") if y - 1 in years else F.lit(0).cast("long"))
+                 .alias("prev_n"))
+        for y in years
+    ]
+    yearly = sides.select(*_by(by), F.inline(F.array(*per_year))).where(col("n") > 0)
     if spec.change_for_every_year:
-        keep = (col("section") == F.lit("yearly_mean")) | (col("period") > F.lit(spec.span[0]))
+        has_change = col("period") > F.lit(spec.span[0])
     else:
-        keep = (col("section") == F.lit("yearly_mean")) | col("prev_mean").isNotNull()
-    year_rows = year_rows.where(keep).select(
-        *_by(by), "section", "subject", "statistic", "value",
-        (col("sort") + col("period") * F.lit(10)).alias("sort"))
+        has_change = (col("prev_n") > 0) & col("prev_mean").isNotNull()
+    year_rows = yearly.select(*_by(by), F.inline(F.array(
+        F.struct(F.lit(SECTIONS[2]).alias("section"), col("period").cast("string").alias("subject"),
+                 F.lit("mean").alias("statistic"), round_exact("mean", d).alias("value"),
+                 (F.lit(2_000_000) + col("period") * F.lit(10)).cast("long").alias("sort"),
+                 F.lit(True).alias("keep")),
+        F.struct(F.lit(SECTIONS[3]).alias("section"), col("period").cast("string").alias("subject"),
+                 F.lit("pct_change").alias("statistic"),
+                 round_exact(pct_change_diff("prev_mean", "mean"), d).alias("value"),
+                 (F.lit(3_000_000) + col("period") * F.lit(10)).cast("long").alias("sort"),
+                 has_change.alias("keep")),
+    ))).where(col("keep")).drop("keep")
     return head.unionByName(year_rows)
 
 
