@@ -123,7 +123,7 @@ def test_unparsable_csv_cells_make_a_string_column_and_a_null_index(spark, tmp_p
     path.write_text('Year,A\n2021,1.5\n2021,n/a\n2021,"3,5"\n', encoding="utf-8")
     df = read_csv_table(spark, str(path))
     assert dict(df.dtypes)["A"] == "string"
-    idx = prepare.weighted_index(df.withColumn("A", F.col("A").try_cast("double")), {"A": 0.5}, "i")
+    idx = prepare.weighted_index(df, {"A": 0.5}, "i")
     assert [r["i"] for r in idx.collect()] == [0.75, None, None]
 
 
@@ -158,3 +158,19 @@ def test_grouped_result_equals_separate_runs(spark):
     for g in (1, 2, 3):
         assert grouped[g] == one(compare.before_after(df.where(F.col("g") == g), "v", "period",
                                                       CUTOFF))
+
+
+def test_grouped_means_do_not_depend_on_row_order(spark):
+    rows = [(k % 40, 2017 + k % 7, ((k * 37) % 400) / 100, ((k * 91) % 700) / 100) for k in range(4000)]
+    df = spark.createDataFrame(rows, "g int, period int, a double, b double")
+    results = set()
+    for seed in range(3):
+        shuffled = df.orderBy(F.rand(seed)).repartition(3 + seed)
+        changes = compare.measure_change(shuffled, ["a", "b"], "period", (2017, 2021), (2022, 2023), by=["g"])
+        results.add(tuple(sorted(map(tuple, changes.collect()))))
+    assert len(results) == 1
+
+
+def test_a_mean_on_a_rounding_tie_follows_its_exact_value(spark):
+    df = spark.createDataFrame([(2021, 0.1), (2021, 0.2), (2021, 2.76), (2021, 0.0)], "period int, a double")
+    assert one(compare.slice_mean(df, "a", F.lit(True)))[0] == round(3.06 / 4, 2)

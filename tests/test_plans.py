@@ -32,7 +32,7 @@ def test_range_filters_reach_the_scan(spark, sf001):
 def test_the_whole_report_scans_the_panel_once(spark, sf001):
     numbers = reports.panel_report_numbers(spark, sf001)
     plan = numbers._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") <= 2
+    assert plan.count("Relation [") == 1
     assert "PythonUDF" not in plan
 
 

@@ -44,7 +44,7 @@ def test_latest_rows_with_a_hot_key(spark):
 def test_quantiles_of_a_hot_group_ranked_across_partitions(spark):
     rows, df = _skewed(spark)
     counts = stats.value_counts(df, ["k"], "v")
-    ranked = stats.ranked_values(counts.repartition(8), ["k"], window_limit=0)
+    ranked = stats.ranked_values(counts.repartition(8), ["k"])
     hot = sorted(v for k, _, v, _ in rows if k == 1)
     got = sorted((r["lo"], r["hi"], r["value"]) for r in ranked.where(F.col("k") == 1).collect())
     assert got[0][0] == 1 and got[-1][1] == len(hot)

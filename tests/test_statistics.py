@@ -11,6 +11,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from yearwise.operators import stats
@@ -143,10 +144,11 @@ def test_sampled_means_cover_the_exact_mean(spark, sf001):
 def test_ranks_across_partitions_equal_ranks_by_window(spark):
     rows, df = _data(spark)
     counts = stats.value_counts(df, ["g"], "v")
-    by_window = stats.ranked_values(counts, ["g"], window_limit=10**9)
-    spread = stats.ranked_values(counts.repartition(7), ["g"], window_limit=0)
     for descending in (False, True):
-        a = stats.ranked_values(counts, ["g"], descending, window_limit=10**9)
-        b = stats.ranked_values(counts, ["g"], descending, window_limit=0)
-        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, spread.collect()))
+        order = F.col("value").desc() if descending else F.col("value").asc()
+        hi = F.sum("cnt").over(Window.partitionBy("g").orderBy(order).rowsBetween(
+            Window.unboundedPreceding, 0))
+        want = counts.withColumn("hi", hi).select("g", "value", "cnt", (F.col("hi") - F.col("cnt") + 1), "hi")
+        for given in (counts, counts.repartition(7)):
+            got = stats.ranked_values(given, ["g"], descending)
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

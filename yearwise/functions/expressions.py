@@ -23,7 +23,7 @@ def col(name: str) -> Column:
 
 
 def weighted_sum(weights: Sequence[tuple[str, float]] | dict[str, float]) -> Column:
-    """Sum of ``column * weight`` in the given order, null if any term is null.
+    """Sum of ``column * weight`` in the given order, null if any term is null or no number.
 
     The sum is built left to right, so the floating-point result does not depend
     on how the plan is rewritten.
@@ -31,13 +31,26 @@ def weighted_sum(weights: Sequence[tuple[str, float]] | dict[str, float]) -> Col
     items = list(weights.items()) if isinstance(weights, dict) else list(weights)
     if not items:
         raise ValueError("weighted_sum needs at least one column")
-    terms = [col(name).cast("double") * F.lit(float(w)) for name, w in items]
+    terms = [col(name).try_cast("double") * F.lit(float(w)) for name, w in items]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
     return total
 
 
+def exact_mean(value: Column) -> Column:
+    """Mean whose value does not depend on the order of rows; null for no values.
+
+    Values are summed as decimals with ten places, so equal rows give equal means
+    in any order and split.  Text that is no number is skipped.  A group with a
+    NaN, an infinity or a value beyond the decimals' range has its plain average.
+    """
+    v = value.try_cast("double")
+    exact = F.abs(v) < F.lit(1e17)
+    total = F.sum(F.when(exact, v.try_cast("decimal(28,10)"))).cast("double")
+    return F.when(F.count(F.when(exact, v)) == F.count(v), F.try_divide(total, F.count(v))).otherwise(F.avg(v))
+
+
 # The same characters as a plain string, for btrim (no regular expression).
 _WS_CHARS = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
              + "".join(chr(c) for c in range(0x2000, 0x200B))

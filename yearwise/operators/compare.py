@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearwise.functions.expressions import all_present, col, in_range, weighted_sum
+from yearwise.functions.expressions import all_present, col, exact_mean, in_range, weighted_sum
 from yearwise.functions.numeric import pct_change_diff, pct_change_ratio, round_exact
 
 
@@ -31,7 +31,7 @@ def slice_mean(
     df: DataFrame, value: str, where: Column, by: Sequence[str] = (), digits: int | None = 2
 ) -> DataFrame:
     """Unweighted mean of ``value`` over the rows matching ``where``."""
-    out = _agg(df, by, F.avg(F.when(where, col(value))).alias("mean"))
+    out = _agg(df, by, exact_mean(F.when(where, col(value))).alias("mean"))
     return out.select(*_by(by), round_exact("mean", digits).alias("mean"))
 
 
@@ -53,8 +53,8 @@ def before_after(
     out = _agg(
         df,
         by,
-        F.avg(F.when(p < F.lit(cutoff), v)).alias("mean_before"),
-        F.avg(F.when(p >= F.lit(cutoff), v)).alias("mean_after"),
+        exact_mean(F.when(p < F.lit(cutoff), v)).alias("mean_before"),
+        exact_mean(F.when(p >= F.lit(cutoff), v)).alias("mean_after"),
     )
     return out.select(
         *_by(by),
@@ -84,8 +84,8 @@ def measure_means(
     in_before, in_after = in_range(p, before), in_range(p, after)
     aggs = []
     for i, m in enumerate(measures):
-        aggs.append(F.avg(F.when(in_before, col(m))).alias(f"b{i}"))
-        aggs.append(F.avg(F.when(in_after, col(m))).alias(f"a{i}"))
+        aggs.append(exact_mean(F.when(in_before, col(m))).alias(f"b{i}"))
+        aggs.append(exact_mean(F.when(in_after, col(m))).alias(f"a{i}"))
     wide = _agg(df.where(in_before | in_after), by, *aggs)
     entries = [
         F.struct(
@@ -166,10 +166,10 @@ def index_contribution(
     p = col(period)
     rows = df.where(p.isNotNull() & all_present(names, finite=True))
     before, after = p < F.lit(cutoff), p >= F.lit(cutoff)
-    aggs = [F.avg(F.when(before, weighted_sum(weights))).alias("base")]
+    aggs = [exact_mean(F.when(before, weighted_sum(weights))).alias("base")]
     for i, m in enumerate(names):
-        aggs.append(F.avg(F.when(before, col(m))).alias(f"b{i}"))
-        aggs.append(F.avg(F.when(after, col(m))).alias(f"a{i}"))
+        aggs.append(exact_mean(F.when(before, col(m))).alias(f"b{i}"))
+        aggs.append(exact_mean(F.when(after, col(m))).alias(f"a{i}"))
     wide = _agg(rows, by, *aggs)
     entries = []
     for i, (m, w) in enumerate(weights):

@@ -31,13 +31,14 @@ def latest_rows(
     Rows with a null key are left out.  Columns and their order are unchanged.
     """
     columns = df.columns
-    rest = [c for c in columns if c not in order]
+    rest = [c for c in columns if c not in order and c not in keys]
     present = df
     for k in keys:
         present = present.where(col(k).isNotNull())
     best = F.max(F.struct(*[col(c) for c in order], *[col(c) for c in rest])).alias("best")
+    # The keys come from the grouping itself, so filters on them reach the scan.
     return present.groupBy(*[col(k) for k in keys]).agg(best).select(
-        *[F.col("best").getField(c).alias(c) for c in columns])
+        *[col(c) if c in keys else F.col("best").getField(c).alias(c) for c in columns])
 
 
 def merge_latest(current: DataFrame, releases: DataFrame,

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearwise.functions.expressions import col, in_range
+from yearwise.functions.expressions import col, exact_mean, in_range
 from yearwise.functions.numeric import (
     format_fixed,
     format_short,
@@ -49,6 +49,8 @@ class ReportSpec:
     # True: a change row for every year after the first, null when there is
     # nothing to compare with.
     change_for_every_year: bool = False
+    # True: yearly rows for every year of the span, null for years without rows.
+    every_year: bool = False
 
 
 def _by(by: Sequence[str]) -> list[Column]:
@@ -69,76 +71,51 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
     years = list(range(spec.span[0], spec.span[1] + 1))
     index = col(spec.index)
     aggs = [
-        F.avg(F.when(p < F.lit(spec.cutoff), index)).alias("ib"),
-        F.avg(F.when(p >= F.lit(spec.cutoff), index)).alias("ia"),
+        exact_mean(F.when(p < F.lit(spec.cutoff), index)).alias("ib"),
+        exact_mean(F.when(p >= F.lit(spec.cutoff), index)).alias("ia"),
     ]
     for k, m in enumerate(spec.measures):
-        aggs.append(F.avg(F.when(in_range(p, spec.before), col(m))).alias(f"mb{k}"))
-        aggs.append(F.avg(F.when(in_range(p, spec.after), col(m))).alias(f"ma{k}"))
+        aggs.append(exact_mean(F.when(in_range(p, spec.before), col(m))).alias(f"mb{k}"))
+        aggs.append(exact_mean(F.when(in_range(p, spec.after), col(m))).alias(f"ma{k}"))
     for y in years:
-        aggs.append(F.avg(F.when(p == F.lit(y), index)).alias(f"ym{y}"))
+        aggs.append(exact_mean(F.when(p == F.lit(y), index)).alias(f"ym{y}"))
         aggs.append(F.count(F.when(p == F.lit(y), F.lit(1))).alias(f"yn{y}"))
     sides = df.groupBy(*_by(by)).agg(*aggs) if by else df.agg(*aggs)
 
-    # One row per comparison (the index, then each measure) holding its two
-    # unrounded means; rounding then runs once per row on plain columns, so
-    # the generated code does not grow with the number of measures.
-    pairs = [F.struct(F.lit(0).alias("section"), F.lit(0).alias("item"),
-                      F.lit("index").alias("subject"), F.lit(True).alias("ratio"),
-                      col("ib").alias("b"), col("ia").alias("a"))]
-    for k, label in enumerate(spec.labels):
-        pairs.append(F.struct(F.lit(1).alias("section"), F.lit(k).alias("item"),
-                              F.lit(label).alias("subject"), F.lit(False).alias("ratio"),
-                              col(f"mb{k}").alias("b"), col(f"ma{k}").alias("a")))
-    compared = sides.select(*_by(by), F.inline(F.array(*pairs)))
+    # One row per number with the means it needs, from the one aggregate row of a
+    # group; rounding then runs on plain columns.
+    def number(section: int, subject: str, statistic: str, how: str, b: str | None, a: str | None,
+               sort: int, keep: Column | bool = True) -> Column:
+        def mean(name: str | None) -> Column:
+            return col(name) if name else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(SECTIONS[section]).alias("section"), F.lit(subject).alias("subject"),
+            F.lit(statistic).alias("statistic"), F.lit(how).alias("how"), mean(b).alias("b"),
+            mean(a).alias("a"), F.lit(section * 1_000_000 + sort).cast("long").alias("sort"),
+            (F.lit(keep) if isinstance(keep, bool) else keep).alias("keep"))
+
+    numbers = []
+    pairs = [(0, "index", "ratio", "ib", "ia", 0)]
+    pairs += [(1, label, "rounded", f"mb{k}", f"ma{k}", k * 10) for k, label in enumerate(spec.labels)]
+    for section, subject, how, b, a, sort in pairs:
+        numbers += [number(section, subject, "mean_before", "mean", b, None, sort),
+                    number(section, subject, "mean_after", "mean", a, None, sort + 1),
+                    number(section, subject, "pct_change", how, b, a, sort + 2)]
+    for y in years:
+        seen = F.lit(True) if spec.every_year else col(f"yn{y}") > 0
+        numbers.append(number(2, str(y), "mean", "mean", f"ym{y}", None, y * 10, seen))
+        if y > years[0]:
+            known = (col(f"yn{y - 1}") > 0) & col(f"ym{y - 1}").isNotNull()
+            numbers.append(number(3, str(y), "pct_change", "change", f"ym{y - 1}", f"ym{y}", y * 10,
+                                  seen if spec.change_for_every_year or spec.every_year else seen & known))
+    rows = sides.select(*_by(by), F.inline(F.array(*numbers))).where(col("keep"))
+    how = col("how")
     # The index change uses the unrounded means, a measure change the rounded ones.
-    rounded = compared.select(
-        *_by(by), "section", "item", "subject", "ratio", "b", "a",
-        round_exact("b", d).alias("b_r"), round_exact("a", d).alias("a_r"))
-    rounded = rounded.select(
-        *_by(by), "section", "item", "subject", "b_r", "a_r",
-        round_exact(F.when(col("ratio"), pct_change_ratio("b", "a"))
-                    .otherwise(pct_change_diff("b_r", "a_r")), d).alias("c_r"))
-    section_name = F.when(col("section") == 0, F.lit(SECTIONS[0])).otherwise(F.lit(SECTIONS[1]))
-    base_sort = col("section") * F.lit(1_000_000) + col("item") * F.lit(10)
-
-    def stat(statistic: str, value: str, offset: int) -> Column:
-        return F.struct(section_name.alias("section"), col("subject").alias("subject"),
-                        F.lit(statistic).alias("statistic"), col(value).alias("value"),
-                        (base_sort + F.lit(offset)).cast("long").alias("sort"))
-
-    head = rounded.select(*_by(by), F.inline(F.array(
-        stat("mean_before", "b_r", 0), stat("mean_after", "a_r", 1),
-        stat("pct_change", "c_r", 2))))
-
-    # One row per year of the span with its mean, the previous year's mean and
-    # whether either year has rows.
-    per_year = [
-        F.struct(F.lit(y).alias("period"), col(f"ym{y}").alias("mean"),
-                 col(f"yn{y}").alias("n"),
-                 (col(f"ym{y - 1}") if y - 1 in years else F.lit(None).cast("double"))
-                 .alias("prev_mean"),
-                 (col(f"yn{y - 1}") if y - 1 in years else F.lit(0).cast("long"))
-                 .alias("prev_n"))
-        for y in years
-    ]
-    yearly = sides.select(*_by(by), F.inline(F.array(*per_year))).where(col("n") > 0)
-    if spec.change_for_every_year:
-        has_change = col("period") > F.lit(spec.span[0])
-    else:
-        has_change = (col("prev_n") > 0) & col("prev_mean").isNotNull()
-    year_rows = yearly.select(*_by(by), F.inline(F.array(
-        F.struct(F.lit(SECTIONS[2]).alias("section"), col("period").cast("string").alias("subject"),
-                 F.lit("mean").alias("statistic"), round_exact("mean", d).alias("value"),
-                 (F.lit(2_000_000) + col("period") * F.lit(10)).cast("long").alias("sort"),
-                 F.lit(True).alias("keep")),
-        F.struct(F.lit(SECTIONS[3]).alias("section"), col("period").cast("string").alias("subject"),
-                 F.lit("pct_change").alias("statistic"),
-                 round_exact(pct_change_diff("prev_mean", "mean"), d).alias("value"),
-                 (F.lit(3_000_000) + col("period") * F.lit(10)).cast("long").alias("sort"),
-                 has_change.alias("keep")),
-    ))).where(col("keep")).drop("keep")
-    return head.unionByName(year_rows)
+    value = (F.when(how == "mean", col("b")).when(how == "ratio", pct_change_ratio("b", "a"))
+             .when(how == "rounded", pct_change_diff(round_exact("b", d), round_exact("a", d)))
+             .otherwise(pct_change_diff("b", "a")))
+    return rows.select(*_by(by), "section", "subject", "statistic", value.alias("value"), "sort").withColumn(
+        "value", round_exact("value", d))
 
 
 def number_lines(numbers: DataFrame, spec: ReportSpec, by: Sequence[str] = (),
@@ -175,17 +152,20 @@ def number_lines(numbers: DataFrame, spec: ReportSpec, by: Sequence[str] = (),
                               previous.alias("previous"), number.alias("number"))
     text = F.printf(col("fmt"), col("subject"), col("number"), col("previous"))
     # Separators: dashes end sections 1-3; "." precedes every measure but the first.
-    seps = numbers.where(
-        (sec.isin("summary", "measures", "yearly_mean"))
-    ).groupBy(*_by(by), "section").agg(F.max("sort").alias("sort")).select(
-        *_by(by), "section", F.lit(None).cast("string").alias("number"),
-        F.lit("-" * 10).alias("line"), (col("sort") + F.lit(5)).alias("sort"))
-    dots = numbers.where((sec == F.lit("measures")) & (stat == F.lit("mean_before"))
-                         & (col("sort") != F.lit(1_000_000))).select(
-        *_by(by), "section", F.lit(None).cast("string").alias("number"),
-        F.lit(".").alias("line"), (col("sort") - F.lit(1)).alias("sort"))
-    body = numbered.select(*_by(by), "section", "number", text.alias("line"), "sort")
-    lines = body.unionByName(seps).unionByName(dots)
+    last = F.max("sort").over(Window.partitionBy(*_by(by), "section"))
+    placed = numbered.select(*_by(by), "section", "number", text.alias("line"), "sort",
+                             (sec.isin(*SECTIONS[:3]) & (col("sort") == last)).alias("ends"),
+                             ((sec == F.lit(SECTIONS[1])) & ((col("sort") % 10) == 0)
+                              & (col("sort") != F.lit(1_000_000))).alias("starts"))
+
+    def line(number: Column, line: Column, shift: int, keep: Column) -> Column:
+        return F.struct(number.alias("number"), line.alias("line"), (col("sort") + F.lit(shift)).alias("sort"),
+                        keep.alias("keep"))
+
+    nothing = F.lit(None).cast("string")
+    lines = placed.select(*_by(by), "section", F.inline(F.array(
+        line(nothing, F.lit("."), -1, col("starts")), line(col("number"), col("line"), 0, F.lit(True)),
+        line(nothing, F.lit("-" * 10), 5, col("ends"))))).where(col("keep"))
     order = Window.partitionBy(*_by(by)).orderBy("sort")
     return lines.select(*_by(by), F.row_number().over(order).cast("int").alias("line_no"),
                         "section", "number", "line")

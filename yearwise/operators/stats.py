@@ -120,31 +120,15 @@ def _keys_match(left: str, right: str, keys: Sequence[str]) -> Column:
     return cond
 
 
-# Groups with at most this many distinct values are ranked by one window per
-# group; larger groups are ranked across partitions.
-WINDOW_RANK_LIMIT = 2_000_000
-
-
-def ranked_values(counts: DataFrame, by: Sequence[str], descending: bool = False,
-                  window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+def ranked_values(counts: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
     """Give each distinct value the rank range ``lo..hi`` its rows cover in its group.
 
-    ``counts`` holds ``by..., value, cnt``.  The size of the largest group (in
-    distinct values) is measured first.  Up to ``window_limit`` a cumulative
-    window per group ranks the values: its task holds at most that many rows.
-    Beyond it, the values are range-partitioned on ``(by..., value)``, each
-    partition ranks its own slice, and a small table of per-partition totals
-    supplies every slice's offset within its group, so no group is gathered in
-    one task.  Output: ``by..., value, cnt, lo, hi``.
+    ``counts`` holds ``by..., value, cnt``.  The values are range-partitioned on
+    ``(by..., value)``, each partition ranks its own slice, and a small table of
+    per-partition totals supplies every slice's offset within its group, so no
+    group is gathered in one task.  Output: ``by..., value, cnt, lo, hi``.
     """
     order = col("value").desc() if descending else col("value").asc()
-    largest = counts.groupBy(*_by(by)).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_limit:
-        w = Window.partitionBy(*_by(by)).orderBy(order).rowsBetween(
-            Window.unboundedPreceding, 0)
-        hi = F.sum("cnt").over(w)
-        return counts.withColumn("hi", hi).select(
-            *_by(by), "value", "cnt", (col("hi") - col("cnt") + F.lit(1)).alias("lo"), "hi")
     from yearwise.sinks.workspace import materialize
 
     sliced = counts.repartitionByRange(*_by(by), order).withColumn(

@@ -104,7 +104,7 @@ def export_csv(df: DataFrame, path: str, partition_column: str = "period") -> No
     """
     published = [col(c).alias(name) for name, c in PUBLISHED_HEADER]
     out = df.select(*published, col("year").alias(partition_column))
-    (out.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column)
+    (out.repartitionByRange(partition_column, quote(PUBLISHED_HEADER[0][0])).write.mode("overwrite").partitionBy(partition_column)
      .option("header", True).option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -116,7 +116,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{quote(name)} {types.get(c, 'double')}" for name, c in PUBLISHED_HEADER)
     raw = (spark.read.option("header", True).option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .schema(schema).csv(path))
+           .option("multiLine", True).schema(schema).csv(path))
     return raw.select(*[col(name).alias(c) for name, c in PUBLISHED_HEADER])
 
 

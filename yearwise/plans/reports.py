@@ -39,7 +39,7 @@ PANEL_REPORT = ReportSpec(
 # CSV uploads keep the published beverage names as report subjects.
 UPLOAD_REPORT = ReportSpec(
     index=INDEX_COLUMN, measures=BEVERAGES, labels=PUBLISHED_BEVERAGES, period="year",
-    cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN)
+    cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN, every_year=True)
 
 # The current-panel report lists a change for every year after the first.
 CURRENT_PANEL_REPORT = ReportSpec(

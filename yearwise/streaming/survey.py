@@ -262,14 +262,18 @@ def daily_interviews(stream: DataFrame, out: str, checkpoint: str,
 
     The watermark trails the latest interview time seen by ``delay``.  A day is
     written out in the micro-batch in which the watermark passes its end;
-    answers for it that arrive in a later micro-batch are dropped.
+    answers for it that arrive in a later micro-batch are dropped.  Copies and
+    corrections of an answer count once.
     """
-    timed = stream.where(col("collected_at").isNotNull()).withColumn(
-        "collected", col("collected_at").cast("timestamp"))
+    # Interview times carry no zone; read as UTC, days are the same in every session.
+    timed = stream.where(col("collected_at").isNotNull()).select("response_id", F.from_utc_timestamp(
+        col("collected_at").cast("timestamp"), F.current_timezone()).alias("collected"))
+    day = F.floor(F.unix_seconds(F.col("window").getField("start")) / 86_400).cast("int")
     counts = (timed.withWatermark("collected", delay)
+              .dropDuplicates(["response_id", "collected"])
               .groupBy(F.window("collected", "1 day"))
               .agg(F.count(F.lit(1)).alias("n_interviews"))
-              .select(F.to_date(F.col("window").getField("start")).alias("day"),
+              .select(F.date_from_unix_date(day).alias("day"),
                       "n_interviews"))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out)
     run_until_caught_up(_start(writer, checkpoint))
