@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from yearwise.llm.text_hashing import mix, prefix_hashes, span_hashes
 from yearwise.sinks.workspace import materialize
 
-LENGTH, DIGIT = 200, 64
+LENGTH, DIGIT = 200, 156
 #: Bytes hashed at a time; longer texts go in pieces that overlap by a window.
 PIECE = 1 << 21
 
