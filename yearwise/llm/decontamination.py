@@ -39,6 +39,26 @@ def _pack(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << _BITS).sum(axis=-1, dtype=np.uint64)
 
 
+def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(ordered, values)
+    return ordered[np.minimum(at, len(ordered) - 1)] == values
+
+
+def _running_count(positions: np.ndarray, size: int) -> np.ndarray:
+    """How many of the positions lie before each place."""
+    out = np.zeros(size + 1, dtype=np.int64)
+    out[positions + 1] = 1
+    return np.cumsum(out)
+
+
+def _least_shared(length: int, similarity: float) -> int:
+    """Known word pairs in a window of ``length`` words similar to an item of that length.
+
+    What the two must have in common, less all of the window's single words.
+    """
+    return max(1, int(2 * similarity / (1 + similarity) * (2 * length - 1) - length))
+
+
 class ItemIndex:
     """Items by length, with their fingerprints by block, and the pairs of all of them."""
 
@@ -58,7 +78,11 @@ class ItemIndex:
                 value = (marks >> shift) & mask
                 order = np.argsort(value, kind="stable")
                 tables.append((value[order], order))
-            self.by_length[length] = ([i for i, _ in items], [_features(w) for _, w in items], marks, tables)
+            own = np.unique(np.concatenate([_pairs(w) for _, w in items]))
+            self.by_length[length] = ([i for i, _ in items], [_features(w) for _, w in items], marks, tables, own)
+        self.groups = defaultdict(list)
+        for length in sorted(self.by_length):
+            self.groups[length.bit_length()].append(length)
         found = [_pairs(w) for w in words if len(w) > 1]
         self.pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
         self.seen = np.zeros(1 << 22, dtype=bool)
@@ -70,20 +94,32 @@ class ItemIndex:
             return {}
         pairs = _pairs(words)
         near = np.flatnonzero(self.seen[pairs >> np.uint64(42)])
-        near = near[np.isin(pairs[near], self.pairs)]
+        near = near[_contains(self.pairs, pairs[near])] if len(near) else near
         best: dict[int, tuple[float, int]] = {}
         if not len(near):
             return best
-        known = np.zeros(len(pairs) + 1, dtype=np.int64)
-        known[near + 1] = 1
-        known = np.cumsum(known)
-        for length, (ids, features, marks, tables) in self.by_length.items():
+        known = _running_count(near, len(pairs))
+        for lengths in self.groups.values():
+            # Of the stretches that cover a longer window, one holds its share of known pairs.
+            width = lengths[0] - 1
+            share = min(-(-_least_shared(n, similarity) // -(-(n - 1) // width)) for n in lengths)
+            if len(words) > width and (known[width:] - known[:len(known) - width]).max() >= share:
+                self._search(words, pairs, near, lengths, similarity, best)
+        return best
+
+    def _search(self, words: np.ndarray, pairs: np.ndarray, near: np.ndarray, lengths: list[int],
+                similarity: float, best: dict[int, tuple[float, int]]) -> None:
+        """Add the matches with items of the given lengths to ``best``."""
+        for length in lengths:
             if length > len(words):
+                break
+            ids, features, marks, tables, own = self.by_length[length]
+            mine, least = near[_contains(own, pairs[near])], _least_shared(length, similarity)
+            if len(mine) < least:
                 continue
-            # What a similar window must have in common, less all of its single words.
-            least = 2 * similarity / (1 + similarity) * (2 * length - 1) - length
+            known = _running_count(mine, len(pairs))
             shared = known[length - 1:] - known[:len(known) - length + 1]
-            starts = np.flatnonzero(shared >= max(1, int(least)))
+            starts = np.flatnonzero(shared >= least)
             for part in np.array_split(starts, len(starts) // 4096 + 1):
                 if not len(part):
                     continue
@@ -93,7 +129,6 @@ class ItemIndex:
                     value = _similarity(_features(words[start:start + length]), features[item])
                     if value >= similarity and value > best.get(ids[item], (0.0, 0))[0]:
                         best[ids[item]] = (value, start)
-        return best
 
     @staticmethod
     def _fingerprints(words: np.ndarray, pairs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
