@@ -8,8 +8,8 @@ WITH long AS (SELECT 1 AS position, 'wine' AS measure, year, wine AS v FROM annu
   UNION ALL SELECT 7, 'liqueurs', year, liqueurs FROM annual_panel),
 means AS (
   SELECT position, measure,
-         printf('%.2f', avg(CASE WHEN year BETWEEN 2017 AND 2021 THEN v END))::DOUBLE + 0.0 AS mean_before,
-         printf('%.2f', avg(CASE WHEN year BETWEEN 2022 AND 2023 THEN v END))::DOUBLE + 0.0 AS mean_after
+         printf('%.2f', sum(CASE WHEN year BETWEEN 2017 AND 2021 THEN v::DECIMAL(28,10) END)::DOUBLE / count(CASE WHEN year BETWEEN 2017 AND 2021 THEN v::DECIMAL(28,10) END))::DOUBLE + 0.0 AS mean_before,
+         printf('%.2f', sum(CASE WHEN year BETWEEN 2022 AND 2023 THEN v::DECIMAL(28,10) END)::DOUBLE / count(CASE WHEN year BETWEEN 2022 AND 2023 THEN v::DECIMAL(28,10) END))::DOUBLE + 0.0 AS mean_after
   FROM long GROUP BY position, measure)
 SELECT position, measure, mean_before, mean_after,
        printf('%.2f', (mean_after - mean_before) / nullif(mean_before, 0) * 100)::DOUBLE + 0.0 AS pct_change

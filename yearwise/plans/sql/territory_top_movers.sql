@@ -10,8 +10,8 @@ long AS (
   UNION ALL SELECT territory_id, 7, 'liqueurs', year, liqueurs FROM rows),
 means AS (
   SELECT territory_id, position, measure,
-         printf('%.2f', avg(CASE WHEN year BETWEEN 2017 AND 2021 THEN v END))::DOUBLE + 0.0 AS b,
-         printf('%.2f', avg(CASE WHEN year BETWEEN 2022 AND 2023 THEN v END))::DOUBLE + 0.0 AS a
+         printf('%.2f', sum(CASE WHEN year BETWEEN 2017 AND 2021 THEN v::DECIMAL(28,10) END)::DOUBLE / count(CASE WHEN year BETWEEN 2017 AND 2021 THEN v::DECIMAL(28,10) END))::DOUBLE + 0.0 AS b,
+         printf('%.2f', sum(CASE WHEN year BETWEEN 2022 AND 2023 THEN v::DECIMAL(28,10) END)::DOUBLE / count(CASE WHEN year BETWEEN 2022 AND 2023 THEN v::DECIMAL(28,10) END))::DOUBLE + 0.0 AS a
   FROM long GROUP BY 1, 2, 3),
 c AS (SELECT territory_id, position, measure, printf('%.2f', (a - b) / nullif(b, 0) * 100)::DOUBLE + 0.0 AS pct_change
       FROM means),
