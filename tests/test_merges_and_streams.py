@@ -16,7 +16,7 @@ from yearwise.plans.survey import ANSWER_COLUMNS
 from yearwise.sinks.snapshots import SnapshotTable
 from yearwise.sources.tables import annual_panel, survey_responses
 from yearwise.streaming import survey as survey_stream
-from yearwise.streaming.common import replay_arrivals
+from yearwise.streaming.common import files_per_slice, replay_arrivals
 
 
 def _rows(df, keys):
@@ -86,6 +86,24 @@ def test_stream_dedup_survives_a_restart_and_equals_the_batch_table(spark, sf000
     assert _rows(table.select(*ANSWER_COLUMNS), [0]) == _rows(expected, [0])
 
 
+def test_replayed_slices_spread_over_files_and_keep_arrivals_together(spark):
+    start = dt.datetime(2020, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i // 5)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, at timestamp_ntz")
+    landing = _run_dir(spark, "replay")
+    assert files_per_slice(df, slices=3, rows_per_file=300) == 4
+    assert replay_arrivals(df, "at", landing, slices=3, files=4) == 3
+    files = [f"{landing}/{f}" for f in os.listdir(landing) if f.endswith(".parquet")]
+    assert len(files) == 12
+    stored = spark.read.parquet(landing).withColumn("file", F.input_file_name())
+    assert stored.groupBy("at").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+    first_ids = [spark.read.parquet(f).agg(F.min("id")).first()[0]
+                 for f in sorted(files, key=os.path.getmtime)]
+    for a, b in zip(range(0, 8, 4), range(4, 12, 4)):
+        assert max(first_ids[a:a + 4]) < min(first_ids[b:b + 4])
+    assert sorted(tuple(r) for r in stored.select("id", "at").collect()) == rows
+
+
 def test_stream_year_means_count_late_corrections(spark, sf0001):
     got = {r["year"]: r for r in survey_stream.survey_stream_year_means(spark, sf0001).collect()}
     answers = with_index(clean_answers(survey_responses(spark, sf0001)), "i")

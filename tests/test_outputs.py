@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import uuid
 from collections import Counter
 
 from yearwise.config import BEVERAGES
@@ -93,6 +94,18 @@ def test_quality_counts_match_a_plain_python_count(spark, odd_root):
     assert got == want
 
 
+def test_clean_and_quarantined_rows_go_to_their_own_tables(spark, odd_root):
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/quarantine-{uuid.uuid4().hex[:8]}"
+    labelled = quality.split_quarantine(annual_panel(spark, odd_root))
+    for _ in range(2):  # a second run replaces the tables
+        both = quality.write_quarantine(labelled, path)
+    clean, bad = spark.read.parquet(f"{path}/clean"), spark.read.parquet(f"{path}/quarantine")
+    assert clean.columns == annual_panel(spark, odd_root).columns
+    assert bad.where("reason is null").count() == 0 and bad.count() > 0
+    assert both.columns == labelled.columns
+    assert clean.count() + bad.count() == both.count() == labelled.count()
+
+
 def test_quarantine_partitions_the_distinct_rows(spark, odd_root):
     labelled = quality.split_quarantine(annual_panel(spark, odd_root))
     assert labelled.count() == annual_panel(spark, odd_root).dropDuplicates().count()

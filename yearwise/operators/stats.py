@@ -195,13 +195,15 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
 def top_share(df: DataFrame, by: Sequence[str], value: str, fraction: float) -> DataFrame:
     """Share of the group total held by its ``ceil(n * fraction)`` largest values.
 
-    Output: ``by..., n, top_sum, total``.  Works on distinct values with counts:
+    Output: ``by..., n, total, top_sum, zeros``, the last one being the number
+    of values that are zero.  Works on distinct values with counts:
     values fully inside the top k add ``value * cnt``; the value straddling rank
     k adds only its part.
     """
     counts = stored_counts(df, by, value)
     totals = counts.groupBy(*_by(by)).agg(
-        F.sum("cnt").alias("n"), F.sum(col("value") * col("cnt")).alias("total"))
+        F.sum("cnt").alias("n"), F.sum(col("value") * col("cnt")).alias("total"),
+        F.sum(F.when(col("value") == 0, col("cnt")).otherwise(0)).alias("zeros"))
     ranked = ranked_values(counts, by, descending=True)
     joined = ranked.alias("r").join(totals.alias("t"), _keys_match("r", "t", by), "inner")
     k = F.ceil(F.col("t.n") * F.lit(float(fraction)))
@@ -210,6 +212,7 @@ def top_share(df: DataFrame, by: Sequence[str], value: str, fraction: float) ->
         F.first("t.n").alias("n"),
         F.first("t.total").alias("total"),
         F.sum(F.col("r.value") * taken).alias("top_sum"),
+        F.first("t.zeros").alias("zeros"),
     )
 
 

@@ -89,10 +89,19 @@ def panel_quarantine(spark: SparkSession, root: str) -> DataFrame:
     to a quarantine table; the result is both read back.
     """
     labelled = split_quarantine(annual_panel(spark, root))
-    path = new_run_dir(spark, "panel_quarantine")
-    labelled.write.mode("overwrite").partitionBy("reason").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*labelled.columns)
+    return write_quarantine(labelled, new_run_dir(spark, "panel_quarantine"))
+
+
+def write_quarantine(labelled: DataFrame, path: str) -> DataFrame:
+    """Replace the tables ``clean`` and ``quarantine`` under ``path``; returns both read back.
+
+    ``labelled`` has a ``reason``, null for clean rows; the clean table goes without it.
+    """
+    reason, spark = col("reason"), labelled.sparkSession
+    labelled.where(reason.isNull()).drop("reason").write.mode("overwrite").parquet(f"{path}/clean")
+    labelled.where(reason.isNotNull()).write.mode("overwrite").parquet(f"{path}/quarantine")
+    clean = spark.read.parquet(f"{path}/clean").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{path}/quarantine"))
 
 
 def export_csv(df: DataFrame, path: str, partition_column: str = "period") -> None:

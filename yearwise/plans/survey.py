@@ -180,15 +180,12 @@ def heavy_drinker_share(spark: SparkSession, root: str) -> DataFrame:
 
 def consumption_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per year, the share of all surveyed alcohol reported by the top tenth of answers."""
-    rows = _indexed_in_span(spark, root)
-    top = stats.top_share(rows, ["year"], "index", 0.1)
-    zeros = rows.groupBy("year").agg(
-        F.avg((col("index") == F.lit(0.0)).cast("double")).alias("zero_share"))
-    return top.join(zeros, "year").select(
+    top = stats.top_share(_indexed_in_span(spark, root), ["year"], "index", 0.1)
+    return top.select(
         "year",
         col("n").alias("n_answers"),
         F.try_divide(col("top_sum"), col("total")).alias("top_share"),
-        "zero_share",
+        (col("zeros") / col("n")).alias("zero_share"),
     )
 
 
@@ -239,49 +236,20 @@ def approx_index_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_respondents(spark: SparkSession, root: str,
-                                exact_below: int = 200) -> DataFrame:
+def approx_distinct_respondents(spark: SparkSession, root: str, size: int = 12) -> DataFrame:
     """Approximate distinct respondents per territory and year, and per territory.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``) gives every group's
-    estimate in one rollup aggregate.  Groups whose estimate is small are then
-    counted exactly; those groups hold few rows by construction, so the exact
-    pass stays cheap.
+    Theta sketches are built once per territory and year and merged for all
+    years.  A sketch keeps up to ``2**size`` hashes: groups below that are exact,
+    larger ones have a relative standard error of about ``2**(-size / 2)``.
     """
-    rows = survey_responses(spark, root).select("territory_id", "year", "respondent_id")
-    est = rows.rollup("territory_id", "year").agg(
-        F.approx_count_distinct("respondent_id", 0.01).alias("estimate"),
-        F.grouping_id().alias("g"),
-    ).where(col("g") < 2).select(
-        "territory_id", "year", (col("g") == 1).alias("all_years"), "estimate")
-    small = est.where(col("estimate") <= F.lit(exact_below))
-    by_year = rows.alias("r").join(
-        small.where(~col("all_years")).select("territory_id", "year").alias("s"),
-        (F.col("r.territory_id") == F.col("s.territory_id"))
-        & F.col("r.year").eqNullSafe(F.col("s.year")),
-        "left_semi",
-    )
-    exact_year = by_year.groupBy("territory_id", "year").agg(
-        F.count_distinct("respondent_id").alias("exact")).withColumn("all_years", F.lit(False))
-    all_years = rows.join(small.where(col("all_years")).select("territory_id"), "territory_id",
-                          "left_semi")
-    exact_all = all_years.groupBy("territory_id").agg(
-        F.count_distinct("respondent_id").alias("exact")).select(
-        "territory_id", F.lit(None).cast("int").alias("year"), "exact",
-        F.lit(True).alias("all_years"))
-    exact = exact_year.unionByName(exact_all)
-    joined = est.alias("e").join(
-        exact.alias("x"),
-        (F.col("e.territory_id") == F.col("x.territory_id"))
-        & F.col("e.year").eqNullSafe(F.col("x.year"))
-        & (F.col("e.all_years") == F.col("x.all_years")),
-        "left",
-    )
-    return joined.select(
-        F.col("e.territory_id").alias("territory_id"), F.col("e.year").alias("year"),
-        F.col("e.all_years").alias("all_years"),
-        F.coalesce(F.col("x.exact"), F.col("e.estimate")).alias("estimate"),
-    )
+    per_year = survey_responses(spark, root).groupBy("territory_id", "year").agg(
+        F.theta_sketch_agg("respondent_id", size).alias("sketch"))
+    merged = per_year.rollup("territory_id", "year").agg(
+        F.theta_union_agg("sketch", size).alias("sketch"), F.grouping_id().alias("level"))
+    return merged.where(col("level") < 2).select(
+        "territory_id", "year", (col("level") == 1).alias("all_years"),
+        F.theta_sketch_estimate("sketch").alias("estimate"))
 
 
 def sampled_year_means(spark: SparkSession, root: str, fraction: float = 0.01,
@@ -314,10 +282,10 @@ def trimmed_year_means(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
 
     The answers are reduced once to stored ``(year, value, count)`` rows, so a
     pass costs distinct values, not answers.  The kept values of a year always
-    form a closed interval; each pass takes two small aggregates over the rows
-    inside the current per-year bounds (first the mean, then the population
-    variance around it), and only per-year figures (one row per year) come
-    back to the driver between passes.
+    form a closed interval; each pass takes one small aggregate over the rows
+    inside the current per-year bounds, and only per-year figures (one row per
+    year) come back to the driver between passes.  Sums run over distances from
+    the mean of the pass before, which keeps the variance accurate.
     """
     counts = stats.stored_counts(_indexed_in_span(spark, root), ["year"], "index")
     inf = float("inf")
@@ -337,18 +305,17 @@ def trimmed_year_means(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
                 keep = keep | ((col("year") == F.lit(y))
                                & col("value").between(F.lit(lo), F.lit(hi)))
             kept = counts.where(keep)
-        firsts = kept.groupBy("year").agg(
-            F.sum("cnt").alias("n"), (F.sum(col("value") * col("cnt")) / F.sum("cnt")).alias("mean"))
-        means = {r["year"]: (r["n"], r["mean"]) for r in firsts.collect()}
-        centre = F.lit(None).cast("double")
-        for y, (_, m) in means.items():
-            centre = F.when(col("year") == F.lit(y), F.lit(m)).otherwise(centre)
-        spread = kept.groupBy("year").agg(
-            (F.sum(col("cnt") * (col("value") - centre) * (col("value") - centre))
-             / F.sum("cnt")).alias("var"))
-        variances = {r["year"]: r["var"] for r in spread.collect()}
-        for y, (n, m) in means.items():
-            sd = math.sqrt(max(variances[y], 0.0))
+        centre = F.lit(0.0)
+        for y in active:
+            centre = F.when(col("year") == F.lit(y), F.lit(state[y]["mean"])).otherwise(centre)
+        off = col("value") - centre
+        sums = kept.groupBy("year").agg(
+            F.sum("cnt").alias("n"), F.sum(off * col("cnt")).alias("off"),
+            F.sum(off * off * col("cnt")).alias("squares"))
+        for r in sums.collect():
+            y, n, shift = r["year"], r["n"], r["off"] / r["n"]
+            m = state[y]["mean"] + shift if y in state else shift
+            sd = math.sqrt(max(r["squares"] / n - shift * shift, 0.0))
             s = state.setdefault(y, {"n_start": n, "rounds": 0, "done": False, "n": None})
             if s["n"] is not None and n != s["n"]:
                 s["rounds"] += 1
@@ -373,54 +340,47 @@ def _unit_territories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Count the survey's data problems per year and check, zeros included."""
+    """Count the survey's data problems per year and check, zeros included.
+
+    Everything is counted on the distinct rows, each weighted by its copies.
+    """
     raw = survey_responses(spark, root)
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     codes = F.lit(False)
     nulls = F.lit(False)
     for m in BEVERAGES:
         nulls = nulls | col(m).isNull()
         codes = codes | F.coalesce(col(m).isin(-1.0, 999.0), F.lit(False))
-    # Rows without a unit skip the join, so null keys never gather in one task.
-    with_unit = raw.where(col("unit_id").isNotNull()).join(
-        _unit_territories(spark, root), "unit_id", "left")
-    no_unit = raw.where(col("unit_id").isNull()).withColumn(
-        "unit_territory_id", F.lit(None).cast("long"))
-    rows = with_unit.unionByName(no_unit)
-    flags = rows.select(
-        "year",
-        nulls.alias("null_volume"),
-        codes.alias("code_volume"),
-        col("unit_id").isNull().alias("null_unit"),
-        (col("unit_id").isNotNull() & col("unit_territory_id").isNull()).alias("unknown_unit"),
-        (col("unit_territory_id").isNotNull()
-         & (col("unit_territory_id") != col("territory_id"))).alias("unit_territory_mismatch"),
-        col("collected_at").isNull().alias("null_collected"),
-        F.coalesce(col("received_at") < col("collected_at"), F.lit(False)).alias(
-            "received_before_collected"),
-    )
-    checks = ["null_volume", "code_volume", "null_unit", "unknown_unit",
-              "unit_territory_mismatch", "null_collected", "received_before_collected"]
-    counts = flags.groupBy("year").agg(*[F.count(F.when(col(c), 1)).alias(c) for c in checks])
-    # Corrected answers: rows are first reduced map-side to one row per answer
-    # and year, so an answer repeated many times never fills one task.
-    per_answer = raw.groupBy("response_id", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"),
+    # Rows without a unit match nothing; a key of their own spreads them over the tasks.
+    units = _unit_territories(spark, root).withColumnRenamed("unit_id", "known_unit")
+    key = F.coalesce(col("unit_id"), F.xxhash64("response_id", "received_at"))
+    joined = rows.join(units, (key == col("known_unit")) & col("unit_id").isNotNull(), "left")
+    failed = {
+        "null_volume": nulls,
+        "code_volume": codes,
+        "null_unit": col("unit_id").isNull(),
+        "unknown_unit": col("unit_id").isNotNull() & col("known_unit").isNull(),
+        "unit_territory_mismatch": col("unit_territory_id") != col("territory_id"),
+        "null_collected": col("collected_at").isNull(),
+        "received_before_collected": col("received_at") < col("collected_at"),
+    }
+    counts = joined.groupBy("year").agg(
+        *[F.sum(F.when(c, col("copies")).otherwise(0)).alias(name) for name, c in failed.items()],
+        F.sum(col("copies") - 1).alias("exact_copy"))
+    # Corrected answers: rows are first reduced to one per answer and year, so
+    # an answer sent many times never fills one task.
+    per_answer = rows.groupBy("response_id", "year").agg(
+        F.sum("copies").alias("n"), F.min("received_at").alias("first"),
         F.max("received_at").alias("last"))
     per_id = Window.partitionBy("response_id")
     spans = per_answer.withColumn(
         "changed", F.min("first").over(per_id) != F.max("last").over(per_id))
     corrected = spans.where(col("changed")).groupBy("year").agg(F.sum("n").alias("corrected"))
-    counts = counts.alias("c").join(
-        corrected.alias("k"), F.col("c.year").eqNullSafe(F.col("k.year")), "left").select(
-        "c.*", F.coalesce(F.col("k.corrected"), F.lit(0)).cast("long").alias("corrected"))
-    checks.append("corrected")
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("k")).groupBy("year").agg(
-        F.sum(col("k") - 1).alias("exact_copy"))
     wide = counts.alias("c").join(
-        copies.alias("d"), F.col("c.year").eqNullSafe(F.col("d.year")), "left").select(
-        "c.*", F.coalesce(F.col("d.exact_copy"), F.lit(0)).cast("long").alias("exact_copy"))
+        corrected.alias("k"), F.col("c.year").eqNullSafe(F.col("k.year")), "left").select(
+        "c.*", F.coalesce(F.col("k.corrected"), F.lit(0)).alias("corrected"))
     entries = [F.struct(F.lit(c).alias("check"), col(c).cast("long").alias("n_rows"))
-               for c in [*checks, "exact_copy"]]
+               for c in [*failed, "corrected", "exact_copy"]]
     return wide.select("year", F.inline(F.array(*entries)))
 
 

@@ -1,8 +1,8 @@
 """Plumbing shared by the streaming jobs: arrival replay, batch commits, running to completion.
 
 Streaming jobs read files as they land in a folder.  ``replay_arrivals``
-lays a historical table out as such a folder, one file per slice of arrival
-time written in order, so a stream (or a backfill) sees it as it arrived.
+lays a historical table out as such a folder, one slice of arrival time after
+the other, so a stream (or a backfill) sees it as it arrived.
 
 Micro-batch outputs go through ``foreachBatch``.  Spark may run a batch
 again after a failure; ``BatchLog`` records each finished batch id so that a
@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+ROWS_PER_FILE = 1_000_000
 
-def replay_arrivals(df: DataFrame, time_col: str, landing: str, slices: int = 6) -> int:
-    """Write ``df`` into ``landing`` as ``slices`` files in ``time_col`` order.
+
+def files_per_slice(df: DataFrame, slices: int = 6, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files that each of ``slices`` equal parts of ``df`` needs."""
+    return max(1, -(-df.count() // (slices * rows_per_file)))
+
+
+def replay_arrivals(df: DataFrame, time_col: str, landing: str, slices: int = 6,
+                    files: int = 1) -> int:
+    """Write ``df`` into ``landing`` in ``slices`` of ``time_col``, each as ``files`` files.
 
     Slice bounds are approximate quantiles of the arrival time; each slice is
     written by its own job, one after the other, so file times follow arrival.
-    Returns the number of slices written.
+    Within a slice each file covers a range of arrival times, and rows that
+    arrived together share a file.  A stream that takes ``files`` files at a
+    time reads slice by slice.  Returns the number of slices written.
     """
     ts = F.unix_micros(F.to_timestamp(F.col(time_col)))
     keyed = df.withColumn("_arrival", ts)
@@ -41,7 +51,7 @@ def replay_arrivals(df: DataFrame, time_col: str, landing: str, slices: int = 6)
             part = part.where(F.col("_arrival") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("_arrival") <= F.lit(hi))
-        part.drop("_arrival").coalesce(1).write.mode("append").parquet(landing)
+        part.repartitionByRange(files, "_arrival").drop("_arrival").write.mode("append").parquet(landing)
         written += 1
     return written
 

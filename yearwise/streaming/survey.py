@@ -34,6 +34,7 @@ from yearwise.sinks.workspace import new_run_dir
 from yearwise.sources.tables import survey_responses
 from yearwise.streaming.common import (
     append_batch,
+    files_per_slice,
     read_batches,
     replay_arrivals,
     run_until_caught_up,
@@ -50,6 +51,13 @@ def read_answer_stream(spark: SparkSession, landing: str, schema, files_per_batc
             .parquet(landing))
 
 
+def _replayed(source: DataFrame, landing: str) -> DataFrame:
+    """The stored answers as a stream in arrival order, one slice per micro-batch."""
+    files = files_per_slice(source)
+    replay_arrivals(source, "received_at", landing, files=files)
+    return read_answer_stream(source.sparkSession, landing, source.schema, files)
+
+
 def _start(df_writer, checkpoint: str):
     return df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -74,8 +82,7 @@ def survey_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the survey in arrival order into a deduplicated answer table."""
     source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_dedup")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = read_answer_stream(spark, f"{run}/landing", source.schema)
+    stream = _replayed(source, f"{run}/landing")
     dedup_answers(stream, f"{run}/answers", f"{run}/checkpoint")
     return read_answer_table(spark, f"{run}/answers", source.schema).select(*ANSWER_COLUMNS)
 
@@ -167,8 +174,7 @@ def survey_stream_year_means(spark: SparkSession, root: str) -> DataFrame:
     """Stream the survey and keep the mean index per survey year current."""
     source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_year_means")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = read_answer_stream(spark, f"{run}/landing", source.schema)
+    stream = _replayed(source, f"{run}/landing")
     year_means(stream, f"{run}/years", f"{run}/checkpoint")
     return read_year_means(spark, f"{run}/years")
 
@@ -212,8 +218,7 @@ def survey_stream_territory_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct answers and respondents per territory from the answer stream."""
     source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_territory_counts")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = read_answer_stream(spark, f"{run}/landing", source.schema)
+    stream = _replayed(source, f"{run}/landing")
     return territory_counts(stream, run).select(
         "territory_id", "n_answers", "n_respondents", "last_received")
 
@@ -251,8 +256,7 @@ def survey_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Stream answers, set late ones aside and count rows and answers per year and flag."""
     source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_late_arrivals")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = read_answer_stream(spark, f"{run}/landing", source.schema)
+    stream = _replayed(source, f"{run}/landing")
     return late_arrivals(stream, run)
 
 
@@ -283,7 +287,6 @@ def survey_stream_daily_interviews(spark: SparkSession, root: str) -> DataFrame:
     """Closed collection days with their interview counts, from the answer stream."""
     source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_daily_interviews")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = read_answer_stream(spark, f"{run}/landing", source.schema)
+    stream = _replayed(source, f"{run}/landing")
     daily_interviews(stream, f"{run}/days", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/days")

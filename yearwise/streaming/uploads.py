@@ -20,6 +20,7 @@ from yearwise.sources.uploads import ingest_uploads, rejected_files
 from yearwise.streaming.common import (
     BatchLog,
     append_batch,
+    files_per_slice,
     read_batches,
     replay_arrivals,
     run_until_caught_up,
@@ -61,8 +62,9 @@ def csv_upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream uploaded files in arrival order into the typed panel table."""
     source = csv_uploads(spark, root)
     run = new_run_dir(spark, "csv_upload_stream")
-    replay_arrivals(source, "received_at", f"{run}/landing")
-    stream = (spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 1)
+    files = files_per_slice(source)
+    replay_arrivals(source, "received_at", f"{run}/landing", files=files)
+    stream = (spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files)
               .parquet(f"{run}/landing"))
     ingest_upload_stream(stream, run)
     return read_ingested_rows(spark, run)
