@@ -10,10 +10,13 @@ posterior labels.  A linear classifier learns from those and scores every text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,18 +34,29 @@ INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "clown", "pathe
 PATTERNS = (r"\b[a-z]{1,2}\*{2,}[a-z]*", r"\b(?:kill|hurt|hate) (?:you|them)\b", r"\bshut up\b",
             r"\byou (?:are|r) (?:an? )?(?:idiot|loser|moron)\b", r"!{3,}")
 _PATTERN = re.compile("|".join(f"(?P<p{i}>{p})" for i, p in enumerate(PATTERNS)))
+#: Every match of a pattern holds one of these.
+_HINTS = ("**", "!!!", "shut up", "kill ", "hurt ", "hate ", "idiot", "loser", "moron")
 _WORD = re.compile(r"\w+")
 _LENGTHS = (4, 5, 6)
 
 
+def word_cues(word: str) -> list[str]:
+    """Beginnings of a lower-case word, and the word itself if it is an insult."""
+    cues = [word[:n] for n in _LENGTHS if len(word) >= n]
+    return [*cues, f"={word}"] if word in INSULTS else cues
+
+
+def pattern_cues(text: str) -> set[str]:
+    """Names of the patterns that a lower-case text matches."""
+    if not any(hint in text for hint in _HINTS):
+        return set()
+    return {f"#{m.lastgroup}" for m in _PATTERN.finditer(text)}
+
+
 def text_cues(text: str | None) -> set[str]:
     """Beginnings of the words of a text, whole insults and the patterns it matches."""
     text = (text or "").lower()
-    words = set(_WORD.findall(text))
-    cues = {w[:n] for w in words for n in _LENGTHS if len(w) >= n}
-    cues.update(f"={w}" for w in words.intersection(INSULTS))
-    cues.update(f"#{m.lastgroup}" for m in _PATTERN.finditer(text))
-    return cues
+    return pattern_cues(text).union(*map(word_cues, set(_WORD.findall(text))))
 
 
 def _count_cues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,9 +76,20 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
-    def score(self, text: str | None) -> float:
-        total = self.bias + sum(self.weights[cue] for cue in text_cues(text) & self.weights.keys())
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+    def scorer(self) -> Callable[[str | None], float]:
+        """The score of a text as a function that remembers what frequent words weigh."""
+        @lru_cache(maxsize=1 << 17)
+        def known(word: str) -> list[str]:
+            return [cue for cue in word_cues(word) if cue in self.weights]
+
+        def score(text: str | None) -> float:
+            text = (text or "").lower()
+            cues = pattern_cues(text) & self.weights.keys()
+            cues.update(chain.from_iterable(map(known, set(_WORD.findall(text)))))
+            total = self.bias + math.fsum(self.weights[cue] for cue in cues)
+            return 1 / (1 + math.exp(-min(max(total, -30.0), 30.0)))
+
+        return score
 
 
 def posterior_labels(votes: np.ndarray, clean: np.ndarray, toxic: np.ndarray, prior: float,
@@ -162,8 +187,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     score of a text without cues; repeated rows and null ids are scored alike.
     """
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t) for t in texts], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score_text = model.scorer()
+        for texts in batches:
+            yield pd.Series([score_text(t) for t in texts], dtype="float64")
 
     scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"), *keep)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
