@@ -113,6 +113,27 @@ def test_a_run_of_short_lines_counts_as_one_passage(spark):
     assert got[1] == "other\ntail" and got[2] == "\n".join(lines[:3])
 
 
+def test_repeats_are_cut_to_their_last_line(spark):
+    rng = random.Random(4)
+    pool = [_words(rng, n) for n in (60, 10, 3, 30, 25, 49, 1, 50)] + [""]
+    texts = ["\n".join([pool[0], pool[1]]), "\n".join([pool[0], pool[1], "tail"])]
+    texts += ["\n".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(60)]
+    lines = [text.split("\n") for text in texts]
+    sizes = [[len(line.split()) for line in doc] for doc in lines]
+    seen, want = set(), []
+    for doc, size in zip(lines, sizes, strict=True):
+        gone = set()
+        for first in range(len(doc)):  # every run of 50 words or more, of any length
+            runs = [end for end in range(first + 1, len(doc) + 1) if sum(size[first:end]) >= 50]
+            for end in runs:
+                if tuple(doc[first:end]) in seen:
+                    gone.update(range(first, end))
+            seen.update(tuple(doc[first:end]) for end in runs)
+        want.append("\n".join(line for i, line in enumerate(doc) if i not in gone))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got[1] == "tail" and [got[i] for i in range(len(texts))] == want
+
+
 def test_the_mix_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn(
         "source", F.when(F.col("doc_id") % 3 == 0, "hot").when(F.col("doc_id") % 3 == 1, "b"))

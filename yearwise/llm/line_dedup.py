@@ -1,10 +1,11 @@
-"""Removal of line runs that repeat earlier text, found by winnowing.
-
-Every stretch of consecutive lines that just reaches ``min_words`` words is a
-window, and the smallest line hash in it is its fingerprint.  Equal runs of at
-least that length hold equal windows, so they select the same lines and no
-repeat is missed.  Positions with equal fingerprints are matched together with
-the lines around them, and all but the first place lose the whole run.
+"""Removal of line runs that repeat earlier text, found by hashing stretches of lines.
+
+From every line the shortest stretch with ``min_words`` words is hashed forwards,
+and to every line the shortest that ends there.  Together these stretches cover
+any run of at least that length exactly: a line too close to the run's end for
+the first kind is reached by the second, and one too close to both ends lies in
+the stretch that starts the run.  All but the first place of equal stretches go,
+so a repeat goes from its first line to its last.
 """
 
 from __future__ import annotations
@@ -22,15 +23,19 @@ from yearwise.sinks.workspace import materialize
 MIN_WORDS = 50
 
 
-def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """``fingerprint, run hash, first line, last line`` of each window of a text."""
+def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, int]]:
+    """``run hash, first line, last line`` of each shortest stretch from or to a line of a text."""
     lines = [line.split() for line in (text or "").split("\n")]
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(line)) >> 1 for line in lines])
     total = np.cumsum([0] + [len(line) for line in lines])
-    ends = np.searchsorted(total, total[:-1] + min_words).tolist()
-    return [(int(hashes[first:end].min()), xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) >> 1,
-             first, end - 1)
-            for first, end in enumerate(ends) if end <= len(lines) and lines[first]]
+    if total[-1] < min_words:
+        return []
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(line)) >> 1 for line in lines])
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    firsts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    spans = {(first, end) for first, end in enumerate(ends.tolist()) if end <= len(lines)}
+    spans.update((first, end) for end, first in enumerate(firsts.tolist(), 1) if first >= 0)
+    return [(xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) >> 1, first, end - 1)
+            for first, end in sorted(spans)]
 
 
 def _windows(min_words: int):
@@ -39,9 +44,9 @@ def _windows(min_words: int):
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 out = [(doc, *w) for doc, text in enumerate(part["text"]) for w in line_windows(text, min_words)]
-                doc, mark, run, first, last = np.array(out, dtype=np.int64).reshape(-1, 5).T
+                doc, run, first, last = np.array(out, dtype=np.int64).reshape(-1, 4).T
                 yield pd.DataFrame({"place": part["place"].to_numpy()[doc], "text_hash": part["text_hash"].to_numpy()[doc],
-                                    "mark": mark, "run": run, "first": first, "last": last})
+                                    "run": run, "first": first, "last": last})
     return windows
 
 
@@ -53,11 +58,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"),
                        F.xxhash64("text").alias("text_hash"), "text")
     rows = materialize(rows.mapInPandas(
-        _windows(min_words), "place long, text_hash long, mark long, run long, first int, last int"), "lines")
+        _windows(min_words), "place long, text_hash long, run long, first int, last int"), "lines")
     where = F.struct("place", "text_hash", "first")
-    earliest = rows.groupBy("mark", "run").agg(F.min(where).alias("earliest"), F.max(where).alias("latest"))
+    earliest = rows.groupBy("run").agg(F.min(where).alias("earliest"), F.max(where).alias("latest"))
     earliest = earliest.where("earliest != latest").drop("latest")
-    return rows.join(earliest, ["mark", "run"]).where(where != F.col("earliest")).groupBy(
+    return rows.join(earliest, "run").where(where != F.col("earliest")).groupBy(
         "place", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
