@@ -188,6 +188,20 @@ def test_similar_vectors_against_all_pairs(spark):
     assert embedding_dedup.similar_vectors(df.limit(0)).count() == 0
 
 
+def test_uneven_vectors_keep_their_links(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 64)) * np.repeat([3, 1], 32)  # most of the length in one half
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    aside = rng.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1)[:, None] * vectors
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    copies = 0.935 * vectors + np.sqrt(1 - 0.935**2) * aside
+    rows = [(i, v.tolist(), i % 1000) for i, v in enumerate(np.vstack([vectors, copies]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.similar_vectors(df)
+    assert got.where("n_links = 1 and component_id = vec_id % 1000").count() == 2000
+
+
 def test_classifiers_on_held_out_labels(spark, sf001, texts):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     for model, score, label, least in (

@@ -1,10 +1,11 @@
-"""Near-duplicate embeddings by spherical-cap filters.
-
-Filter directions are a random product code: one codeword for each block of
-dimensions, so two thousand codewords make a million directions.  A vector is
-filed under every direction it exceeds by ``cap``, which list decoding finds
-without trying all.  Similar vectors share directions; vectors that share one
-are compared exactly.
+"""Near-duplicate embeddings by shared random directions.
+
+Directions are sums of one codeword from each of two random sets, so two
+thousand codewords make a million directions.  Codewords span all dimensions,
+which treats vectors alike wherever their length lies.  Every vector is filed
+under the same number of directions, those it points along most, so none is left
+without.  Similar vectors share directions; vectors that share one are compared
+exactly.
 """
 
 from __future__ import annotations
@@ -21,46 +22,49 @@ from yearwise.llm.components import connected_components
 from yearwise.sinks.workspace import materialize
 
 COSINE = 0.93
-#: A vector's product with a direction is normal over random ones: about one in 14,000
-#: exceeds this cap, some 70 of the million.
-CAP, DIRECTIONS_PER_HALF = 3.8, 1024
+#: Directions each vector is filed under.  At a cosine of 0.93 two vectors share about 30.
+FILTERS = 70
+CODEWORDS = 1024
 SEED = 11
 
 
-def codebook(dimensions: int, size: int = DIRECTIONS_PER_HALF, seed: int = SEED) -> list[np.ndarray]:
-    """Codewords of the two halves of the dimensions; a filter joins one of each."""
-    rng = np.random.default_rng(seed)
-    return [rng.normal(size=(size, len(half))) for half in np.array_split(np.arange(dimensions), 2)]
+def codebook(dimensions: int, size: int = CODEWORDS, seed: int = SEED) -> np.ndarray:
+    """Two sets of codewords; a direction is the sum of one of each."""
+    return np.random.default_rng(seed).normal(size=(2, size, dimensions))
 
 
-def exceeded_filters(vector: np.ndarray, halves: list[np.ndarray], cap: float = CAP) -> np.ndarray:
-    """Numbers of all filters whose direction the unit vector exceeds by ``cap``.
+def highest_filters(vectors: np.ndarray, book: np.ndarray, count: int = FILTERS) -> np.ndarray:
+    """Numbers of the ``count`` directions with the largest products, for each row.
 
-    The second half is sorted, so each word of the first takes a run of it.
+    The sum of the i-th and j-th best codewords has at least i * j - 1 others
+    above it, so only pairs with i * j up to ``count`` are tried.
     """
-    cut = halves[0].shape[1]
-    one, two = halves[0] @ vector[:cut], halves[1] @ vector[cut:]
-    order = np.argsort(-two)
-    counts = np.searchsorted(-two[order], one - cap, side="right")
-    first = np.repeat(np.arange(len(one)), counts)
-    rank = np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return first * len(two) + order[rank]
+    one, two = vectors @ book[0].T, vectors @ book[1].T
+    best, other = (np.argsort(-x, axis=1, kind="stable")[:, :count] for x in (one, two))
+    size = best.shape[1]
+    i, j = np.array([(i, j) for i in range(size) for j in range(min(size, count // (i + 1)))]).T
+    sums = np.take_along_axis(one, best, 1)[:, i] + np.take_along_axis(two, other, 1)[:, j]
+    top = np.argsort(-sums, axis=1, kind="stable")[:, :count]
+    return np.take_along_axis(best, i[top], 1) * book.shape[1] + np.take_along_axis(other, j[top], 1)
 
 
-def _file(cap: float):
+def _file(count: int):
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        books: dict[int, list[np.ndarray]] = {}
+        books: dict[int, np.ndarray] = {}
         for batch in batches:
-            found = []
-            for vector in batch["vector"]:
-                if len(vector) not in books:
-                    books[len(vector)] = codebook(len(vector))
-                found.append(exceeded_filters(vector / np.linalg.norm(vector), books[len(vector)], cap))
-            at = np.repeat(np.arange(len(batch)), [len(f) for f in found])
-            filters = np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
-            for part in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
-                rows = batch.iloc[at[part]]
-                yield pd.DataFrame({"label": rows["label"], "filter": filters[part], "key": rows["key"]})
+            sizes = batch["vector"].map(len)
+            for size in sizes.unique().tolist():
+                if size not in books:
+                    books[size] = codebook(size)
+                rows = batch[sizes == size]
+                for at in range(0, len(rows), 256):
+                    part = rows.iloc[at:at + 256]
+                    vectors = np.stack(part["vector"].tolist())
+                    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+                    filters = highest_filters(vectors, books[size], count)
+                    copies = filters.shape[1]
+                    yield pd.DataFrame({"label": part["label"].to_numpy().repeat(copies), "filter": filters.ravel(),
+                                        "key": part["key"].to_numpy().repeat(copies)})
     return file
 
 
@@ -74,7 +78,7 @@ def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, cap: float = CAP) -> DataFrame:
+def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, filters: int = FILTERS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding, label``.
 
     Vectors link when their labels are equal and not null and their cosine in
@@ -94,7 +98,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, cap: float =
     classes = materialize(rows.where("usable").groupBy("label", "key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
     filed = classes.select("label", "key", "vector").mapInPandas(
-        _file(cap), "label long, filter long, key long")
+        _file(filters), "label long, filter long, key long")
     a, b = filed.toDF("label", "filter", "a"), filed.toDF("label", "filter", "b")
     pairs = a.join(b, ["label", "filter"]).where("a < b").select("a", "b").distinct()
     vectors = classes.select("key", "vector")
