@@ -95,6 +95,21 @@ def test_benchmark_items_are_found_with_small_changes(spark, texts):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_are_all_found(spark):
+    rng = random.Random(5)
+    items, texts = [], []
+    for size, changes in [(30, 2), (50, 3), (100, 7)] * 80:
+        items.append(_words(rng, size))
+        words = items[-1].split()
+        for at in rng.sample(range(1, size - 1, 2), changes):
+            words[at] = "other"
+        texts.append(" ".join([_words(rng, 40), *words, _words(rng, 40)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(_docs(spark, texts), benchmark).where("doc_id = item_id").collect()
+    assert {r["doc_id"] for r in found} == set(range(len(items)))
+    assert all(0.8 <= r["similarity"] < 0.86 and r["first_word"] == 40 for r in found)
+
+
 def test_later_line_runs_are_cut(spark, texts):
     docs = _docs(spark, texts)
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}

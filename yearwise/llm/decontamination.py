@@ -1,15 +1,14 @@
-"""Search for benchmark items in documents by SimHash over item-sized windows.
+"""Search for benchmark items in documents by their rarest word pairs.
 
-For each length in words that a benchmark item has, windows of that length get
-a fingerprint of their weighted words and word pairs.  Fingerprints are cut into
-one block more than the radius, so any two within the radius agree on a block;
-items are looked up by block and checked by the exact weighted similarity.
-Windows with too few known word pairs to be similar to any item are skipped.
+A text similar to an item lacks only a bounded share of its words and word pairs,
+so it holds at least one of the item's rarest pairs, if one more than that share
+is looked up.  Around such a pair, windows of the item's length are compared by
+the exact weighted similarity wherever enough of their words and pairs are the
+item's.  No similar window is missed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 
@@ -20,25 +19,15 @@ from pyspark.sql import functions as F
 
 from yearwise.llm.text_hashing import mix, word_hashes
 
-RADIUS = 11
 SIMILARITY = 0.8
 #: Items per pass over the documents; their hashes travel with the tasks.
 BLOCK_ITEMS = 20_000
-_BITS = np.arange(64, dtype=np.uint64)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:])
 
 
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    return (((hashes[:, None] >> _BITS) & np.uint64(1)).astype(np.int16) << 1) - 1
-
-
-def _pack(sums: np.ndarray) -> np.ndarray:
-    return ((sums > 0).astype(np.uint64) << _BITS).sum(axis=-1, dtype=np.uint64)
-
-
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     at = np.searchsorted(ordered, values)
     return ordered[np.minimum(at, len(ordered) - 1)] == values
@@ -51,111 +40,80 @@ def _running_count(positions: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(out)
 
 
-def _least_shared(length: int, similarity: float) -> int:
-    """Known word pairs in a window of ``length`` words similar to an item of that length.
+class ItemIndex:
+    """Items by their rarest word pairs, and the pairs of all of them.
 
-    What the two must have in common, less all of the window's single words.
+    Finds all windows with a similarity of more than a half; less similar ones
+    need not share a pair.
     """
-    return max(1, int(2 * similarity / (1 + similarity) * (2 * length - 1) - length))
 
-
-class ItemIndex:
-    """Items by length, with their fingerprints by block, and the pairs of all of them."""
-
-    def __init__(self, ids: list[int], words: list[np.ndarray], radius: int = RADIUS):
-        self.radius = radius
-        edges = np.linspace(0, 64, radius + 2).astype(int)
-        self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges, edges[1:])]
-        self.by_length: dict[int, tuple] = {}
-        lengths = defaultdict(list)
-        for i, w in zip(ids, words, strict=True):
-            if len(w) > 1:
-                lengths[len(w)].append((i, w))
-        for length, items in lengths.items():
-            marks = np.array([_pack(_signs(w).sum(0) + _signs(_pairs(w)).sum(0)) for _, w in items])
-            tables = []
-            for shift, mask in self.blocks:
-                value = (marks >> shift) & mask
-                order = np.argsort(value, kind="stable")
-                tables.append((value[order], order))
-            own = np.unique(np.concatenate([_pairs(w) for _, w in items]))
-            self.by_length[length] = ([i for i, _ in items], [_features(w) for _, w in items], marks, tables, own)
-        self.groups = defaultdict(list)
-        for length in sorted(self.by_length):
-            self.groups[length.bit_length()].append(length)
-        found = [_pairs(w) for w in words if len(w) > 1]
-        self.pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    def __init__(self, ids: list[int], words: list[np.ndarray], similarity: float = SIMILARITY):
+        kept = [(i, w) for i, w in zip(ids, words, strict=True) if len(w) > 1]
+        self.similarity = similarity
+        self.ids = [i for i, _ in kept]
+        self.features = [_features(w) for _, w in kept]
+        self.values = [np.array(sorted(f), dtype=np.uint64) for f in self.features]
+        self.lengths = np.array([len(w) for _, w in kept], dtype=np.int64)
+        found = [_pairs(w) for _, w in kept]
+        self.pairs, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+        rarest = []
+        for pairs in found:
+            lacking = int((1 - similarity) * (2 * len(pairs) + 1) + 1e-9)
+            order = np.lexsort((pairs, counts[np.searchsorted(self.pairs, pairs)]))
+            rarest.append(np.unique(pairs[order[:lacking + 1]]))
+        keys = np.concatenate(rarest or [np.zeros(0, np.uint64)])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items = keys[order], np.repeat(np.arange(len(kept)), [len(r) for r in rarest])[order]
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[self.pairs >> np.uint64(42)] = True
 
-    def matches(self, words: np.ndarray, similarity: float) -> dict[int, tuple[float, int]]:
+    def matches(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
         """Item → best similarity and its first word, over all windows of one text."""
+        best: dict[int, tuple[float, int]] = {}
         if len(words) < 2:
-            return {}
+            return best
         pairs = _pairs(words)
         near = np.flatnonzero(self.seen[pairs >> np.uint64(42)])
         near = near[_contains(self.pairs, pairs[near])] if len(near) else near
-        best: dict[int, tuple[float, int]] = {}
         if not len(near):
             return best
+        first, last = (np.searchsorted(self.keys, pairs[near], side) for side in ("left", "right"))
+        counts = last - first
+        at = np.repeat(near, counts)
+        item = self.items[np.arange(len(at)) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+        width, common = self._needed(self.lengths[item], len(words))
+        at, item, width, common = (x[width > 1] for x in (at, item, width, common))
+        # Single words give at most the width; the rest must be pairs of items around this one.
         known = _running_count(near, len(pairs))
-        for lengths in self.groups.values():
-            # Of the stretches that cover a longer window, one holds its share of known pairs.
-            width = lengths[0] - 1
-            share = min(-(-_least_shared(n, similarity) // -(-(n - 1) // width)) for n in lengths)
-            if len(words) > width and (known[width:] - known[:len(known) - width]).max() >= share:
-                self._search(words, pairs, near, lengths, similarity, best)
+        around = known[np.minimum(at + width - 1, len(pairs))] - known[np.maximum(at - width + 2, 0)]
+        likely = around >= common - width
+        at, item = at[likely], item[likely]
+        order = np.argsort(item, kind="stable")
+        at, item = at[order], item[order]
+        for places in np.split(np.arange(len(at)), np.flatnonzero(np.diff(item)) + 1):
+            if len(places):
+                self._search(words, pairs, int(item[places[0]]), at[places], best)
         return best
 
-    def _search(self, words: np.ndarray, pairs: np.ndarray, near: np.ndarray, lengths: list[int],
-                similarity: float, best: dict[int, tuple[float, int]]) -> None:
-        """Add the matches with items of the given lengths to ``best``."""
-        for length in lengths:
-            if length > len(words):
-                break
-            ids, features, marks, tables, own = self.by_length[length]
-            mine, least = near[_contains(own, pairs[near])], _least_shared(length, similarity)
-            if len(mine) < least:
-                continue
-            known = _running_count(mine, len(pairs))
-            shared = known[length - 1:] - known[:len(known) - length + 1]
-            starts = np.flatnonzero(shared >= least)
-            for part in np.array_split(starts, len(starts) // 4096 + 1):
-                if not len(part):
-                    continue
-                prints = self._fingerprints(words, pairs, part, length)
-                for at, item in self._candidates(prints, marks, tables):
-                    start = int(part[at])
-                    value = _similarity(_features(words[start:start + length]), features[item])
-                    if value >= similarity and value > best.get(ids[item], (0.0, 0))[0]:
-                        best[ids[item]] = (value, start)
-
-    @staticmethod
-    def _fingerprints(words: np.ndarray, pairs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        low, high = int(starts[0]), int(starts[-1]) + length
-        out = np.zeros(len(starts), dtype=np.uint64)
-        if high - low > 64 * 4096:  # far apart: one window at a time
-            return np.array([_pack(_signs(words[s:s + length]).sum(0) + _signs(pairs[s:s + length - 1]).sum(0))
-                             for s in starts.tolist()], dtype=np.uint64)
-        sums = np.zeros((high - low + 1, 64), dtype=np.int32)
-        np.cumsum(_signs(words[low:high]), axis=0, out=sums[1:])
-        more = np.zeros((high - low, 64), dtype=np.int32)
-        np.cumsum(_signs(pairs[low:high - 1]), axis=0, out=more[1:])
-        at = starts - low
-        out = sums[at + length] - sums[at] + more[at + length - 1] - more[at]
-        return _pack(out)
-
-    def _candidates(self, prints: np.ndarray, marks: np.ndarray, tables: list) -> Iterator[tuple[int, int]]:
-        found = set()
-        for (shift, mask), (values, order) in zip(self.blocks, tables, strict=True):
-            value = (prints >> shift) & mask
-            first, last = np.searchsorted(values, value), np.searchsorted(values, value, "right")
-            counts = last - first
-            at = np.repeat(np.arange(len(prints)), counts)
-            item = order[np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)]
-            close = np.bitwise_count(prints[at] ^ marks[item]) <= self.radius
-            found.update(zip(at[close].tolist(), item[close].tolist(), strict=True))
-        yield from sorted(found)
+    def _needed(self, length: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words in a window for items of a length, or 0, and the least weight it has in common with them."""
+        width = np.where(length <= size, length, 0)
+        return width, np.ceil(self.similarity / (1 + self.similarity) * 2 * (width + length - 1) - 1e-9)
+
+    def _search(self, words: np.ndarray, pairs: np.ndarray, item: int, at: np.ndarray,
+                best: dict[int, tuple[float, int]]) -> None:
+        """Add the item's best window around the given pairs to ``best``."""
+        width, common = (int(n) for n in self._needed(self.lengths[item], len(words)))
+        features, values, name = self.features[item], self.values[item], self.ids[item]
+        for group in np.split(at, np.flatnonzero(np.diff(at) >= width) + 1):
+            low, high = max(int(group[0]) - width + 2, 0), min(int(group[-1]), len(words) - width)
+            one = _running_count(np.flatnonzero(_contains(values, words[low:high + width])), high + width - low)
+            two = _running_count(np.flatnonzero(_contains(values, pairs[low:high + width - 1])), high + width - 1 - low)
+            shared = one[width:] - one[:-width] + two[width - 1:] - two[:len(two) - width + 1]
+            for start in (low + np.flatnonzero(shared >= common)).tolist():
+                value = _similarity(_features(words[start:start + width]), features)
+                if value >= self.similarity and value > best.get(name, (0.0, 0))[0]:
+                    best[name] = (value, start)
 
 
 def _features(words: np.ndarray) -> dict[int, int]:
@@ -171,7 +129,7 @@ def _similarity(a: dict[int, int], b: dict[int, int]) -> float:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
-                      radius: int = RADIUS, block_items: int = BLOCK_ITEMS) -> DataFrame:
+                      block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``doc_id, text_hash, item_id, similarity, first_word`` of items found in documents.
 
     One row for each document and item, at its most similar window.  The items
@@ -187,12 +145,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
                  for w in np.split(hashes, np.cumsum(counts)[:-1])]
 
         def find(batches, ids=ids, words=words):
-            index = ItemIndex(ids, words, radius)
+            index = ItemIndex(ids, words, similarity)
             for batch in batches:
                 found = []
                 for first, hashes, counts in word_hashes(batch["text"].tolist()):
                     for at, part in enumerate(np.split(hashes, np.cumsum(counts)[:-1]), first):
-                        found += [(at, item, *value) for item, value in index.matches(part, similarity).items()]
+                        found += [(at, item, *value) for item, value in index.matches(part).items()]
                 at = [f[0] for f in found]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[at].to_numpy(), "text_hash": batch["text_hash"].iloc[at].to_numpy(),
