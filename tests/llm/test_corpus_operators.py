@@ -110,6 +110,14 @@ def test_edited_benchmark_items_are_all_found(spark):
     assert all(0.8 <= r["similarity"] < 0.86 and r["first_word"] == 40 for r in found)
 
 
+def test_a_text_shorter_than_its_item_is_found(spark):
+    words = _words(random.Random(6), 50).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = _docs(spark, ["none", " ".join(words[:20] + words[21:]), " ".join(words[1:]), " ".join(words[:35])])
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {r["doc_id"]: r["first_word"] for r in found} == {1: 0, 2: 0}
+
+
 def test_later_line_runs_are_cut(spark, texts):
     docs = _docs(spark, texts)
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}

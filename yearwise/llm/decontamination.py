@@ -97,7 +97,9 @@ class ItemIndex:
 
     def _needed(self, length: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Words in a window for items of a length, or 0, and the least weight it has in common with them."""
-        width = np.where(length <= size, length, 0)
+        # A text shorter than the item is its own only window, if it is long enough to be similar.
+        width = np.minimum(length, size)
+        width = np.where(2 * width - 1 >= self.similarity * (2 * length - 1) - 1e-9, width, 0)
         return width, np.ceil(self.similarity / (1 + self.similarity) * 2 * (width + length - 1) - 1e-9)
 
     def _search(self, words: np.ndarray, pairs: np.ndarray, item: int, at: np.ndarray,
