@@ -118,6 +118,13 @@ def test_a_text_shorter_than_its_item_is_found(spark):
     assert {r["doc_id"]: r["first_word"] for r in found} == {1: 0, 2: 0}
 
 
+def test_matches_do_not_hold_the_benchmark(spark, texts):
+    benchmark = spark.createDataFrame([(i, texts[i]) for i in (0, 3, 4)], "item_id long, text string")
+    found = decontamination.benchmark_matches(_docs(spark, texts), benchmark, block_items=1)
+    assert "MapInPandas" not in found._jdf.queryExecution().toString()
+    assert {r["item_id"] for r in found.collect()} == {0, 3, 4}
+
+
 def test_later_line_runs_are_cut(spark, texts):
     docs = _docs(spark, texts)
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}

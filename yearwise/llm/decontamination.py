@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.llm.text_hashing import mix, word_hashes
+from yearwise.sinks.workspace import materialize
 
 SIMILARITY = 0.8
 #: Items per pass over the documents; their hashes travel with the tasks.
@@ -135,8 +136,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """``doc_id, text_hash, item_id, similarity, first_word`` of items found in documents.
 
     One row for each document and item, at its most similar window.  The items
-    are read in blocks of ``block_items``, each compared with all documents, so
-    what travels to the tasks is bounded.  Items or texts that are null, empty or
+    are read in blocks of ``block_items``, each compared with all documents and its
+    matches stored before the next is read, so only one block is held at a time.  Items or texts that are null, empty or
     of a single word match nothing; repeated items and rows match each.
     """
     schema = "doc_id long, text_hash long, item_id long, similarity double, first_word long"
@@ -159,7 +160,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
                     "item_id": pd.array([f[1] for f in found], dtype="Int64"),
                     "similarity": [float(f[2]) for f in found], "first_word": [f[3] for f in found]})
 
-        found = rows.mapInPandas(find, schema)
+        found = materialize(rows.mapInPandas(find, schema), "benchmark-matches")
         out = found if out is None else out.union(found)
     return out if out is not None else docs.sparkSession.createDataFrame([], schema)
 
