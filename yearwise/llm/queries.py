@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearwise.llm import (
     decontamination,
@@ -14,8 +15,10 @@ from yearwise.llm import (
     quality,
     repeated_bytes,
     shingle_join,
+    token_alignment,
     token_counts,
     toxicity,
+    vector_codes,
     web_archive,
 )
 from yearwise.sinks.workspace import new_run_dir
@@ -77,3 +80,21 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     web_archive.write_archives(read_table(spark, root, "pages"), path)
     return web_archive.read_archives(spark, path).drop("payload", "url")
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How every document's tokens under two vocabularies fit; they lie in ``TOKENIZER_DIR`` by default."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), os.path.join(
+        folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    # Each group ends with one linked pair.
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("n_groups", F.col("n_links"))
+    return token_alignment.link_strength(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of every embedding and what they lose."""
+    coded = vector_codes.encode_vectors(read_table(spark, root, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", F.sha2("codebooks", 256).alias("codebooks_sha256"))
