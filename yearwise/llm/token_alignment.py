@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -135,9 +136,14 @@ def tokens_of_both(text: str | None, a, b) -> tuple[list[int], list[int]]:
     return ids
 
 
-def _ends(tokens: list[list[int]], table: list[bytes]) -> np.ndarray:
-    sizes = np.fromiter(map(len, table), np.int64, len(table))
-    return np.cumsum(sizes[np.fromiter((i for ids in tokens for i in ids), np.int64)])
+def _flat(tokens: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(tokens), np.int64, sum(map(len, tokens)))
+
+
+@lru_cache(maxsize=4)
+def _written_ids(size: int, after: str) -> list[str]:
+    """Ids below ``size`` as text, followed by each of the two characters in turn."""
+    return [f"{i}{c}" for c in after for i in range(size)]
 
 
 def _slices(texts: list[str | None]) -> Iterator[slice]:
@@ -151,43 +157,51 @@ def _slices(texts: list[str | None]) -> Iterator[slice]:
 
 
 def _tokens(vocabulary_a: str, vocabulary_b: str, build):
-    """A task that calls ``build`` with the tokens of a few texts at a time and both tables of token bytes."""
+    """A task that calls ``build`` with the tokens of a few texts at a time and the sizes of both vocabularies' tokens."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = _byte_level(vocabulary_a), _pieces(vocabulary_b)
+        sizes = [np.array([*map(len, table)], np.int64) for _, table in (a, b)]
         for batch in batches:
             texts = batch["text"].tolist()
             for part in _slices(texts):
                 ids = [tokens_of_both(text, a, b) for text in texts[part]]
-                rows = build([x for x, _ in ids], [y for _, y in ids], a[1], b[1])
+                rows = build([x for x, _ in ids], [y for _, y in ids], *sizes)
                 rows.insert(0, "doc_id", batch["doc_id"].iloc[part].take(rows.pop("text")).to_numpy())
                 yield rows
     return run
 
 
-def _aligned(tokens_a: list[list[int]], tokens_b: list[list[int]], table_a: list[bytes],
-             table_b: list[bytes]) -> pd.DataFrame:
+def _aligned(tokens_a: list[list[int]], tokens_b: list[list[int]], sizes_a: np.ndarray,
+             sizes_b: np.ndarray) -> pd.DataFrame:
     """Groups and linked id pairs of several texts, whose bytes are numbered through."""
-    ends_a, ends_b = _ends(tokens_a, table_a), _ends(tokens_b, table_b)
+    ids_a, ids_b = _flat(tokens_a), _flat(tokens_b)
+    ends_a, ends_b = np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b])
     links = overlap_links(ends_a, ends_b)
-    links = links[ends_a[links[:, 0]] == ends_b[links[:, 1]]]
-    out, at_a, at_b, at = [], 0, 0, 0
-    for text, (ids_a, ids_b) in enumerate(zip(tokens_a, tokens_b, strict=True)):
-        stop = int(np.searchsorted(links[:, 0], at_a + len(ids_a)))
-        last_a, last_b = links[at:stop, 0] - at_a, links[at:stop, 1] - at_b
-        pairs, times = np.unique(np.array(ids_a, np.int64)[last_a] << 32 | np.array(ids_b, np.int64)[last_b],
-                                 return_counts=True)
-        out.append((text, len(ids_a), len(ids_b), len(last_a), group_text(ids_a, ids_b, last_a, last_b), pairs, times))
-        at_a, at_b, at = at_a + len(ids_a), at_b + len(ids_b), stop
+    last_a, last_b = links[ends_a[links[:, 0]] == ends_b[links[:, 1]], :2].T
+    written = _in_groups(ids_a, ids_b, last_a, last_b, len(sizes_a), len(sizes_b))
+    pairs = ids_a[last_a] << 32 | ids_b[last_b]
+    stops_a, stops_b = (np.cumsum([len(ids) for ids in tokens]) for tokens in (tokens_a, tokens_b))
+    out, at, token = [], 0, 0
+    for text, (stop, tokens) in enumerate(zip(np.searchsorted(last_a, stops_a).tolist(), (stops_a + stops_b).tolist(), strict=True)):
+        found, times = np.unique(pairs[at:stop], return_counts=True)
+        out.append((text, len(tokens_a[text]), len(tokens_b[text]), stop - at, "".join(written[token:tokens])[:-1], found, times))
+        at, token = stop, tokens
     return pd.DataFrame(out, columns=["text", "n_a", "n_b", "n_links", "groups", "pairs", "times"])
 
 
-def group_text(ids_a: list[int], ids_b: list[int], last_a: np.ndarray, last_b: np.ndarray) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``, from the last token of each."""
-    one, two, out, i, j = [*map(str, ids_a)], [*map(str, ids_b)], [], 0, 0
-    for k, m in zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True):
-        out.append(f"{','.join(one[i:k])}|{','.join(two[j:m])}")
-        i, j = k, m
-    return ";".join(out)
+def _in_groups(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray,
+               size_a: int, size_b: int) -> list[str]:
+    """Ids as text with the character that follows each, group by group: ``a1,`` ``a2|`` ``b1;``."""
+    out = np.empty(len(ids_a) + len(ids_b), np.int64)
+    widths_a, widths_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    ids_a, ids_b = ids_a.copy(), ids_b + 2 * size_a
+    ids_a[last_a] += size_a
+    ids_b[last_b] += size_b
+    # Before a token come those of its own tokenizer and the other's in earlier groups or in its own.
+    out[np.arange(len(ids_a)) + np.repeat(last_b + 1 - widths_b, widths_a)] = ids_a
+    out[np.arange(len(ids_b)) + np.repeat(last_a + 1, widths_b)] = ids_b
+    table = _written_ids(size_a, ",|") + _written_ids(size_b, ",;")
+    return [table[i] for i in out.tolist()]
 
 
 def align_tokens(docs: DataFrame, vocabulary_a: str, vocabulary_b: str) -> DataFrame:
@@ -206,17 +220,17 @@ def align_tokens(docs: DataFrame, vocabulary_a: str, vocabulary_b: str) -> DataF
         "doc_id long, n_a long, n_b long, n_links long, groups string, pairs array<long>, times array<long>")
 
 
-def _linked(tokens_a: list[list[int]], tokens_b: list[list[int]], table_a: list[bytes],
-            table_b: list[bytes]) -> pd.DataFrame:
+def _linked(tokens_a: list[list[int]], tokens_b: list[list[int]], sizes_a: np.ndarray,
+            sizes_b: np.ndarray) -> pd.DataFrame:
     """All links of several texts; tokens are numbered within their text."""
-    ends_a, ends_b = _ends(tokens_a, table_a), _ends(tokens_b, table_b)
+    ids_a, ids_b = _flat(tokens_a), _flat(tokens_b)
+    ends_a, ends_b = np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b])
     overlaps, size = overlap_links(ends_a, ends_b), len(ends_b)
     one, two = group_links(ends_a, ends_b, np.intersect1d(ends_a, ends_b)).T
     shared = np.zeros(len(one), np.int64)
     shared[np.searchsorted(one * size + two, overlaps[:, 0] * size + overlaps[:, 1])] = overlaps[:, 2]
     first_a, first_b = (np.append(0, np.cumsum([len(t) for t in tokens])) for tokens in (tokens_a, tokens_b))
     text = np.searchsorted(first_a, one, side="right") - 1
-    ids_a, ids_b = (np.array([i for ids in tokens for i in ids], np.int64) for tokens in (tokens_a, tokens_b))
     return pd.DataFrame({"text": text, "at_a": one - first_a[text], "at_b": two - first_b[text], "id_a": ids_a[one],
                          "id_b": ids_b[two], "shared_bytes": shared, "same_end": ends_a[one] == ends_b[two]})
 
