@@ -52,7 +52,37 @@ def texts():
             None, "", " ", "one", "x" * 700, _words(rng, 3000), "é" * 150 + _words(rng, 40), "one"]
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+def _shingle_set(text):
+    words = (text or "").split()
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    rng = random.Random(12)
+    base, texts = _words(rng, 200).split(), []
+    for i in range(1300):
+        copy = list(base)
+        for _ in range(i % 4):
+            copy[rng.randrange(200)] = f"new{rng.randrange(99)}"
+        texts.append(" ".join(copy))
+    texts += [_words(rng, 30) for _ in range(40)] + ["", None]
+    sets = [_shingle_set(t) for t in texts]
+    number = {s: i for i, s in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(number)), np.float32)
+    for i, found in enumerate(sets):
+        has[i, [number[s] for s in found]] = 1
+    common, sizes = has @ has.T, has.sum(axis=1)
+    near = (common > 0) & (common * 1.8 >= 0.8 * (sizes + sizes[:, None]) - 1e-3)
+    np.fill_diagonal(near, False)
+    links, root = near.sum(axis=1).tolist(), np.arange(len(sets))
+    for _ in range(20):
+        root = np.minimum(root, np.where(near, root, len(sets)).min(axis=1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = sorted(map(tuple, shingle_join.near_duplicates(docs).select("doc_id", "class_id", "n_links").collect()))
+    assert got == list(zip(range(len(texts)), root.tolist(), links, strict=True)) and max(links) > 1000
+
+
+def test_near_duplicates_and_odd_texts(spark, texts):
     docs = _docs(spark, texts)
     got = {r["doc_id"]: r for r in shingle_join.near_duplicates(docs).collect()}
     assert len(got) == len(texts) + 1
@@ -243,6 +273,28 @@ def test_classifiers_on_held_out_labels(spark, sf001, texts):
         assert len(odd) == len(texts) + 2 and odd.score.between(0, 1).all()
 
 
+def test_toxicity_without_labels_in_some_or_all_tasks(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    few = labels.where("doc_id < 60")
+    model = toxicity.fit_toxicity(docs.repartition(64), few)
+    lexicon = toxicity.fit_toxicity(docs, labels.limit(0))
+    assert model.weights and set(lexicon.weights) == {f"={w}" for w in toxicity.INSULTS}
+    assert toxicity.score_toxicity(docs.limit(5), lexicon).where("score between 0 and 1").count() == 5
+
+
+def test_held_out_ranking_of_toxic_and_good_texts(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    # Few toxic texts of each language are labelled here.
+    for fit, score, label, least, caught in (
+            (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic", 0.8, 0.65),
+            (quality.fit_quality, quality.score_quality, "quality", 0.9, 0.8)):
+        got = score(docs.repartition(16), fit(docs.repartition(16), labels)).join(labels, "doc_id").where("held_out").toPandas()
+        ranks, marked = got.score.rank(), got[label] == 1
+        n, m = marked.sum(), (~marked).sum()
+        area = (ranks[marked].sum() - n * (n + 1) / 2) / (n * m)
+        assert area > least and got.predicted[marked].mean() > caught and got.predicted[~marked].mean() < 0.2
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = 2**60 + 1
     rows = [(1, "http://a/\nb", "<p>é\u008f</p>"), (2, None, "same"), (7, "u", "same"), (big, "v", "same"), (3, "w", None),

@@ -65,8 +65,9 @@ def _count_cues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, target in zip(batch["text"], batch["target"], strict=True):
             counts[int(target > 0)].update(text_cues(text))
     cues = list(counts[0] | counts[1])
-    yield pd.DataFrame({"cue": cues, "clean": [counts[0][c] for c in cues],
-                        "toxic": [counts[1][c] for c in cues]})
+    if cues:
+        yield pd.DataFrame({"cue": cues, "clean": [counts[0][c] for c in cues],
+                            "toxic": [counts[1][c] for c in cues]})
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_cues(t) for t in batch["text"]]
-            yield pd.DataFrame({"found": [[i for i, c in enumerate(names) if c in f] for f in found]})
+            if found:
+                yield pd.DataFrame({"found": [[i for i, c in enumerate(names) if c in f] for f in found]})
 
     found = sample.mapInPandas(look_up, "found array<int>").collect()
     features = np.zeros((len(found), len(names)), dtype=np.float32)
