@@ -9,6 +9,7 @@ import hashlib
 import io
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,15 @@ def test_later_line_runs_are_cut(spark, texts):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_many_blank_lines_take_no_time(spark):
+    text = "\n".join([_words(random.Random(3), 30), *[""] * 100_000, _words(random.Random(4), 30)])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "a\n" + text + "\nb")], "doc_id long, text string")
+    started = time.monotonic()
+    got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert time.monotonic() - started < 20
+    assert got[1]["text"] == text and got[2]["text"] == "" and got[3]["text"] == "a\nb" and got[3]["n_removed"] == 100_002
+
+
 def test_a_run_of_short_lines_counts_as_one_passage(spark):
     rng = random.Random(2)
     lines = [_words(rng, 12) for _ in range(6)]

@@ -11,6 +11,7 @@ so a repeat goes from its first line to its last.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,24 +19,26 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearwise.llm.text_hashing import powers, span_hashes
 from yearwise.sinks.workspace import materialize
 
 MIN_WORDS = 50
 
 
-def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, int]]:
-    """``run hash, first line, last line`` of each shortest stretch from or to a line of a text."""
+def line_windows(text: str | None, min_words: int) -> np.ndarray:
+    """Rows ``run hash, first line, last line`` of each shortest stretch from or to a line of a text."""
     lines = [line.split() for line in (text or "").split("\n")]
     total = np.cumsum([0] + [len(line) for line in lines])
     if total[-1] < min_words:
-        return []
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(line)) >> 1 for line in lines])
+        return np.zeros((0, 3), np.int64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(line)) for line in lines], dtype=np.uint64)
+    prefix = np.append(np.uint64(0), np.cumsum(hashes * powers(len(hashes))))
     ends = np.searchsorted(total, total[:-1] + min_words)
     firsts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    spans = {(first, end) for first, end in enumerate(ends.tolist()) if end <= len(lines)}
-    spans.update((first, end) for end, first in enumerate(firsts.tolist(), 1) if first >= 0)
-    return [(xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) >> 1, first, end - 1)
-            for first, end in sorted(spans)]
+    number, size = np.arange(len(lines)), len(lines) + 1
+    spans = np.append((number * size + ends)[ends <= len(lines)], (firsts * size + number + 1)[firsts >= 0])
+    first, end = np.divmod(np.unique(spans), size)
+    return np.column_stack([span_hashes(prefix, first, end) >> np.uint64(1), first, end - 1]).astype(np.int64)
 
 
 def _windows(min_words: int):
@@ -43,8 +46,9 @@ def _windows(min_words: int):
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                out = [(doc, *w) for doc, text in enumerate(part["text"]) for w in line_windows(text, min_words)]
-                doc, run, first, last = np.array(out, dtype=np.int64).reshape(-1, 4).T
+                found = [line_windows(text, min_words) for text in part["text"]]
+                doc = np.repeat(np.arange(len(part)), [len(w) for w in found])
+                run, first, last = np.vstack(found).T
                 yield pd.DataFrame({"place": part["place"].to_numpy()[doc], "text_hash": part["text_hash"].to_numpy()[doc],
                                     "run": run, "first": first, "last": last})
     return windows
@@ -94,9 +98,12 @@ def _cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
             out.append((None, 0, 0))
             continue
         lines = text.split("\n")
-        drop = set()
-        for run in found if found is not None else ():
-            drop.update(range(run["first"], run["last"] + 1))
-        kept = "\n".join(line for i, line in enumerate(lines) if i not in drop) if drop else text
-        out.append((kept, len(lines), len(drop)))
+        if found is None or not len(found):
+            out.append((text, len(lines), 0))
+            continue
+        edges = np.zeros(len(lines) + 1, dtype=np.int64)
+        np.add.at(edges, [run["first"] for run in found], 1)
+        np.add.at(edges, [run["last"] + 1 for run in found], -1)
+        stay = np.cumsum(edges[:-1]) == 0
+        out.append(("\n".join(compress(lines, stay)), len(lines), int((~stay).sum())))
     return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
