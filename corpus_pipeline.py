@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.llm import decontamination, line_dedup, mixing, shingle_join, toxicity
+from yearwise.llm.batches import bound_batches
 from yearwise.sinks.workspace import materialize
 from yearwise.sources.tables import read_table
 
@@ -19,12 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier doesn't call toxic."""
+    bound_batches(spark)
     model = toxicity.fit_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return toxicity.score_toxicity(docs, model, keep=COLUMNS[1:]).where("predicted = 0").select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without line runs that an earlier one has; those with nothing left go."""
+    bound_batches(spark)
     cut = line_dedup.drop_repeated_lines(docs.select(*COLUMNS))
     emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
     return cut.where(~F.coalesce(emptied, F.lit(False))).withColumn(
@@ -33,6 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    bound_batches(spark)
     found = shingle_join.near_duplicates(docs)
     gone = found.where("not kept").select("doc_id", "text_hash").distinct()
     same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"])
@@ -41,6 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any benchmark item."""
+    bound_batches(spark)
     return decontamination.without_benchmark(docs, read_table(spark, root, "benchmark")).select(*COLUMNS)
 
 
