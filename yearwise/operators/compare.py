@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from yearwise.functions.expressions import all_present, col, exact_mean, in_range, weighted_sum
 from yearwise.functions.numeric import pct_change_diff, pct_change_ratio, round_exact
+from yearwise.operators.series import finite
 
 
 def _by(by: Sequence[str]) -> list[Column]:
@@ -134,6 +135,30 @@ def measure_change(
     )
 
 
+def paired_change(df: DataFrame, values: dict[str, Column], unit: str, period: str, before: tuple[int, int],
+                  after: tuple[int, int]) -> DataFrame:
+    """Whether values changed between two ranges by more than chance, comparing each unit with itself.
+
+    A unit's change is its mean over ``after`` less that over ``before``; units
+    without a value on either side drop for that subject.  Null, NaN and infinite
+    values are left out.  Output, one row per subject of ``values``: ``subject,
+    n_units, mean_change, std_error, t, ci_low, ci_high``.  Errors need two
+    units, and ``t`` a change that differs between them.
+    """
+    p = col(period)
+    sides = [F.avg(F.when(in_range(p, side), finite(v))) for v in values.values() for side in (before, after)]
+    units = _agg(df.where(in_range(p, before) | in_range(p, after)), [unit], *[
+        (sides[2 * i + 1] - sides[2 * i]).alias(f"d{i}") for i in range(len(values))])
+    wide = units.agg(*[a for i in range(len(values)) for a in (
+        F.count(f"d{i}").alias(f"n{i}"), F.avg(f"d{i}").alias(f"m{i}"), F.stddev_samp(f"d{i}").alias(f"s{i}"))])
+    rows = wide.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("subject"), col(f"n{i}").alias("n_units"), col(f"m{i}").alias("mean_change"),
+        (col(f"s{i}") / F.sqrt(F.greatest(col(f"n{i}"), F.lit(1)))).alias("std_error")) for i, name in enumerate(values)])))
+    reach = F.lit(1.96) * col("std_error")
+    return rows.select("*", F.try_divide("mean_change", "std_error").alias("t"),
+                       (col("mean_change") - reach).alias("ci_low"), (col("mean_change") + reach).alias("ci_high"))
+
+
 def top_movers(changes: DataFrame, k: int = 3, by: Sequence[str] = (),
                value: str = "pct_change") -> DataFrame:
     """The ``k`` measures with the largest ``value``, per ``by`` group.

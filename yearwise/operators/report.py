@@ -5,11 +5,10 @@ the mean index before and from a cutoff with its change (summary), the mean
 of each measure over two ranges with its change (measures), the mean index
 per year (yearly_mean) and its change from the previous year (yearly_change).
 
-All numbers come from one aggregate per group: conditional averages over the
-rows for each side of the cutoff, each measure range and each year of the
-span, so every mean is the plain mean over rows, summed exactly as the
-standalone analyses sum it.  The whole report costs one scan and one shuffle
-of one partial row per task and group.
+Rows are first summed up per year, and every mean is formed from these few sums
+and counts, so it is the plain mean over rows, summed exactly as the standalone
+analyses sum it.  The whole report costs one scan and one shuffle of a partial
+row per task, group and year.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearwise.functions.expressions import col, exact_mean, in_range
+from yearwise.functions.expressions import col, in_range
+from yearwise.operators.series import mean_over, period_sums
 from yearwise.functions.numeric import (
     format_fixed,
     format_short,
@@ -44,7 +44,7 @@ class ReportSpec:
     before: tuple[int, int]
     after: tuple[int, int]
     span: tuple[int, int]
-    digits: int = 2
+    digits: int | None = 2
     # False: a yearly change only for years whose previous year has a mean.
     # True: a change row for every year after the first, null when there is
     # nothing to compare with.
@@ -66,21 +66,32 @@ def report_numbers(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> D
     them.  Empty sides and zero bases give null; years without rows give no
     yearly rows.
     """
-    p = col(spec.period)
+    return numbers_from_means(report_means(df, spec, by), spec, by)
+
+
+def report_means(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with every mean of the report.
+
+    ``ib`` and ``ia`` are those of the index on both sides of the cutoff, ``mb<k>`` and
+    ``ma<k>`` those of measure k in both ranges; ``ym<year>`` is a year's mean index and
+    ``yn<year>`` its number of rows.
+    """
+    sums = period_sums(df, [col(spec.index), *[col(m) for m in spec.measures]], col(spec.period), by)
+    p = col("period")
+    aggs = [mean_over(0, p < F.lit(spec.cutoff)).alias("ib"), mean_over(0, p >= F.lit(spec.cutoff)).alias("ia")]
+    for k in range(len(spec.measures)):
+        aggs += [mean_over(k + 1, in_range(p, spec.before)).alias(f"mb{k}"),
+                 mean_over(k + 1, in_range(p, spec.after)).alias(f"ma{k}")]
+    for y in range(spec.span[0], spec.span[1] + 1):
+        aggs += [mean_over(0, p == F.lit(y)).alias(f"ym{y}"),
+                 F.coalesce(F.sum(F.when(p == F.lit(y), col("rows"))), F.lit(0)).alias(f"yn{y}")]
+    return sums.groupBy(*_by(by)).agg(*aggs) if by else sums.agg(*aggs)
+
+
+def numbers_from_means(sides: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
+    """The numbers of ``report_numbers`` from the means of ``report_means``."""
     d = spec.digits
     years = list(range(spec.span[0], spec.span[1] + 1))
-    index = col(spec.index)
-    aggs = [
-        exact_mean(F.when(p < F.lit(spec.cutoff), index)).alias("ib"),
-        exact_mean(F.when(p >= F.lit(spec.cutoff), index)).alias("ia"),
-    ]
-    for k, m in enumerate(spec.measures):
-        aggs.append(exact_mean(F.when(in_range(p, spec.before), col(m))).alias(f"mb{k}"))
-        aggs.append(exact_mean(F.when(in_range(p, spec.after), col(m))).alias(f"ma{k}"))
-    for y in years:
-        aggs.append(exact_mean(F.when(p == F.lit(y), index)).alias(f"ym{y}"))
-        aggs.append(F.count(F.when(p == F.lit(y), F.lit(1))).alias(f"yn{y}"))
-    sides = df.groupBy(*_by(by)).agg(*aggs) if by else df.agg(*aggs)
 
     # One row per number with the means it needs, from the one aggregate row of a
     # group; rounding then runs on plain columns.

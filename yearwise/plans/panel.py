@@ -8,7 +8,7 @@ seven beverages and their pure-alcohol shares, the 2022 cutoff, the ranges
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.config import (
@@ -20,8 +20,15 @@ from yearwise.config import (
     INDEX_COLUMN,
     YEAR_SPAN,
 )
-from yearwise.operators import compare, prepare, stats, trend
-from yearwise.sources.tables import annual_panel
+from yearwise.functions.expressions import col, weighted_sum
+from yearwise.operators import compare, prepare, series, stats, trend
+from yearwise.operators.regression import fit_linear
+from yearwise.sources.tables import annual_panel, read_table, reporting_units
+
+
+def subjects() -> dict[str, Column]:
+    """Each beverage and the index, by name."""
+    return {**{m: col(m) for m in BEVERAGES}, "index": weighted_sum(BEVERAGE_SHARES)}
 
 
 def indexed_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -157,3 +164,42 @@ def index_relative_to_first_year(spark: SparkSession, root: str) -> DataFrame:
 def beverage_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of beverage columns over the panel rows."""
     return stats.pairwise_correlation(annual_panel(spark, root), BEVERAGES)
+
+
+def fitted_alcohol_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each beverage's assumed pure-alcohol share beside the one that explains the publisher's totals best."""
+    fit = fit_linear(annual_panel(spark, root), "total_pure_alcohol", BEVERAGES)
+    missing = [None] * len(BEVERAGES)
+    shares, errors = (missing if x is None else x.tolist() for x in (fit.coefficients, fit.errors))
+    rows = spark.createDataFrame([(*row, fit.rows) for row in zip(BEVERAGES, shares, errors, strict=True)],
+                                 "measure string, fitted_share double, std_error double, n_rows long")
+    types = read_table(spark, root, "beverage_types").select(
+        F.col("beverage_code").alias("measure"), F.col("pure_alcohol_share").alias("assumed_share"))
+    return rows.join(types, "measure", "left").select(
+        "measure", "assumed_share", "fitted_share", "std_error", "n_rows")
+
+
+def unit_change_test(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the index and each beverage within units, with its error and range."""
+    return compare.paired_change(annual_panel(spark, root), subjects(), "unit_id", "year", BEFORE_RANGE, AFTER_RANGE)
+
+
+def _territory_series(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly figures of each subject per territory and for the whole panel, unknown units included."""
+    units = reporting_units(spark, root).select("unit_id", "territory_id")
+    rows = annual_panel(spark, root).join(units, "unit_id", "left")
+    return series.yearly_series(rows, subjects(), "year", "territory_id", YEAR_SPAN)
+
+
+def excess_over_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Consumption from 2022 on against what the straight line of 2017–2021 led to expect."""
+    found = series.excess_over_line(_territory_series(spark, root), BEFORE_RANGE, AFTER_RANGE)
+    return found.select(F.col("group").alias("territory_id"), "subject", "year", "n_years", "actual", "expected",
+                        "pct_of_expected")
+
+
+def break_years(spark: SparkSession, root: str) -> DataFrame:
+    """The years at which consumption shifted most, and how well 2022 does as the only one."""
+    found = series.break_years(_territory_series(spark, root), 3, CUTOFF_YEAR)
+    return found.select(F.col("group").alias("territory_id"), "subject", "n_breaks", "break_years", "explained",
+                        F.col("explained_cutoff").alias("explained_2022"))

@@ -8,6 +8,8 @@ read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ from yearwise.config import (
     YEAR_SPAN,
 )
 from yearwise.operators import prepare
+from yearwise.operators import resampling
+from yearwise.operators.releases import by_vintage
 from yearwise.operators.report import ReportSpec, number_lines, report_numbers
-from yearwise.plans.releases import current_panel
+from yearwise.plans.releases import PANEL_KEYS, RELEASE_ORDER, current_panel
 from yearwise.sinks.text_report import read_lines, write_lines
-from yearwise.sinks.workspace import new_run_dir
+from yearwise.sinks.workspace import new_run_dir, publish
 from yearwise.sources.csv_files import read_csv_table
 from yearwise.sources.tables import annual_panel, csv_uploads, reporting_units
 from yearwise.sources.uploads import ingest_uploads
@@ -47,6 +51,10 @@ CURRENT_PANEL_REPORT = ReportSpec(
     cutoff=CUTOFF_YEAR, before=BEFORE_RANGE, after=AFTER_RANGE, span=YEAR_SPAN,
     change_for_every_year=True)
 
+# Every number of the report, with or without data: rounded for vintages, whole for their errors.
+FULL_REPORT = replace(PANEL_REPORT, every_year=True)
+WHOLE_NUMBERS = replace(FULL_REPORT, digits=None)
+
 NUMBER_COLUMNS = ("section", "subject", "statistic", "value")
 
 
@@ -74,28 +82,33 @@ def report_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_panel_report(spark: SparkSession, root: str) -> DataFrame:
-    """Report numbers of the current panel (latest release per unit and year).
-
-    The numbers are written as a table in a fresh run folder and read back.
-    """
+    """Report numbers of the current panel (latest release per unit and year), kept as a table."""
     numbers = report_numbers(_indexed(current_panel(spark, root)), CURRENT_PANEL_REPORT)
-    path = new_run_dir(spark, "current_panel_report")
-    numbers.select(*NUMBER_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(numbers.select(*NUMBER_COLUMNS), "current_panel_report")
+
+
+def report_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """The report as it stood at the end of each publication year, kept as a table."""
+    rows = by_vintage(annual_panel(spark, root), PANEL_KEYS, (*RELEASE_ORDER, *BEVERAGES))
+    numbers = report_numbers(_indexed(rows), FULL_REPORT, by=["vintage"])
+    return publish(numbers.select("vintage", *NUMBER_COLUMNS), "report_vintages")
+
+
+def report_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+    """Every number of the panel report with its standard error and 95 % range."""
+    return resampling.report_uncertainty(_indexed(annual_panel(spark, root)), WHOLE_NUMBERS, "unit_id")
 
 
 def consumption_report_by_territory(spark: SparkSession, root: str) -> DataFrame:
     """Report numbers per territory; one text report per territory is written.
 
-    Reports go to a folder partitioned by ``territory_id``; a rerun into the
-    same folder replaces all of them.
+    Reports go to a new folder partitioned by ``territory_id``.
     """
     units = reporting_units(spark, root).select("unit_id", "territory_id")
     rows = _indexed(annual_panel(spark, root)).join(units, "unit_id")
     run = new_run_dir(spark, "territory_reports")
     # The numbers are stored once; the reports and the result both read them.
-    report_numbers(rows, PANEL_REPORT, by=["territory_id"]).write.parquet(f"{run}/numbers")
-    numbers = spark.read.parquet(f"{run}/numbers")
+    numbers = publish(report_numbers(rows, PANEL_REPORT, by=["territory_id"]), "territory_report_numbers")
     lines = number_lines(numbers, PANEL_REPORT, by=["territory_id"])
     write_lines(lines, f"{run}/reports", partition_by=["territory_id"])
     return numbers.select("territory_id", *NUMBER_COLUMNS)
@@ -116,9 +129,7 @@ def csv_consumption_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole job on uploaded CSV files: numbers with ``line_no``, report written."""
     run = new_run_dir(spark, "csv_report")
     # The numbers are stored once; the report file and the result both read them.
-    report_numbers(_indexed(upload_rows_for_report(spark, root)), UPLOAD_REPORT).write.parquet(
-        f"{run}/numbers")
-    numbers = spark.read.parquet(f"{run}/numbers")
+    numbers = publish(report_numbers(_indexed(upload_rows_for_report(spark, root)), UPLOAD_REPORT), "upload_report_numbers")
     write_lines(number_lines(numbers, UPLOAD_REPORT), f"{run}/report")
     # A few dozen numbers: the ordering window runs in one task by design.
     order = Window.orderBy("sort")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearwise.config import (
@@ -25,9 +25,10 @@ from yearwise.config import (
 from yearwise.functions.expressions import col, in_range, weighted_sum
 from yearwise.functions.numeric import pct_change_ratio, round_exact
 from yearwise.operators import compare, stats, trend
+from yearwise.operators.series import finite
 from yearwise.operators.survey import clean_answers, latest_answers, with_index
 from yearwise.plans.releases import current_panel
-from yearwise.sinks.workspace import new_run_dir
+from yearwise.sinks.workspace import publish
 from yearwise.sources.tables import reporting_units, survey_responses
 
 ANSWER_COLUMNS = (
@@ -69,16 +70,9 @@ def _indexed_in_span(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(col("index").isNotNull() & in_range(col("year"), YEAR_SPAN))
 
 
-def write_answers(df: DataFrame, path: str) -> None:
-    """Write clean answers partitioned by survey year, replacing earlier content."""
-    df.write.mode("overwrite").partitionBy("year").parquet(path)
-
-
 def survey_ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Write the clean answer table partitioned by year and read it back."""
-    path = new_run_dir(spark, "survey_answers")
-    write_answers(answers(spark, root, columns=None), path)
-    return spark.read.parquet(path).select(*ANSWER_COLUMNS)
+    """The clean answers, kept as a table partitioned by survey year."""
+    return publish(answers(spark, root, columns=None), "survey_answers", ("year",)).select(*ANSWER_COLUMNS)
 
 
 def survey_territory_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -415,3 +409,62 @@ def survey_channel_index(spark: SparkSession, root: str) -> DataFrame:
         F.count("index").alias("n_indexed"),
         F.avg("index").alias("mean_index"),
     )
+
+
+def drinkers_or_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each beverage's mean split into more drinkers and larger amounts, per territory and nationally.
+
+    Both parts add up to the change of the mean over all answers, zeros included.
+    The national rows have a null territory.
+    """
+    volume = {m: F.when(finite(col(m)) >= 0, col(m)) for m in BEVERAGES}
+    rows = answers(spark, root, ("territory_id", "year", *BEVERAGES)).select(
+        "territory_id", (col("year") >= F.lit(AFTER_RANGE[0])).alias("after"), "year",
+        *[v.alias(m) for m, v in volume.items()]).where(
+        in_range(col("year"), BEFORE_RANGE) | in_range(col("year"), AFTER_RANGE))
+    subjects = [*BEVERAGES, "index"]
+    # Grouping sets count every answer once for its territory and once for all.
+    sides = with_index(rows).groupingSets([["territory_id", "after"], ["after"]], "territory_id", "after").agg(
+        (F.grouping("territory_id") == 1).alias("whole"), *[a for m in subjects for a in (
+            F.count(m).alias(f"n_{m}"), F.count_if(col(m) > 0).alias(f"d_{m}"),
+            F.avg(F.when(col(m) > 0, col(m))).alias(f"a_{m}"))])
+    long = sides.select("territory_id", "whole", "after", F.inline(F.array(*[F.struct(
+        F.lit(m).alias("subject"), F.try_divide(f"d_{m}", f"n_{m}").alias("share"), col(f"a_{m}").alias("amount"))
+        for m in subjects])))
+    both = long.groupBy("territory_id", "whole", "subject").agg(*[
+        F.max(F.when(col("after") == F.lit(after), col(c))).alias(f"{c}_{name}")
+        for c in ("share", "amount") for after, name in ((False, "before"), (True, "after"))])
+    drinkers = (col("share_after") - col("share_before")) * (col("amount_before") + col("amount_after")) / 2
+    amount = (col("amount_after") - col("amount_before")) * (col("share_before") + col("share_after")) / 2
+    return both.where("share_before is not null and share_after is not null").select(
+        "territory_id", "subject", "share_before", "share_after", "amount_before", "amount_after",
+        drinkers.alias("by_drinkers"), amount.alias("by_amount"))
+
+
+def _main_beverage(side: str) -> Column:
+    """The beverage with the most pure alcohol on a side, the first of equal ones, or ``none``."""
+    amounts = F.array(*[F.round(col(f"{m}_{side}"), 9) for m in BEVERAGES])
+    names = F.array(*map(F.lit, BEVERAGES))
+    most = F.array_max(amounts)
+    return F.when(most == 0, F.lit("none")).otherwise(
+        F.element_at(names, F.array_position(amounts, most).cast("int")))
+
+
+def beverage_switching(spark: SparkSession, root: str) -> DataFrame:
+    """From which main beverage to which other one respondents seen on both sides of 2022 moved."""
+    rows = answers(spark, root, ("respondent_id", "year", *BEVERAGES))
+    for m in BEVERAGES:
+        rows = rows.where(finite(col(m)) >= 0)
+    sides = {"before": in_range(col("year"), BEFORE_RANGE), "after": in_range(col("year"), AFTER_RANGE)}
+    people = rows.groupBy("respondent_id").agg(*[
+        F.avg(F.when(where, col(m) * F.lit(share))).alias(f"{m}_{side}")
+        for side, where in sides.items() for m, share in BEVERAGE_SHARES])
+    people = people.where(F.col("wine_before").isNotNull() & F.col("wine_after").isNotNull())
+    total = {side: sum((col(f"{m}_{side}") for m in BEVERAGES), F.lit(0.0)) for side in sides}
+    moves = people.select(_main_beverage("before").alias("main_before"), _main_beverage("after").alias("main_after"),
+                          (total["after"] - total["before"]).alias("change"))
+    pairs = moves.groupBy("main_before", "main_after").agg(
+        F.count(F.lit(1)).alias("n_respondents"), F.avg("change").alias("mean_change"))
+    everyone = F.sum("n_respondents").over(Window.partitionBy("main_before"))
+    return pairs.select("main_before", "main_after", "n_respondents", (col("n_respondents") / everyone).alias("share"),
+                        "mean_change")

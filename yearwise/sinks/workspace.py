@@ -4,7 +4,8 @@ Jobs that must write (a merged table, a report, a stream's checkpoint) put
 their output under the folder the cluster names in ``spark.checkpoint.dir``,
 which every executor can reach.  ``yearwise.output.dir`` overrides it.  Only a
 local-mode session without either setting gets a fresh folder of its own.
-Each run writes into a new sub-folder, so no earlier output is touched.
+Each run writes into a new sub-folder, so no earlier output is touched;
+``publish`` then points a table's name to the new rows.
 """
 
 from __future__ import annotations
@@ -51,3 +52,17 @@ def materialize(df, job: str):
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df, name: str, partition_by: tuple[str, ...] = ()):
+    """Write ``df`` as the table ``name``, in place of what an earlier run wrote, and read it back.
+
+    The rows go to a new folder, and the view ``name`` of the session's catalog is
+    switched to it once they are complete.  Readers see the old table or the new
+    one, never a part, and a stopped run changes nothing.  Earlier folders are not
+    deleted.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
