@@ -7,16 +7,16 @@ import math
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from yearwise.operators import releases
 from yearwise.operators.survey import clean_answers, with_index
 from yearwise.plans import releases as release_jobs
 from yearwise.plans.survey import ANSWER_COLUMNS
-from yearwise.sinks.snapshots import SnapshotTable
 from yearwise.sources.tables import annual_panel, survey_responses
 from yearwise.streaming import survey as survey_stream
-from yearwise.streaming.common import files_per_slice, replay_arrivals
+from yearwise.streaming.common import stream_table
 
 
 def _rows(df, keys):
@@ -51,7 +51,10 @@ def test_incremental_merge_resumes_after_a_stop(spark, sf0001):
         release_jobs.merge_new_releases(spark, panel, table_dir,
                                         until=dt.datetime(y, 12, 31, 23, 59, 59))
     assert not release_jobs.merge_new_releases(spark, panel, table_dir)
-    final = release_jobs.read_current(spark, table_dir, panel.schema).select(*panel.columns)
+    # A run that stopped before it was noted leaves rows that don't count.
+    panel.withColumn("release_no", F.lit(99)).withColumn("run", F.lit("stopped")).write.mode("append").parquet(
+        f"{table_dir}/releases")
+    final = release_jobs.read_current(spark, table_dir).select(*panel.columns)
     assert _rows(final, [0, 2]) == _rows(releases.latest_rows(panel), [0, 2])
 
 
@@ -63,45 +66,43 @@ def test_a_late_release_with_a_lower_number_never_replaces(spark):
     assert [(r["v"], r["release_no"]) for r in merged] == [(2.0, 2)]
 
 
-def test_stream_dedup_survives_a_restart_and_equals_the_batch_table(spark, sf0001):
-    source = survey_responses(spark, sf0001)
-    run = _run_dir(spark, "stream-dedup")
-    staging = f"{run}/staged"
-    slices = replay_arrivals(source, "received_at", staging, slices=6)
-    files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
-    assert slices == 6 and len(files) == 6
-    landing = f"{run}/landing"
-    os.makedirs(landing)
-    # First run sees half the files, as if the stream had stopped there.
-    for name in files[:3]:
-        os.link(f"{staging}/{name}", f"{landing}/{name}")
-    stream = survey_stream.read_answer_stream(spark, landing, source.schema)
-    survey_stream.dedup_answers(stream, f"{run}/answers", f"{run}/checkpoint")
-    for name in files[3:]:
-        os.link(f"{staging}/{name}", f"{landing}/{name}")
-    stream = survey_stream.read_answer_stream(spark, landing, source.schema)
-    survey_stream.dedup_answers(stream, f"{run}/answers", f"{run}/checkpoint")
-    table = survey_stream.read_answer_table(spark, f"{run}/answers", source.schema)
+@pytest.fixture
+def arriving(spark, sf0001):
+    """The survey in six files of rising arrival time, of which ``arrive`` lets some land."""
+    source, run = survey_responses(spark, sf0001), _run_dir(spark, "arriving")
+    source.repartitionByRange(6, "received_at").write.parquet(f"{run}/staged")
+    files = sorted(f for f in os.listdir(f"{run}/staged") if f.endswith(".parquet"))
+    os.makedirs(f"{run}/survey_responses.parquet")
+
+    def arrive(part):
+        for name in files[part]:
+            os.link(f"{run}/staged/{name}", f"{run}/survey_responses.parquet/{name}")
+        return stream_table(spark, run, "survey_responses", 2)
+
+    return source, run, arrive
+
+
+def test_stream_dedup_survives_a_restart_and_equals_the_batch_table(spark, arriving):
+    source, run, arrive = arriving
+    for part in (slice(0, 3), slice(3, 6), slice(6, 6)):
+        survey_stream.dedup_answers(arrive(part), f"{run}/answers", f"{run}/checkpoint")
+    table = survey_stream.read_answer_table(spark, f"{run}/answers")
     expected = clean_answers(source).select(*ANSWER_COLUMNS)
     assert _rows(table.select(*ANSWER_COLUMNS), [0]) == _rows(expected, [0])
 
 
-def test_replayed_slices_spread_over_files_and_keep_arrivals_together(spark):
-    start = dt.datetime(2020, 1, 1)
-    rows = [(i, start + dt.timedelta(hours=i // 5)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "id bigint, at timestamp_ntz")
-    landing = _run_dir(spark, "replay")
-    assert files_per_slice(df, slices=3, rows_per_file=300) == 4
-    assert replay_arrivals(df, "at", landing, slices=3, files=4) == 3
-    files = [f"{landing}/{f}" for f in os.listdir(landing) if f.endswith(".parquet")]
-    assert len(files) == 12
-    stored = spark.read.parquet(landing).withColumn("file", F.input_file_name())
-    assert stored.groupBy("at").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
-    first_ids = [spark.read.parquet(f).agg(F.min("id")).first()[0]
-                 for f in sorted(files, key=os.path.getmtime)]
-    for a, b in zip(range(0, 8, 4), range(4, 12, 4)):
-        assert max(first_ids[a:a + 4]) < min(first_ids[b:b + 4])
-    assert sorted(tuple(r) for r in stored.select("id", "at").collect()) == rows
+def test_year_means_survive_restarts_and_repeated_batches(spark, arriving):
+    source, run, arrive = arriving
+    for part in (slice(3, 6), slice(0, 3)):  # corrections before what they correct
+        survey_stream.year_means(arrive(part), f"{run}/years", f"{run}/checkpoint")
+    changes = spark.read.parquet(f"{run}/years/changes").where("batch = 1")
+    spark.createDataFrame(changes.collect(), changes.schema).write.mode("append").parquet(f"{run}/years/changes")
+    got = {r["year"]: r for r in survey_stream.read_year_means(spark, f"{run}/years").collect()}
+    answers = with_index(clean_answers(source), "i").where("year between 2017 and 2023")
+    expected = answers.groupBy("year").agg(F.count(F.lit(1)), F.count("i"), F.avg("i")).collect()
+    assert len(got) == len(expected)
+    for year, *numbers in expected:
+        assert tuple(got[year])[1:] == pytest.approx(tuple(numbers), rel=1e-9)
 
 
 def test_stream_year_means_count_late_corrections(spark, sf0001):
@@ -138,10 +139,10 @@ def test_daily_counts_close_days_and_drop_later_arrivals(spark, tmp_path):
     late = [(1000, 1000, 1, start, start + dt.timedelta(days=60))]
     after = [(2000 + i, i, 1, start + dt.timedelta(days=70 + i), start + dt.timedelta(days=70 + i))
              for i in range(3)]
-    landing = str(tmp_path / "landing")
+    landing = str(tmp_path / "landing.parquet")
     for rows in (first, more, late, after):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
-    stream = survey_stream.read_answer_stream(spark, landing, spark.read.parquet(landing).schema)
+    stream = stream_table(spark, str(tmp_path), "landing", 1)
     out = str(tmp_path / "days")
     survey_stream.daily_interviews(stream, out, str(tmp_path / "checkpoint"), delay="30 days")
     days = {r["day"]: r["n_interviews"] for r in spark.read.parquet(out).collect()}
@@ -150,13 +151,11 @@ def test_daily_counts_close_days_and_drop_later_arrivals(spark, tmp_path):
     assert max(days) < (start + dt.timedelta(days=70)).date()
 
 
-def test_a_repeated_full_merge_changes_neither_table(spark, sf0001):
+def test_a_repeated_full_merge_replaces_both_tables(spark, sf0001):
     panel = annual_panel(spark, sf0001)
-    table_dir = _run_dir(spark, "full-merge")
-    first = _rows(release_jobs.merge_releases(spark, panel, table_dir), [0, 2])
-    again = _rows(release_jobs.merge_releases(spark, panel, table_dir), [0, 2])
-    assert first == again
-    aside = SnapshotTable(spark, f"{table_dir}/set_aside").read()
+    first = _rows(release_jobs.panel_current_merge(spark, sf0001), [0, 1])
+    assert _rows(release_jobs.panel_current_merge(spark, sf0001), [0, 1]) == first == _rows(spark.table("current_panel"), [0, 1])
+    aside = spark.table("current_panel_set_aside")
     assert aside.count() == panel.where(F.col("year").isNull()).dropDuplicates().count()
 
 

@@ -18,7 +18,7 @@ from yearwise.sources.tables import annual_panel, reporting_units
 
 
 def test_csv_export_reads_back_exactly(spark, tmp_path):
-    regions = [" leading", "trailing ", 'with "quote"', "a, b", "tab\there", None, "Сity"]
+    regions = [" leading", "trailing ", 'with "quote"', "a, b", "tab\there", None, "", "Сity"]
     rows = [(40000000000000 + i, r, 2017 + i % 3, *[float(i) + k / 100 for k in range(7)],
              None if i == 2 else 1.25, 1, dt.datetime(2020, 1, 1)) for i, r in enumerate(regions)]
     rows[3] = rows[3][:3] + (float("nan"),) + rows[3][4:]

@@ -107,16 +107,20 @@ def write_quarantine(labelled: DataFrame, path: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str, partition_column: str = "period") -> None:
     """Write panel rows as CSV files with the published header, one folder per year.
 
-    White space around values is kept and every value is quoted, so region
-    names with commas, quotes or surrounding spaces read back unchanged; nulls
-    are empty cells.
+    White space around values is kept and values are quoted, so region names with
+    commas, quotes or surrounding spaces read back unchanged.  Spark quotes all
+    values of a file or only those that need it; rows without a region name go to
+    files of the second kind, where a null is an empty cell and an empty name a
+    pair of quotes.
     """
     published = [col(c).alias(name) for name, c in PUBLISHED_HEADER]
     out = df.select(*published, col("year").alias(partition_column))
-    (out.repartitionByRange(partition_column, quote(PUBLISHED_HEADER[0][0])).write.mode("overwrite").partitionBy(partition_column)
-     .option("header", True).option("quoteAll", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    region = col(PUBLISHED_HEADER[1][0])
+    named = F.coalesce(region != F.lit(""), F.lit(False))
+    for rows, quote_all in ((out.where(named), True), (out.where(~named), False)):
+        (rows.repartitionByRange(partition_column, quote(PUBLISHED_HEADER[0][0])).write.mode("append")
+         .partitionBy(partition_column).option("header", True).option("quoteAll", quote_all)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -125,6 +129,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{quote(name)} {types.get(c, 'double')}" for name, c in PUBLISHED_HEADER)
     raw = (spark.read.option("header", True).option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("nullValue", "\0")  # anything but the empty text, which names a region
            .option("multiLine", True).schema(schema).csv(path))
     return raw.select(*[col(name).alias(c) for name, c in PUBLISHED_HEADER])
 

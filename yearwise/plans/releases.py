@@ -1,23 +1,24 @@
 """Jobs on panel releases: the current panel, incremental merges, revisions, latency.
 
-The current panel holds, per unit and year, the latest release.  It is kept
-as a snapshot table (see ``yearwise.sinks.snapshots``): every merge writes a
-new version, so a stopped run never leaves a half-merged table behind, and a
-repeated merge of the same releases gives the same rows.
+The current panel holds, per unit and year, the latest release.  A full merge
+publishes it as one table.  Incremental runs add the new releases of each run to
+a table and note how far they came; the panel is that table read by latest
+release, so merging again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.config import BEVERAGE_SHARES, BEVERAGES, INDEX_COLUMN, YEAR_SPAN
 from yearwise.functions.expressions import col, in_range, weighted_sum
 from yearwise.operators import releases, stats
-from yearwise.sinks.snapshots import PartitionedSnapshotTable, SnapshotTable
-from yearwise.sinks.workspace import new_run_dir
+from yearwise.sinks.workspace import new_run_dir, publish
 from yearwise.sources.tables import annual_panel, reporting_units
 
 PANEL_KEYS = ("unit_id", "year")
@@ -33,82 +34,64 @@ def current_panel(spark: SparkSession, root: str) -> DataFrame:
     return releases.latest_rows(annual_panel(spark, root), PANEL_KEYS, RELEASE_ORDER)
 
 
-def merge_releases(spark: SparkSession, releases_df: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert all ``releases_df`` rows into the current-panel table at ``table_dir``.
-
-    Rows with a null year go to the set-aside table ``table_dir/set_aside``
-    instead, each distinct row once.  A rerun with the same releases writes
-    identical versions of both tables.
-    """
-    table = SnapshotTable(spark, f"{table_dir}/current")
-    existing = table.read()
-    keyed = releases_df.where(col("year").isNotNull())
-    merged = (releases.latest_rows(keyed, PANEL_KEYS, RELEASE_ORDER) if existing is None
-              else releases.merge_latest(existing, keyed, PANEL_KEYS, RELEASE_ORDER))
-    aside_table = SnapshotTable(spark, f"{table_dir}/set_aside")
-    aside = releases_df.where(col("year").isNull())
-    earlier = aside_table.read()
-    if earlier is not None:
-        aside = earlier.unionByName(aside)
-    high = releases_df.agg(F.max("published_at")).first()[0]
-    aside_table.commit(aside.dropDuplicates(), high)
-    table.commit(merged, high)
-    return table.read()
-
-
 def merge_new_releases(spark: SparkSession, releases_df: DataFrame, table_dir: str,
                        until=None) -> bool:
-    """Merge releases published after the table's high-water mark (and up to ``until``).
+    """Merge releases published after the last run's (and up to ``until``) into ``table_dir``.
 
-    The current panel is stored by year; a run reads and rewrites only the
-    years its new releases touch.  Returns False when there was nothing new.
-    The mark is stored with each committed version, so a run that stopped
-    before committing is repeated in full and a committed batch is never
-    applied twice.
+    The releases are written first, as a run of their own, and then one row with
+    the run and its latest publication time.  A run that stopped in between isn't
+    listed; it is left out on reading and its releases are merged again.  Only new
+    releases are written.  Returns False when there were none.
     """
-    table = PartitionedSnapshotTable(spark, f"{table_dir}/current", "year")
-    _, _, mark = table.head()
+    runs = _merged_runs(spark, table_dir)
+    mark = runs.agg(F.max("high")).first()[0]
     batch = releases_df
     if mark is not None:
         batch = batch.where(col("published_at") > F.lit(mark))
     if until is not None:
         batch = batch.where(col("published_at") <= F.lit(until))
-    # One row back: the newest publication time and the (few) years touched.
-    seen = batch.agg(F.max("published_at").alias("high"),
-                     F.collect_set("year").alias("years")).first()
-    if seen["high"] is None:
+    high = batch.agg(F.max("published_at")).first()[0]
+    if high is None:
         return False
-    years = sorted(seen["years"])
-    keyed = batch.where(col("year").isNotNull())
-    current = table.read(values={str(y) for y in years}, schema=releases_df.schema)
-    merged = releases.merge_latest(current, keyed, PANEL_KEYS, RELEASE_ORDER)
-    table.commit(merged, years, high_water=seen["high"])
+    run = uuid.uuid4().hex
+    releases.latest_rows(batch, PANEL_KEYS, RELEASE_ORDER).withColumn("run", F.lit(run)).write.mode("append").parquet(
+        f"{table_dir}/releases")
+    spark.createDataFrame([(run, high)], _RUNS).coalesce(1).write.mode("append").parquet(f"{table_dir}/runs")
     return True
 
 
-def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+_RUNS = "run string, high timestamp_ntz"
+
+
+def _merged_runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(_RUNS).parquet(f"{table_dir}/runs")
+    except AnalysisException:  # the first run
+        return spark.createDataFrame([], _RUNS)
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current panel kept by ``merge_new_releases`` under ``table_dir``."""
-    return PartitionedSnapshotTable(spark, f"{table_dir}/current", "year").read(schema=schema)
+    merged = spark.read.parquet(f"{table_dir}/releases").join(_merged_runs(spark, table_dir), "run", "left_semi")
+    return releases.latest_rows(merged.drop("run"), PANEL_KEYS, RELEASE_ORDER)
 
 
 def panel_current_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every panel release into a fresh current-panel table and read it back."""
-    merged = merge_releases(spark, annual_panel(spark, root), new_run_dir(spark, "current_panel"))
-    return merged.select(*CURRENT_COLUMNS)
+    """The current panel as a table; rows without a year are set aside in another."""
+    panel = annual_panel(spark, root)
+    publish(panel.where(col("year").isNull()).dropDuplicates(), "current_panel_set_aside")
+    return publish(current_panel(spark, root).select(*CURRENT_COLUMNS), "current_panel")
 
 
 def panel_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the panel release by release, one publication year per run.
-
-    Each run picks up only releases newer than the stored high-water mark.
-    """
+    """Merge the panel release by release, one publication year per run."""
     panel = annual_panel(spark, root)
     table_dir = new_run_dir(spark, "current_panel_incremental")
     years = [r[0] for r in panel.select(F.year("published_at").alias("y")).distinct()
              .orderBy("y").collect()]
     for y in years:
         merge_new_releases(spark, panel, table_dir, until=dt.datetime(y, 12, 31, 23, 59, 59, 999999))
-    return read_current(spark, table_dir, panel.schema).select(*CURRENT_COLUMNS)
+    return read_current(spark, table_dir).select(*CURRENT_COLUMNS)
 
 
 def release_revision_diff(spark: SparkSession, root: str) -> DataFrame:

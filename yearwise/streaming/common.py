@@ -1,97 +1,50 @@
-"""Plumbing shared by the streaming jobs: arrival replay, batch commits, running to completion.
+"""Plumbing shared by the streaming jobs: reading tables as streams, running to completion, results.
 
-Streaming jobs read files as they land in a folder.  ``replay_arrivals``
-lays a historical table out as such a folder, one slice of arrival time after
-the other, so a stream (or a backfill) sees it as it arrived.
-
-Micro-batch outputs go through ``foreachBatch``.  Spark may run a batch
-again after a failure; ``BatchLog`` records each finished batch id so that a
-repeated batch is skipped, and tables written batch by batch are read with a
-merge on their key, so a batch whose data landed but whose commit did not is
-harmless when repeated.
+Spark may run a micro-batch again after a failure.  What a batch writes therefore
+carries the batch's number, and readers count each number once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-ROWS_PER_FILE = 1_000_000
+from yearwise.functions.expressions import col
+from yearwise.sources.tables import read_table, table_path
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table under ``root`` as a stream of its files, all at once or a few per micro-batch."""
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern: streams take plain paths of folders only, and a table may be one file.
+    return reader.parquet(table_path(root, name).removesuffix("parquet") + "{parquet}")
+
 
+def run_to_end(writer, checkpoint: str) -> None:
+    """Process what has arrived since the checkpoint, then stop; errors are raised."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-def files_per_slice(df: DataFrame, slices: int = 6, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Files that each of ``slices`` equal parts of ``df`` needs."""
-    return max(1, -(-df.count() // (slices * rows_per_file)))
 
+def add_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append what a micro-batch gives to the table at ``path``, with its number as ``batch``."""
+    batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(path)
 
-def replay_arrivals(df: DataFrame, time_col: str, landing: str, slices: int = 6,
-                    files: int = 1) -> int:
-    """Write ``df`` into ``landing`` in ``slices`` of ``time_col``, each as ``files`` files.
 
-    Slice bounds are approximate quantiles of the arrival time; each slice is
-    written by its own job, one after the other, so file times follow arrival.
-    Within a slice each file covers a range of arrival times, and rows that
-    arrived together share a file.  A stream that takes ``files`` files at a
-    time reads slice by slice.  Returns the number of slices written.
+def keep_results(results: DataFrame, path: str, checkpoint: str) -> None:
+    """Run a streaming aggregation and add its whole result to the table at ``path`` after each batch.
+
+    Results are small and go to one file, so each is there whole or not at all.
     """
-    ts = F.unix_micros(F.to_timestamp(F.col(time_col)))
-    keyed = df.withColumn("_arrival", ts)
-    probs = [i / slices for i in range(1, slices)]
-    cuts = keyed.approxQuantile("_arrival", probs, 0.001) if slices > 1 else []
-    bounds = [None, *sorted(set(cuts)), None]
-    written = 0
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = keyed
-        if lo is not None:
-            part = part.where(F.col("_arrival") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("_arrival") <= F.lit(hi))
-        part.repartitionByRange(files, "_arrival").drop("_arrival").write.mode("append").parquet(landing)
-        written += 1
-    return written
-
-
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its error."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-class BatchLog:
-    """Finished micro-batch ids of one sink, stored as a small Parquet table."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def done(self, batch_id: int) -> bool:
-        try:
-            log = self.spark.read.schema("batch_id long, at timestamp_ntz").parquet(self.path)
-        except AnalysisException:
-            return False
-        return log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def commit(self, batch_id: int) -> None:
-        row = self.spark.createDataFrame([(batch_id, dt.datetime.now())],
-                                         "batch_id long, at timestamp_ntz")
-        row.coalesce(1).write.mode("append").parquet(self.path)
-
-
-def append_batch(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Append one micro-batch to ``table`` under a fresh folder of its own."""
-    batch.write.mode("append").parquet(
-        f"{table}/b{batch_id:09d}-{uuid.uuid4().hex[:8]}")
-
-
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All micro-batch folders of ``table`` as one DataFrame (empty if none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{table}/b*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch.coalesce(1), batch_id, path)
+
+    run_to_end(results.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+
+
+def newest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The result that ``keep_results`` wrote last."""
+    results = spark.read.parquet(path)
+    last = results.agg(F.max("batch")).first()[0]
+    return results.where(col("batch") == F.lit(last)).drop("batch").dropDuplicates()

@@ -1,226 +1,130 @@
 """Streaming survey jobs: the deduplicated answer table and running aggregates.
 
-Answers arrive in ``received_at`` order, copies and later corrections
-included.  Every job reads files from a landing folder with a checkpoint, runs
-until it has caught up (``availableNow``) and can be stopped and restarted at
-any point: the checkpoint says which files were processed, and every output
-is written so that repeating a micro-batch changes nothing.
-
-* ``dedup_answers`` appends each batch's latest versions to a batch log; the
-  answer table is that log merged on ``response_id`` (latest received wins).
-* ``year_means`` keeps, per answer, its latest version in Spark's state store
-  (``applyInPandasWithState``); a correction emits the removal of the old
-  version and the addition of the new one, and the per-year sums are updated
-  with those deltas, so late corrections move the year they belong to.
+Answers arrive as files, copies and later corrections included.  Every job reads
+them with a checkpoint, runs until it has caught up and can be stopped and
+restarted at any point: the checkpoint says which files were processed, and
+what a repeated micro-batch writes counts once.
+
+* ``dedup_answers`` adds each batch to a table that is read merged on
+  ``response_id``, the latest received version winning.
+* ``year_means`` compares a batch's answers with their earlier versions and adds
+  the differences per year, so a late correction moves the year it belongs to.
 * ``territory_counts`` and ``late_arrivals`` are streaming aggregations whose
-  complete results (one row per territory, or per year and flag) are committed
-  as table snapshots after each batch.
+  results are written after each batch.
 * ``daily_interviews`` closes each collection day once the watermark passes it
   and drops answers arriving later than that.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from yearwise.config import BEVERAGE_SHARES, YEAR_SPAN
 from yearwise.functions.expressions import col, in_range, weighted_sum
+from yearwise.operators.releases import latest_rows
 from yearwise.operators.survey import clean_values, latest_answers
 from yearwise.plans.survey import ANSWER_COLUMNS
-from yearwise.sinks.snapshots import SnapshotTable
 from yearwise.sinks.workspace import new_run_dir
-from yearwise.sources.tables import survey_responses
-from yearwise.streaming.common import (
-    append_batch,
-    files_per_slice,
-    read_batches,
-    replay_arrivals,
-    run_until_caught_up,
-)
+from yearwise.streaming.common import add_batch, keep_results, newest_result, run_to_end, stream_table
 
 LATE_AFTER_DAYS = 30
 DAY_MICROS = 86_400_000_000
 
 
-def read_answer_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1
-                       ) -> DataFrame:
-    """Answer files landing in ``landing`` as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
-
-
-def _replayed(source: DataFrame, landing: str) -> DataFrame:
-    """The stored answers as a stream in arrival order, one slice per micro-batch."""
-    files = files_per_slice(source)
-    replay_arrivals(source, "received_at", landing, files=files)
-    return read_answer_stream(source.sparkSession, landing, source.schema, files)
-
-
-def _start(df_writer, checkpoint: str):
-    return df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-# ---------------------------------------------------------------- dedup
-
 def dedup_answers(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Upsert streamed answers into the answer table at ``table``; runs to completion."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(clean_values(latest_answers(batch)), table, batch_id)
+    """Merge streamed answers into the answer table at ``table``.
 
-    run_until_caught_up(_start(stream.writeStream.foreachBatch(write), checkpoint))
+    Spark's file sink adds every batch once, and ``read_answer_table`` shows the
+    newest version of each answer.
+    """
+    run_to_end(clean_values(stream).writeStream.format("parquet").option("path", table), checkpoint)
 
 
-def read_answer_table(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The answer table: batch log merged to the latest version per ``response_id``."""
-    return latest_answers(read_batches(spark, table, schema))
+def read_answer_table(spark: SparkSession, table: str) -> DataFrame:
+    """The answer table: the latest version per ``response_id``."""
+    return latest_answers(spark.read.parquet(table))
 
 
 def survey_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the survey in arrival order into a deduplicated answer table."""
-    source = survey_responses(spark, root)
+    """Stream the survey into a deduplicated answer table."""
     run = new_run_dir(spark, "survey_stream_dedup")
-    stream = _replayed(source, f"{run}/landing")
-    dedup_answers(stream, f"{run}/answers", f"{run}/checkpoint")
-    return read_answer_table(spark, f"{run}/answers", source.schema).select(*ANSWER_COLUMNS)
-
-
-# ---------------------------------------------------------------- year means
+    dedup_answers(stream_table(spark, root, "survey_responses", 1), f"{run}/answers", f"{run}/checkpoint")
+    return read_answer_table(spark, f"{run}/answers").select(*ANSWER_COLUMNS)
 
-_DELTA_SCHEMA = "year int, d_answers long, d_indexed long, d_sum double"
-_STATE_SCHEMA = "received_us long, year int, has_index boolean, idx double"
 
+def year_means(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep answer counts and index sums per survey year current from an answer stream.
 
-def _latest_version_deltas():
-    """Stateful function for ``applyInPandasWithState`` keyed by ``response_id``.
-
-    Keeps the latest version of the answer and, when a newer one arrives,
-    yields the removal of the old version's contribution and the addition of
-    the new one.  Defined in a closure so Python workers need nothing else.
+    ``table/versions`` holds the versions seen and ``table/changes`` what each
+    batch changed per year: its new versions less those that they replace.
     """
-    import math
-
-    import pandas as pd
-
-    def as_year(v):
-        return None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v)
-
-    def update(key, batches, state):
-        # Chunks are reduced one at a time, so an answer sent many times in one
-        # micro-batch never has all its rows in memory together.
-        best = None
-        for chunk in batches:
-            top = chunk.loc[chunk["received_us"].idxmax()]
-            if best is None or top["received_us"] > best["received_us"]:
-                best = top
-        t = int(best["received_us"])
-        idx = best["idx"]
-        has = idx is not None and not (isinstance(idx, float) and math.isnan(idx))
-        out = []
-        if state.exists:
-            old_t, old_year, old_has, old_idx = state.get
-            if t <= old_t:
-                return
-            out.append((old_year, -1, -1 if old_has else 0, -old_idx if old_has else 0.0))
-        year = as_year(best["year"])
-        out.append((year, 1, 1 if has else 0, float(idx) if has else 0.0))
-        state.update((t, year, has, float(idx) if has else None))
-        yield pd.DataFrame(out, columns=["year", "d_answers", "d_indexed", "d_sum"]).astype(
-            {"year": "Int32", "d_answers": "int64", "d_indexed": "int64", "d_sum": "float64"})
-
-    return update
-
-
-def year_means(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Maintain per-year answer counts and index sums from an answer stream."""
-    idx = weighted_sum(BEVERAGE_SHARES)
-    cleaned = clean_values(stream)
-    keyed = cleaned.select(
-        "response_id", F.unix_micros(F.to_timestamp("received_at")).alias("received_us"),
-        "year", idx.alias("idx"))
-    deltas = keyed.groupBy("response_id").applyInPandasWithState(
-        _latest_version_deltas(), _DELTA_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    table = SnapshotTable(stream.sparkSession, table_dir)
+    spark = stream.sparkSession
+    versions = clean_values(stream).select("response_id", "received_at", "year",
+                                           weighted_sum(BEVERAGE_SHARES).alias("index"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        sums = batch.groupBy("year").agg(
-            F.sum("d_answers").alias("n_answers"), F.sum("d_indexed").alias("n_indexed"),
-            F.sum("d_sum").alias("sum_index"))
-        current = table.read()
-        if current is not None:
-            sums = current.unionByName(sums).groupBy("year").agg(
-                F.sum("n_answers").alias("n_answers"), F.sum("n_indexed").alias("n_indexed"),
-                F.sum("sum_index").alias("sum_index"))
-        table.commit(sums.coalesce(1), batch_id=batch_id)
-
-    run_until_caught_up(_start(deltas.writeStream.foreachBatch(merge), checkpoint))
-
-
-def read_year_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final per-year rows: answers, indexed answers and the unrounded mean index."""
-    sums = SnapshotTable(spark, table_dir).read()
-    return sums.where(in_range(col("year"), YEAR_SPAN) & (col("n_answers") > 0)).select(
-        "year", "n_answers", "n_indexed",
-        F.when(col("n_indexed") > 0, col("sum_index") / col("n_indexed")).alias("mean_index"))
+        new = latest_rows(batch, ("response_id",), ("received_at",))
+        try:
+            seen = spark.read.parquet(f"{table}/versions").where(col("batch") < F.lit(batch_id))
+        except AnalysisException:  # nothing written yet
+            seen = spark.createDataFrame([], batch.schema)
+        seen = seen.select(*batch.columns).join(new.select("response_id"), "response_id", "left_semi")
+        old = latest_rows(seen, ("response_id",), ("received_at",))
+        pairs = new.select("response_id", F.struct(*new.columns).alias("new")).join(
+            old.select("response_id", F.struct(*old.columns).alias("old")), "response_id", "left")
+        pairs = pairs.where("old is null or new.received_at > old.received_at")
+        changes = pairs.select(F.lit(1).alias("sign"), "new.year", "new.index").unionByName(
+            pairs.where("old is not null").select(F.lit(-1).alias("sign"), "old.year", "old.index"))
+        sums = changes.groupBy("year").agg(
+            F.sum("sign").alias("n_answers"), F.sum(F.when(col("index").isNotNull(), col("sign"))).alias("n_indexed"),
+            F.sum(col("sign") * col("index")).alias("sum_index"))
+        add_batch(sums.coalesce(1), batch_id, f"{table}/changes")
+        add_batch(new, batch_id, f"{table}/versions")
+
+    run_to_end(versions.writeStream.foreachBatch(merge), checkpoint)
+
+
+def read_year_means(spark: SparkSession, table: str) -> DataFrame:
+    """Per year: answers, indexed answers and the unrounded mean index."""
+    changes = spark.read.parquet(f"{table}/changes").dropDuplicates(["batch", "year"])
+    sums = changes.where(in_range(col("year"), YEAR_SPAN)).groupBy("year").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_answers", "n_indexed", "sum_index")])
+    return sums.where("n_answers > 0").select(
+        "year", "n_answers", "n_indexed", F.try_divide("sum_index", "n_indexed").alias("mean_index"))
 
 
 def survey_stream_year_means(spark: SparkSession, root: str) -> DataFrame:
     """Stream the survey and keep the mean index per survey year current."""
-    source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_year_means")
-    stream = _replayed(source, f"{run}/landing")
-    year_means(stream, f"{run}/years", f"{run}/checkpoint")
+    year_means(stream_table(spark, root, "survey_responses", 1), f"{run}/years", f"{run}/checkpoint")
     return read_year_means(spark, f"{run}/years")
 
 
-# ---------------------------------------------------------------- complete aggregates
-
-def _snapshot_sink(table: SnapshotTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        table.commit(batch.coalesce(1), batch_id=batch_id)
-    return write
-
-
-def run_complete(agg: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Run a streaming aggregation, committing its complete result after each batch."""
-    table = SnapshotTable(agg.sparkSession, table_dir)
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(table))
-    run_until_caught_up(_start(writer, checkpoint))
-
+def territory_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep distinct answers and respondents and the latest arrival per territory current.
 
-def territory_counts(stream: DataFrame, run: str) -> DataFrame:
-    """Distinct answers and respondents and the latest arrival per territory."""
-    keys = stream.select("territory_id", F.lit("answer").alias("kind"),
-                         col("response_id").alias("key")).unionByName(
-        stream.select("territory_id", F.lit("respondent").alias("kind"),
-                      col("respondent_id").alias("key")))
-    distinct = keys.dropDuplicates(["territory_id", "kind", "key"]).groupBy("territory_id").agg(
+    Answers, respondents and arrival times are deduplicated in one state, so one
+    query writes the whole result after each batch.
+    """
+    keys = {"answer": col("response_id"), "respondent": col("respondent_id"),
+            "arrival": F.unix_micros(col("received_at").cast("timestamp"))}
+    seen = stream.select("territory_id", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()])))
+    counts = seen.dropDuplicates(["territory_id", "kind", "key"]).groupBy("territory_id").agg(
         F.count(F.when(col("kind") == "answer", 1)).alias("n_answers"),
-        F.count(F.when(col("kind") == "respondent", 1)).alias("n_respondents"))
-    latest = stream.groupBy("territory_id").agg(F.max("received_at").alias("last_received"))
-    run_complete(distinct, f"{run}/distinct", f"{run}/checkpoint-distinct")
-    run_complete(latest, f"{run}/latest", f"{run}/checkpoint-latest")
-    spark = stream.sparkSession
-    return SnapshotTable(spark, f"{run}/distinct").read().join(
-        SnapshotTable(spark, f"{run}/latest").read(), "territory_id")
+        F.count(F.when(col("kind") == "respondent", 1)).alias("n_respondents"),
+        F.max(F.when(col("kind") == "arrival", col("key"))).alias("last_received"))
+    counts = counts.withColumn("last_received", F.timestamp_micros("last_received").cast("timestamp_ntz"))
+    keep_results(counts, table, checkpoint)
 
 
 def survey_stream_territory_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct answers and respondents per territory from the answer stream."""
-    source = survey_responses(spark, root)
     run = new_run_dir(spark, "survey_stream_territory_counts")
-    stream = _replayed(source, f"{run}/landing")
-    return territory_counts(stream, run).select(
-        "territory_id", "n_answers", "n_respondents", "last_received")
+    territory_counts(stream_table(spark, root, "survey_responses", 1), f"{run}/counts", f"{run}/checkpoint")
+    return newest_result(spark, f"{run}/counts")
 
 
 def _delay(stream: DataFrame) -> DataFrame:
@@ -233,31 +137,23 @@ def _delay(stream: DataFrame) -> DataFrame:
 
 def late_arrivals(stream: DataFrame, run: str) -> DataFrame:
     """Late rows to their own table; counts per year and lateness flag."""
-    rows = _delay(stream)
-    late_writer = (rows.where(col("late")).drop("late", "delay_days").writeStream
-                   .format("parquet").option("path", f"{run}/late_rows"))
-    run_until_caught_up(_start(late_writer, f"{run}/checkpoint-late"))
+    spark, rows = stream.sparkSession, _delay(stream)
+    run_to_end(rows.where(col("late")).drop("late", "delay_days").writeStream.format("parquet").option(
+        "path", f"{run}/late_rows"), f"{run}/checkpoint-late")
     totals = rows.groupBy("year", "late").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("delay_days").alias("max_delay_days"))
     answers = rows.dropDuplicates(["year", "late", "response_id"]).groupBy("year", "late").agg(
         F.count(F.lit(1)).alias("n_answers"))
-    run_complete(totals, f"{run}/totals", f"{run}/checkpoint-totals")
-    run_complete(answers, f"{run}/answers", f"{run}/checkpoint-answers")
-    spark = stream.sparkSession
-    t = SnapshotTable(spark, f"{run}/totals").read().alias("t")
-    a = SnapshotTable(spark, f"{run}/answers").read().alias("a")
-    joined = t.join(a, F.col("t.year").eqNullSafe(F.col("a.year"))
-                    & (F.col("t.late") == F.col("a.late")))
-    return joined.select(F.col("t.year").alias("year"), F.col("t.late").alias("late"),
-                         "n_rows", "n_answers", "max_delay_days")
+    keep_results(totals, f"{run}/totals", f"{run}/checkpoint-totals")
+    keep_results(answers, f"{run}/answers", f"{run}/checkpoint-answers")
+    t, a = newest_result(spark, f"{run}/totals").alias("t"), newest_result(spark, f"{run}/answers").alias("a")
+    joined = t.join(a, F.col("t.year").eqNullSafe(F.col("a.year")) & (F.col("t.late") == F.col("a.late")))
+    return joined.select("t.year", "t.late", "n_rows", "n_answers", "max_delay_days")
 
 
 def survey_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Stream answers, set late ones aside and count rows and answers per year and flag."""
-    source = survey_responses(spark, root)
-    run = new_run_dir(spark, "survey_stream_late_arrivals")
-    stream = _replayed(source, f"{run}/landing")
-    return late_arrivals(stream, run)
+    return late_arrivals(stream_table(spark, root, "survey_responses", 1), new_run_dir(spark, "survey_stream_late_arrivals"))
 
 
 def daily_interviews(stream: DataFrame, out: str, checkpoint: str,
@@ -279,14 +175,15 @@ def daily_interviews(stream: DataFrame, out: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("n_interviews"))
               .select(F.date_from_unix_date(day).alias("day"),
                       "n_interviews"))
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_until_caught_up(_start(writer, checkpoint))
+    run_to_end(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
 def survey_stream_daily_interviews(spark: SparkSession, root: str) -> DataFrame:
-    """Closed collection days with their interview counts, from the answer stream."""
-    source = survey_responses(spark, root)
+    """Closed collection days with their interview counts, from the answer stream.
+
+    The table's files come in one batch, since their order needn't be that of
+    the interviews.
+    """
     run = new_run_dir(spark, "survey_stream_daily_interviews")
-    stream = _replayed(source, f"{run}/landing")
-    daily_interviews(stream, f"{run}/days", f"{run}/checkpoint")
+    daily_interviews(stream_table(spark, root, "survey_responses"), f"{run}/days", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/days")

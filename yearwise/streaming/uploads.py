@@ -1,12 +1,9 @@
 """Streaming ingest of uploaded CSV files into the typed panel table.
 
-Upload lines land as files, each holding whole uploads (a file's lines share
-its arrival time).  Each micro-batch is parsed exactly like the batch ingest
-(``yearwise.sources.uploads.ingest_uploads``); accepted rows and quarantined
-lines are appended to their tables and the batch id is logged.  A batch that
-Spark repeats after a failure is skipped once logged, and the row table is
-read merged on ``(upload_id, line_no)`` so that even a batch repeated between
-its write and its log entry counts once.
+Each micro-batch holds whole uploads and is parsed exactly like the batch ingest
+(``yearwise.sources.uploads.ingest_uploads``).  Accepted rows, quarantined lines and
+refused files are added to their tables.  Rows are read once per upload and
+line, so a batch that Spark repeats after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -15,56 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearwise.plans.uploads import PANEL_ROW_COLUMNS
 from yearwise.sinks.workspace import new_run_dir
-from yearwise.sources.tables import csv_uploads
 from yearwise.sources.uploads import ingest_uploads, rejected_files
-from yearwise.streaming.common import (
-    BatchLog,
-    append_batch,
-    files_per_slice,
-    read_batches,
-    replay_arrivals,
-    run_until_caught_up,
-)
-
-ROW_SCHEMA = (
-    "upload_id bigint, line_no int, unit_id bigint, region string, year int, wine double, "
-    "beer double, vodka double, sparkling_wine double, brandy double, cider double, "
-    "liqueurs double, total_pure_alcohol double"
-)
+from yearwise.streaming.common import add_batch, run_to_end, stream_table
 
 
 def ingest_upload_stream(stream: DataFrame, run: str) -> None:
-    """Parse each micro-batch of upload lines and append to ``run/rows`` and friends."""
-    log = BatchLog(stream.sparkSession, f"{run}/batches")
-
+    """Parse each micro-batch of upload lines and add it to ``run/rows``, ``quarantine`` and ``rejected``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
         rows, quarantine = ingest_uploads(batch)
-        append_batch(rows.select(*PANEL_ROW_COLUMNS), f"{run}/rows", batch_id)
-        append_batch(quarantine, f"{run}/quarantine", batch_id)
-        append_batch(rejected_files(batch), f"{run}/rejected", batch_id)
-        log.commit(batch_id)
+        add_batch(rows.select(*PANEL_ROW_COLUMNS), batch_id, f"{run}/rows")
+        add_batch(quarantine, batch_id, f"{run}/quarantine")
+        add_batch(rejected_files(batch), batch_id, f"{run}/rejected")
 
-    query = (stream.writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{run}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    run_to_end(stream.writeStream.foreachBatch(write), f"{run}/checkpoint")
 
 
 def read_ingested_rows(spark: SparkSession, run: str) -> DataFrame:
     """Accepted rows of all processed files, each line once."""
-    return read_batches(spark, f"{run}/rows", ROW_SCHEMA).dropDuplicates(
-        ["upload_id", "line_no"])
+    return spark.read.parquet(f"{run}/rows").drop("batch").dropDuplicates(["upload_id", "line_no"])
 
 
 def csv_upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream uploaded files in arrival order into the typed panel table."""
-    source = csv_uploads(spark, root)
+    """Stream uploaded files into the typed panel table.
+
+    All files of the source come in one batch, so none of its uploads is cut.
+    """
     run = new_run_dir(spark, "csv_upload_stream")
-    files = files_per_slice(source)
-    replay_arrivals(source, "received_at", f"{run}/landing", files=files)
-    stream = (spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files)
-              .parquet(f"{run}/landing"))
-    ingest_upload_stream(stream, run)
+    ingest_upload_stream(stream_table(spark, root, "csv_uploads"), run)
     return read_ingested_rows(spark, run)
