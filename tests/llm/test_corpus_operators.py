@@ -221,6 +221,15 @@ def test_the_mix_meets_its_targets(spark, sf001):
     assert dict(zip(got.doc_id, got.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+def test_a_source_with_one_huge_document_comes_near_its_target(spark):
+    rng = random.Random(7)
+    texts = [("big", _words(rng, 3000)), *[("big", _words(rng, rng.randrange(20, 400))) for _ in range(40)],
+             *[("other", _words(rng, 100)) for _ in range(300)]]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs).toPandas().groupby("source").agg({"target": "first", "taken": "sum"})
+    assert (abs(got.taken - got.target) < 0.1 * got.target).all()
+
+
 def test_mixing_takes_odd_rows(spark, texts):
     docs = _docs(spark, texts)
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(docs.limit(0)).count() == 0
@@ -239,6 +248,14 @@ def test_token_counts_equal_the_tokenizer(spark, texts):
         assert sorted(((r["doc_id"], r["n_tokens"]) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_long_texts_without_spaces_are_counted_in_linear_time():
+    encoding = token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("東京は日本の首都です。人口は約千四百万人。" * 50_000, "don't!!'s 12ab\x1c \n\n" * 30_000, "ab1" * 200_000):
+        started = time.monotonic()
+        count = token_counts.count_tokens(encoding, text)
+        assert time.monotonic() - started < 10 and count == len(encoding.encode_ordinary(text))
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 64))

@@ -12,6 +12,8 @@ SHARE = 1.5
 MOST_COPIES = 2.0
 #: Rows of a source are numbered in so many independent parts per size class.
 PARTS = 64
+#: Offsets tried for each source.
+OFFSETS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,8 +61,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     ``target / source_size`` copies.  Running sums of these, shifted by one
     random offset per source, give a copy for each integer crossed, so counts
     differ from the expected ones by less than one over any stretch.  The sum
-    runs by size, so words come as near the target.  It is built from sums per
-    part, so a source of any size spreads over many tasks.
+    runs by size, so words come as near the target.  Of some offsets, the one
+    that comes nearest is used, which matters where few documents hold most
+    words.  Sums are built per part, so a source of any size spreads over many tasks.
 
     Null and empty texts have size 0; null is a source of its own; repeated rows
     count separately.  An empty table gives no rows.  Runs with one seed agree.
@@ -83,7 +86,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
         targets, "source_key")
     number = F.col("earlier") + F.row_number().over(Window.partitionBy(*key).orderBy("size", "doc_id"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    offset = (F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1024)) + 0.5) / 1024
-    return (rows.join(parts, key).withColumn("copies", _copies(number, rate, offset))
+    start = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1024)) / 1024
+    tried = [(start + (k + 0.5) / OFFSETS) % 1 for k in range(OFFSETS)]
+    # What each offset would take, from sizes alone; the nearest to the target is used.
+    taken = rows.select(*key, "size", "doc_id").join(parts, key).select(
+        "source_key", "size", "target", number.alias("number"), rate.alias("rate")).groupBy("source_key").agg(*[
+            F.struct(F.abs(F.sum(_copies(F.col("number"), F.col("rate"), offset) * F.col("size")) - F.first("target")).alias("miss"),
+                     F.first(offset).alias("offset")).alias(f"o{k}") for k, offset in enumerate(tried)])
+    best = taken.select("source_key", F.least(*[f"o{k}" for k in range(OFFSETS)])["offset"].alias("offset"))
+    return (rows.join(parts.join(best, "source_key"), key).withColumn("copies", _copies(number, rate, F.col("offset")))
             .select("doc_id", "source", *keep, "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

@@ -3,9 +3,9 @@
 Texts are encoded at most ``chunk`` characters at a time.  Longer ones go in
 overlapping chunks that are spliced where both chunks provably agree: the
 vocabulary's split pattern looks at nothing before the start of a match, so
-once two encodings both start a match at one place, they agree from there on.
-A token that begins with a space before a visible character always starts a
-match, which makes such places recognisable in the tokens themselves.
+once two chunks both start a match at one place, they agree from there on.
+Such places are ends of words, numbers, punctuation and white space alike, so
+texts without spaces have them too.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,59 +47,49 @@ def load_encoding(path: str):
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _safe_starts(tokens: list[bytes], begin: int) -> dict[int, int]:
-    """Byte position → token number, for tokens that surely start a match."""
-    out, at = {}, begin
-    for i, token in enumerate(tokens):
-        if len(token) > 1 and token[0] == 32 and token[1] > 32 and token[1] < 128:
-            out[at] = i
-        at += len(token)
-    return out
+#: Control characters that some libraries take for white space; no splice touches them.
+_UNSURE = "\x1c\x1d\x1e\x1f\x85"
+_MATCH = regex.compile(SPLIT)
+
+
+def _match_starts(text: str) -> set[int]:
+    """Where the split pattern starts a match, but for the last one, which later text may change."""
+    starts = [m.start() for m in _MATCH.finditer(text)]
+    return {i for i in starts[1:-1] if text[i] not in _UNSURE and text[i - 1] not in _UNSURE}
+
+
+def _tokens_before(ids: list[int], token_bytes, size: int) -> int:
+    """How many tokens the first ``size`` bytes hold."""
+    count = 0
+    while size > 0:
+        size -= len(token_bytes(ids[count]))
+        count += 1
+    return count
 
 
 def count_plain(encode, token_bytes, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Tokens of a text without special strings, in chunks of about ``chunk`` characters.
 
-    ``encode`` gives token ids and ``token_bytes`` the bytes of one id.  The
-    last tokens of a chunk may differ from those of the whole text, so a
-    splice needs a safe start shared by both chunks that lies before the last
-    safe start of the first.  Without one the overlap doubles.
+    ``encode`` gives token ids and ``token_bytes`` the bytes of one id.  The next
+    chunk starts ``overlap`` characters before the end of the last.  They are spliced at
+    the last place where both start a match of the split pattern.  Without one
+    the overlap doubles, and once it covers the chunk, so does the chunk.
     """
-    end = min(chunk, len(text))
-    ids = encode(text[:end])
-    total, skip = 0, 0  # tokens counted before this chunk; tokens of it that are counted
-    while end < len(text):
-        width = overlap
-        while True:
-            start = max(0, end - width)
-            next_end = min(len(text), end + chunk)
-            if width >= end:  # nothing shared: encode from the start
-                total, skip, ids, end = 0, 0, encode(text[:next_end]), next_end
-                break
-            following = encode(text[start:next_end])
-            tail_bytes = len(text[start:end].encode("utf-8", "replace"))
-            tail, size = [], 0
-            while size < tail_bytes and len(tail) < len(ids) - skip:
-                tail.append(token_bytes(ids[len(ids) - 1 - len(tail)]))
-                size += len(tail[-1])
-            tail.reverse()
-            mine = _safe_starts(tail, tail_bytes - size)
-            head, size = [], 0
-            for i in following:
-                if size >= tail_bytes:
-                    break
-                head.append(token_bytes(i))
-                size += len(head[-1])
-            theirs = _safe_starts(head, 0)
-            last = max(mine, default=0)
-            shared = [p for p in mine if p in theirs and 0 < p < last]
-            if shared:
-                at = max(shared)
-                total += len(ids) - len(tail) + mine[at] - skip
-                ids, skip, end = following, theirs[at], next_end
-                break
+    total, begin, size = 0, 0, chunk
+    while begin + size < len(text):
+        part, width, at = text[begin:begin + size], overlap, None
+        mine = _match_starts(part)
+        while at is None and width < size:
+            low = size - width
+            theirs = _match_starts(text[begin + low:begin + size])
+            at = max((low + i for i in theirs if low + i in mine), default=None)
             width *= 2
-    return total + len(ids) - skip
+        if at is None:
+            size *= 2
+            continue
+        total += _tokens_before(encode(part), token_bytes, len(part[:at].encode("utf-8", "replace")))
+        begin, size = begin + at, chunk
+    return total + len(encode(text[begin:]))
 
 
 def count_tokens(encoding, text: str | None, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
