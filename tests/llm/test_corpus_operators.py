@@ -345,3 +345,13 @@ def test_archives_round_trip(spark, tmp_path):
             page = fields["WARC-Record-ID"].rpartition(":")[2].rstrip(">")
             if page:
                 assert archive.record(int(page)) == (fields, block)
+
+
+def test_large_tasks_write_several_archives(spark, tmp_path):
+    pages = spark.range(50).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 400) as html").coalesce(1)
+    path = str(tmp_path / "archives")
+    web_archive.write_archives(pages.repartition(1), path, frame_bytes=2000, frames=4)
+    files = list((tmp_path / "archives").glob("part-*"))
+    assert len(files) > 5 and sum(len(list(web_archive.Archive(f.read_bytes()))) for f in files) == 50
+    got = web_archive.read_archives(spark, path)
+    assert got.count() == 50 and got.where("cast(payload as string) = repeat(cast(page_id as string), 400)").count() == 50

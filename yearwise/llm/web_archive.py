@@ -24,7 +24,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FRAME_BYTES = 1 << 20
+from yearwise.sinks.workspace import materialize
+
+#: Bytes of a frame before packing, and frames of an archive; readers hold one archive at a time.
+FRAME_BYTES, FRAMES = 1 << 20, 512
 ROW_END = "\u008f"
 _ENDING = struct.pack("<II", 0x184D2A50, 1)
 _INDEX_MAGIC, _SEEK_MAGIC, _CLOSING = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
@@ -144,34 +147,40 @@ class Archive:
         return next(parse_records(self.frame(number)[offset:]))
 
 
-def write_archives(pages: DataFrame, path: str, frame_bytes: int = FRAME_BYTES) -> None:
+def write_archives(pages: DataFrame, path: str, frame_bytes: int = FRAME_BYTES, frames: int = FRAMES) -> None:
     """Write a record for each row of ``page_id, url, html`` into new archives under ``path``.
 
     The payload is the html in UTF-8, empty for null.  Of records with equal
     payloads the one with the largest page_id is the response and the others
     refer to it; rows that repeat that page_id are responses too.  Null page_ids
     refer to the response, or are all responses where a payload has no other.
-    An empty table writes archives without records.
+    An empty table writes archives without records.  An archive ends after
+    ``frames`` frames, its index included, and the next one begins.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    first = rows.groupBy("digest").agg(F.max("page_id").alias("first_id"))
+    # Stored before the join, so that a frequent payload's rows can be spread over tasks.
+    first = materialize(rows.groupBy("digest").agg(F.max("page_id").alias("first_id")), "payloads")
     rows = rows.join(first, "digest").select("page_id", "url", "payload", "first_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = ArchiveWriter(frame_bytes)
+        writer, written = ArchiveWriter(frame_bytes), 0
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
                 page_id, url, payload, first_id = (value.as_py() for value in row)
                 response = first_id is None or page_id == first_id
                 done = writer.add(page_id, warc_record(page_id, url, payload, response, first_id))
                 if done:
+                    written += 1
                     yield pa.record_batch([[done]], ["row"])
+                if written == frames - 1:
+                    yield pa.record_batch([[*writer.finish()]], ["row"])
+                    writer, written = ArchiveWriter(frame_bytes), 0
         for done in writer.finish():
             yield pa.record_batch([[done]], ["row"])
 
     (rows.mapInArrow(pack, "row binary").select(F.col("row").cast("string"))
-     .write.option("encoding", "ISO-8859-1").option("lineSep", ROW_END).text(path))
+     .write.option("maxRecordsPerFile", frames).option("encoding", "ISO-8859-1").option("lineSep", ROW_END).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
