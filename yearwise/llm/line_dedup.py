@@ -65,7 +65,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         _windows(min_words), "place long, text_hash long, run long, first int, last int"), "lines")
     where = F.struct("place", "text_hash", "first")
     earliest = rows.groupBy("run").agg(F.min(where).alias("earliest"), F.max(where).alias("latest"))
-    earliest = earliest.where("earliest != latest").drop("latest")
+    # Stored before the join, so that a frequent run's rows can be spread over tasks.
+    earliest = materialize(earliest.where("earliest != latest").drop("latest"), "repeated-runs")
     return rows.join(earliest, "run").where(where != F.col("earliest")).groupBy(
         "place", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 

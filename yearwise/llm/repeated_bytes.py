@@ -124,7 +124,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, digit: int = DIGIT) -
     ``texts`` has ``key, text``; equal texts have equal keys.
     """
     rows = texts.mapInPandas(_digits(length, digit), "key long, digit long, stretch long, first long, last long")
-    shared = rows.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
+    # Stored before the join, so that a frequent digit's rows can be spread over tasks.
+    shared = materialize(rows.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit"), "shared-digits")
     rows = materialize(rows.join(shared, "digit"), "digits")
     stretches = materialize(rows.groupBy("digit", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at")), "stretches")
