@@ -3,6 +3,12 @@
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is stored
 and read again as the next one's documents.  ``root`` holds the labels and the
 benchmark.
+
+Null texts have nothing to find or cut: they pass every stage until the mix, which
+takes them with size 0.  Empty texts pass likewise, unless cutting lines emptied
+them.  Columns besides those of documents are dropped.  Rows that repeat a doc_id
+and its text are one document and stay or go together.  A null source is a source
+of its own.  Empty tables give empty results.
 """
 
 from __future__ import annotations
