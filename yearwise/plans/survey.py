@@ -22,7 +22,7 @@ from yearwise.config import (
     CUTOFF_YEAR,
     YEAR_SPAN,
 )
-from yearwise.functions.expressions import col, in_range, weighted_sum
+from yearwise.functions.expressions import col, exact_mean, in_range, weighted_sum
 from yearwise.functions.numeric import pct_change_ratio, round_exact
 from yearwise.operators import compare, stats, trend
 from yearwise.operators.series import finite
@@ -94,8 +94,8 @@ def survey_before_after(spark: SparkSession, root: str) -> DataFrame:
     rows = indexed_answers(spark, root)
     p, v = col("year"), col("index")
     out = rows.rollup("territory_id").agg(
-        F.avg(F.when(p < F.lit(CUTOFF_YEAR), v)).alias("mean_before"),
-        F.avg(F.when(p >= F.lit(CUTOFF_YEAR), v)).alias("mean_after"),
+        exact_mean(F.when(p < F.lit(CUTOFF_YEAR), v)).alias("mean_before"),
+        exact_mean(F.when(p >= F.lit(CUTOFF_YEAR), v)).alias("mean_after"),
     )
     return out.select(
         "territory_id",
