@@ -141,6 +141,36 @@ def test_edited_benchmark_items_are_all_found(spark):
     assert all(0.8 <= r["similarity"] < 0.86 and r["first_word"] == 40 for r in found)
 
 
+def test_benchmark_matches_equal_a_search_of_all_windows(spark):
+    rng = random.Random(21)
+    items = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 14))) for _ in range(25)]
+    texts = []
+    for i in range(60):
+        words = [rng.choice("abcdefgh") for _ in range(rng.randrange(0, 30))]
+        found = items[i % 25].split()
+        for _ in range(i % 3):
+            found[rng.randrange(len(found))] = "x"
+        texts.append(" ".join([*words[:9], *found, *words[9:]]))
+
+    def weights(words):
+        return Counter([*words, *zip(words, words[1:])])
+
+    want = {}
+    for doc, text in enumerate(texts):
+        words = text.split()
+        for item, other in enumerate(map(str.split, items)):
+            width, b = min(len(other), len(words)), weights(other)
+            for start in range(len(words) - width + 1):
+                a = weights(words[start:start + width])
+                value = (a & b).total() / (a | b).total()
+                if width > 1 and value >= 0.8 - 1e-12 and value > want.get((doc, item), 0):
+                    want[doc, item] = value
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found} == {k: round(v, 9) for k, v in want.items()}
+
+
 def test_a_text_shorter_than_its_item_is_found(spark):
     words = _words(random.Random(6), 50).split()
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
