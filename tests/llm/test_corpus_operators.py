@@ -319,6 +319,37 @@ def test_uneven_vectors_keep_their_links(spark):
     assert got.where("n_links = 1 and component_id = vec_id % 1000").count() == 2000
 
 
+def test_vectors_with_a_common_direction_and_dense_groups_keep_their_links(spark):
+    rng = np.random.default_rng(5)
+    common, apart = np.eye(64)[0], rng.normal(size=(1200, 64))
+    apart /= np.linalg.norm(apart, axis=1)[:, None]
+    alike = np.sqrt(0.75) * common + 0.5 * apart  # cosines of about 0.75
+    alike = np.vstack([alike, alike[:200] + 0.025 * rng.normal(size=(200, 64))])
+    dense = common + 0.034 * rng.normal(size=(600, 64))  # cosines around 0.93
+    vectors, label = np.vstack([alike, dense * 1e200]), np.repeat([0, 1], [1400, 600])
+    df = spark.createDataFrame([(i, v.tolist(), int(one)) for i, (v, one) in enumerate(zip(vectors, label, strict=True))],
+                               "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.similar_vectors(df).toPandas().sort_values("vec_id")
+    want = []
+    for part in (alike, dense):
+        unit = part / np.linalg.norm(part, axis=1)[:, None]
+        want.append((unit @ unit.T >= 0.93).sum(axis=1) - 1)
+    links, want = got["n_links"].to_numpy(), np.concatenate(want)
+    assert (links <= want).all() and links[:1400].sum() >= 0.98 * want[:1400].sum() > 300
+    assert links[1400:].sum() >= 0.999 * want[1400:].sum() > 100_000
+
+
+def test_block_links_follow_chains():
+    # Each vector is near the next one only, and blocks hold every other one.
+    angles = np.arange(8) * 0.3
+    vectors, keys = np.column_stack([np.cos(angles), np.sin(angles)]), np.arange(10, 18)
+    one, two = ((keys[i::2], np.array([1, 1, 5, 1]), vectors[i::2].ravel()) for i in (0, 1))
+    found, linked, roots = embedding_dedup.block_links(*one, *two, 0.93)
+    assert dict(zip(found.tolist(), linked.tolist(), strict=True)) == {
+        10: 1, 12: 2, 14: 6, 16: 6, 11: 2, 13: 6, 15: 6, 17: 1}
+    assert set(roots.tolist()) == {10} and not len(embedding_dedup.block_links(*one, *one, 0.93)[0])
+
+
 def test_classifiers_on_held_out_labels(spark, sf001, texts):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     for model, score, label, least in (

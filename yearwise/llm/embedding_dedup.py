@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by shared random directions.
 
-Directions are sums of one codeword from each of two random sets, so two
-thousand codewords make a million directions.  Codewords span all dimensions,
-which treats vectors alike wherever their length lies.  Every vector is filed
-under the same number of directions, those it points along most, so none is left
-without.  Similar vectors share directions; vectors that share one are compared
-exactly.
+Directions are sums of one codeword from each of two random sets, so eight
+thousand codewords make sixteen million directions.  Every vector is filed under the
+directions it points along most, after taking away what all vectors of a large
+label have in common; the less remains of a vector, the more directions it gets.
+
+Vectors that share a busy direction form a cell.  Cells with a direction in common
+are compared whole, block by block, and each comparison returns numbers of links and
+one link per vector.  A dense group thus takes few rows, however many links it has.
 """
 
 from __future__ import annotations
@@ -14,18 +16,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
+from yearwise.llm.batches import bound_batches
 from yearwise.llm.components import connected_components
 from yearwise.sinks.workspace import materialize
 
 COSINE = 0.93
-#: Directions each vector is filed under.  At a cosine of 0.93 two vectors share about 30.
-FILTERS = 70
-CODEWORDS = 1024
+#: Directions of a vector whose links have a cosine of 0.93.  Two such vectors share about 30.
+FILTERS = 100
+CODEWORDS = 4096
 SEED = 11
+#: Labels with fewer vectors keep what these have in common.
+LARGE_LABEL = 1000
+#: Vectors compared with as many others at a time.
+BLOCK = 128
+#: Filed under by all vectors of which too little remains to tell directions apart.
+CENTRE = -1
+SPACE = ["label", "size"]
 
 
 def codebook(dimensions: int, size: int = CODEWORDS, seed: int = SEED) -> np.ndarray:
@@ -33,14 +42,22 @@ def codebook(dimensions: int, size: int = CODEWORDS, seed: int = SEED) -> np.nda
     return np.random.default_rng(seed).normal(size=(2, size, dimensions))
 
 
+def _best(products: np.ndarray, count: int) -> np.ndarray:
+    if count < products.shape[1]:
+        best = np.argpartition(-products, count, axis=1)[:, :count]
+    else:
+        best = np.tile(np.arange(products.shape[1]), (len(products), 1))
+    return np.take_along_axis(best, np.argsort(-np.take_along_axis(products, best, 1), axis=1, kind="stable"), 1)
+
+
 def highest_filters(vectors: np.ndarray, book: np.ndarray, count: int = FILTERS) -> np.ndarray:
-    """Numbers of the ``count`` directions with the largest products, for each row.
+    """Numbers of the ``count`` directions with the largest products, largest first, for each row.
 
     The sum of the i-th and j-th best codewords has at least i * j - 1 others
     above it, so only pairs with i * j up to ``count`` are tried.
     """
     one, two = vectors @ book[0].T, vectors @ book[1].T
-    best, other = (np.argsort(-x, axis=1, kind="stable")[:, :count] for x in (one, two))
+    best, other = _best(one, count), _best(two, count)
     size = best.shape[1]
     i, j = np.array([(i, j) for i in range(size) for j in range(min(size, count // (i + 1)))]).T
     sums = np.take_along_axis(one, best, 1)[:, i] + np.take_along_axis(two, other, 1)[:, j]
@@ -48,34 +65,133 @@ def highest_filters(vectors: np.ndarray, book: np.ndarray, count: int = FILTERS)
     return np.take_along_axis(best, i[top], 1) * book.shape[1] + np.take_along_axis(other, j[top], 1)
 
 
-def _file(count: int):
+def filter_counts(remaining: np.ndarray, cosine: float, filters: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many directions vectors need, by their squared length, and which go to the centre as well.
+
+    Linked unit vectors lie as far apart after a shift as before it, so what remains
+    of them has a lower cosine.  The growth was measured on random vectors.
+    """
+    left = 1 - (1 - cosine) / np.maximum(remaining, 1e-9)
+    return np.ceil(filters * np.exp(5.2 * (0.93 - np.clip(left, 0.3, 0.93)))).astype(int), left < 0.3
+
+
+def _file(cosine: float, filters: int):
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         books: dict[int, np.ndarray] = {}
         for batch in batches:
-            sizes = batch["vector"].map(len)
-            for size in sizes.unique().tolist():
+            for size, rows in batch.groupby("size"):
                 if size not in books:
                     books[size] = codebook(size)
-                rows = batch[sizes == size]
                 for at in range(0, len(rows), 256):
                     part = rows.iloc[at:at + 256]
                     vectors = np.stack(part["vector"].tolist())
-                    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                    filters = highest_filters(vectors, books[size], count)
-                    copies = filters.shape[1]
-                    yield pd.DataFrame({"label": part["label"].to_numpy().repeat(copies), "filter": filters.ravel(),
-                                        "key": part["key"].to_numpy().repeat(copies)})
+                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                    vectors -= np.stack([np.zeros(size) if c is None else c for c in part["centre"]])
+                    counts, central = filter_counts((vectors**2).sum(axis=1), cosine, filters)
+                    found = highest_filters(vectors, books[size], counts.max())
+                    yield part[["label", "size", "key"]].assign(filters=[
+                        np.append(row[:n], CENTRE) if c else row[:n]
+                        for row, n, c in zip(found, counts, central, strict=True)])
     return file
 
 
-@F.pandas_udf(DoubleType())
-def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    if not len(a):
-        return pd.Series([], dtype="float64")
-    out = []
-    for x, y in zip(a, b, strict=True):
-        out.append(x @ y / np.sqrt((x @ x) * (y @ y)) if len(x) == len(y) else 0.0)
-    return pd.Series(out, dtype="float64")
+def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for (label, size), rows in batch.groupby(SPACE):
+            vectors = np.stack(rows["vector"].tolist())
+            total = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).sum(axis=0)
+            yield pd.DataFrame({"label": label, "size": size, "at": np.arange(size), "x": total})
+
+
+def _compare(cosine: float):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [block_links(*row, cosine) for row in batch.itertuples(index=False)]
+            keys, linked, roots = (np.concatenate([f[i] for f in found] or [[]]).astype(np.int64) for i in range(3))
+            yield pd.DataFrame({"key": keys, "linked": linked, "root": roots})
+    return compare
+
+
+def block_links(a: np.ndarray, a_copies: np.ndarray, a_vectors: np.ndarray,
+                b: np.ndarray, b_copies: np.ndarray, b_vectors: np.ndarray, cosine: float) -> tuple:
+    """Keys with links between two blocks, how many vectors each links to, and one key of its group.
+
+    Vectors come one after the other in one array.  A block may be compared with itself.
+    """
+    one, two = a_vectors.reshape(len(a), -1), b_vectors.reshape(len(b), -1)
+    lengths = np.outer((one * one).sum(axis=1), (two * two).sum(axis=1))
+    links = one @ two.T >= cosine * np.sqrt(lengths)
+    same = a[0] == b[0]
+    if same:
+        np.fill_diagonal(links, False)
+    if not links.any():
+        return a[:0], a[:0], a[:0]
+    a_root, b_root, last = a.copy(), b.copy(), np.iinfo(np.int64).max
+    while True:
+        lower = np.minimum(a_root, np.where(links, b_root, last).min(axis=1))
+        other = np.minimum(b_root, np.where(links, lower[:, None], last).min(axis=0))
+        if (lower == a_root).all() and (other == b_root).all():
+            break
+        a_root, b_root = lower, other
+    rows, columns = links.any(axis=1), links.any(axis=0) & (not same)
+    return (np.append(a[rows], b[columns]), np.append((links @ b_copies)[rows], (a_copies @ links)[columns]),
+            np.append(a_root[rows], b_root[columns]))
+
+
+def _centres(classes: DataFrame) -> DataFrame:
+    """``label, size, centre``: the mean direction of the vectors of each large label."""
+    large = materialize(classes.groupBy(SPACE).agg(F.count("*").alias("vectors")).where(
+        F.col("vectors") >= LARGE_LABEL), "large-labels")
+    sums = classes.join(large.select(SPACE), SPACE).select(*SPACE, "vector").mapInPandas(
+        _sums, f"label {dict(classes.dtypes)['label']}, size int, at int, x double")
+    means = sums.groupBy(*SPACE, "at").agg(F.sum("x").alias("x")).join(large, SPACE).withColumn(
+        "x", F.col("x") / F.col("vectors"))
+    return materialize(means.groupBy(SPACE).agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("at", "x"))), lambda part: part["x"]).alias("centre")), "centres")
+
+
+def _cells(classes: DataFrame, cosine: float, filters: int) -> DataFrame:
+    """``label, size, key, cell, filters`` of the vectors that share a direction with another one.
+
+    The cell is the direction that most vectors share.
+    """
+    label = dict(classes.dtypes)["label"]
+    filed = classes.select(*SPACE, "key", "vector").join(_centres(classes), SPACE, "left")
+    filed = materialize(filed.mapInPandas(
+        _file(cosine, filters), f"label {label}, size int, key long, filters array<long>"), "directions")
+    entries = filed.select(*SPACE, "key", F.explode("filters").alias("filter"))
+    busy = materialize(entries.groupBy(*SPACE, "filter").agg(F.count("*").alias("vectors")).where("vectors > 1"), "busy")
+    return materialize(entries.join(busy, [*SPACE, "filter"]).groupBy(*SPACE, "key").agg(
+        F.max(F.struct("vectors", "filter"))["filter"].alias("cell"), F.collect_list("filter").alias("filters")), "cells")
+
+
+def _links(classes: DataFrame, cosine: float, filters: int) -> DataFrame:
+    """``key, linked, root``: links of each vector in each comparison, and a vector they lead to."""
+    cells = _cells(classes, cosine, filters)
+    sizes = materialize(cells.groupBy(*SPACE, "cell").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "cell-sizes")
+    members = cells.select(*SPACE, "cell", "key").join(sizes, [*SPACE, "cell"]).withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks")).join(classes.select("key", "copies", "vector"), "key")
+    rows = F.sort_array(F.collect_list(F.struct("key", "copies", "vector")))
+    blocks = materialize(members.groupBy(*SPACE, "cell", "block").agg(rows.alias("rows")).select(
+        *SPACE, "cell", F.col("rows")[0]["key"].alias("id"), F.col("rows.key").alias("keys"),
+        F.col("rows.copies").alias("copies"), F.flatten("rows.vector").alias("vectors")), "blocks")
+    shared = materialize(cells.select(*SPACE, "cell", F.explode("filters").alias("filter")).distinct(), "cell-directions")
+    near = shared.withColumnRenamed("cell", "a").join(shared.withColumnRenamed("cell", "b"), [*SPACE, "filter"]).where(
+        "a <= b").select(*SPACE, "a", "b").distinct()
+    names = blocks.select(*SPACE, "cell", "id")
+    pairs = materialize(near, "cell-pairs").join(names.toDF(*SPACE, "a", "one"), [*SPACE, "a"]).join(
+        names.toDF(*SPACE, "b", "two"), [*SPACE, "b"]).where("a < b or one <= two").select("one", "two")
+    payload = blocks.select("id", "keys", "copies", "vectors")
+    pairs = pairs.join(payload.toDF("one", "a", "a_copies", "a_vectors"), "one").join(
+        payload.toDF("two", "b", "b_copies", "b_vectors"), "two").drop("one", "two")
+    return materialize(pairs.mapInPandas(_compare(cosine), "key long, linked long, root long"), "vector-links")
+
+
+def _scaled(vector: str) -> Column:
+    """A vector divided by a power of two, so that squares stay in range and cosines as they are."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    return F.transform(vector, lambda x: x / F.pow(F.lit(2.0), F.floor(F.log2(largest))))
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, filters: int = FILTERS) -> DataFrame:
@@ -88,6 +204,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, filters: int
     ``component_id`` is the smallest id that links reach.  Rows with the same id
     are other vectors to each other.
     """
+    bound_batches(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -96,19 +213,12 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, filters: int
                              F.coalesce(usable, F.lit(False)).alias("usable"))
     rows = rows.withColumn("key", F.when(F.col("usable"), F.xxhash64("label", "vector")))
     classes = materialize(rows.where("usable").groupBy("label", "key").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
-    filed = classes.select("label", "key", "vector").mapInPandas(
-        _file(filters), "label long, filter long, key long")
-    a, b = filed.toDF("label", "filter", "a"), filed.toDF("label", "filter", "b")
-    pairs = a.join(b, ["label", "filter"]).where("a < b").select("a", "b").distinct()
-    vectors = classes.select("key", "vector")
-    pairs = pairs.join(vectors.toDF("a", "va"), "a").join(vectors.toDF("b", "vb"), "b")
-    links = materialize(pairs.where(_cosine("va", "vb") >= cosine).select("a", "b"), "vector-links")
-    both = links.union(links.select("b", "a").toDF("a", "b"))
-    counts = both.join(classes.select(F.col("key").alias("b"), "copies"), "b").groupBy("a").agg(
-        F.sum("copies").alias("linked")).withColumnRenamed("a", "key")
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")).withColumn(
+        "size", F.size("vector")).withColumn("vector", _scaled("vector")), "vectors")
+    links = _links(classes, cosine, filters)
+    counts = links.groupBy("key").agg(F.sum("linked").alias("linked"))
     groups = classes.select("key", "id", "copies").join(
-        connected_components(links).toDF("key", "component"), "key", "left").withColumn(
+        connected_components(links.select("key", "root")).toDF("key", "component"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     smallest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     found = groups.join(smallest, "component").join(counts, "key", "left").select(
