@@ -339,6 +339,14 @@ def test_vectors_with_a_common_direction_and_dense_groups_keep_their_links(spark
     assert links[1400:].sum() >= 0.999 * want[1400:].sum() > 100_000
 
 
+def test_few_unrelated_vectors_are_compared_in_a_large_label(spark):
+    vectors = np.random.default_rng(7).normal(size=(6000, 64))
+    df = spark.createDataFrame([(i, i, 1, v.tolist(), 1, 64) for i, v in enumerate(vectors)],
+                               "key long, id long, copies long, vector array<double>, label int, size int")
+    cells = embedding_dedup._cells(df, 0.93, embedding_dedup.FILTERS)
+    assert embedding_dedup._near_cells(cells).count() < 6000
+
+
 def test_block_links_follow_chains():
     # Each vector is near the next one only, and blocks hold every other one.
     angles = np.arange(8) * 0.3

@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by shared random directions.
 
 Directions are sums of one codeword from each of two random sets, so eight
-thousand codewords make sixteen million directions.  Every vector is filed under the
-directions it points along most, after taking away what all vectors of a large
-label have in common; the less remains of a vector, the more directions it gets.
+thousand codewords make sixteen million directions; larger labels get more.  Every
+vector is filed under the directions it points along most, after taking away what all
+vectors of a large label have in common; the less remains of a vector, the more
+directions it gets.
 
-Vectors that share a busy direction form a cell.  Cells with a direction in common
+Vectors that share a busy direction form a cell.  Cells with two directions in common
 are compared whole, block by block, and each comparison returns numbers of links and
-one link per vector.  A dense group thus takes few rows, however many links it has.
+one link per vector.  Linked vectors share about 30 directions, others rarely more than one.  A dense group thus takes few rows, however many links it has.
 """
 
 from __future__ import annotations
@@ -27,19 +28,31 @@ COSINE = 0.93
 #: Directions of a vector whose links have a cosine of 0.93.  Two such vectors share about 30.
 FILTERS = 100
 CODEWORDS = 4096
+#: Directions that cells have in common before they are compared.
+SHARED = 2
 SEED = 11
 #: Labels with fewer vectors keep what these have in common.
 LARGE_LABEL = 1000
 #: Vectors compared with as many others at a time.
 BLOCK = 128
 #: Filed under by all vectors of which too little remains to tell directions apart.
-CENTRE = -1
+CENTRE = tuple(range(-SHARED, 0))
 SPACE = ["label", "size"]
 
 
 def codebook(dimensions: int, size: int = CODEWORDS, seed: int = SEED) -> np.ndarray:
-    """Two sets of codewords; a direction is the sum of one of each."""
-    return np.random.default_rng(seed).normal(size=(2, size, dimensions))
+    """Two sets of codewords of length one; a direction is the sum of one of each."""
+    book = np.random.default_rng(seed).normal(size=(2, size, dimensions))
+    return book / np.linalg.norm(book, axis=2, keepdims=True)
+
+
+def codewords(vectors: int) -> int:
+    """Codewords in each set for a label of so many vectors.
+
+    Directions grow with the label, so each vector shares one by chance with as many
+    others as in a small label.
+    """
+    return CODEWORDS * 2 ** max(0, int(np.log2(max(vectors, 1) / 1250) // 2))
 
 
 def _best(products: np.ndarray, count: int) -> np.ndarray:
@@ -77,18 +90,20 @@ def filter_counts(remaining: np.ndarray, cosine: float, filters: int) -> tuple[n
 
 def _file(cosine: float, filters: int):
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        books: dict[int, np.ndarray] = {}
+        books: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for size, rows in batch.groupby("size"):
-                if size not in books:
-                    books[size] = codebook(size)
-                for at in range(0, len(rows), 256):
-                    part = rows.iloc[at:at + 256]
+            for space, rows in batch.groupby(["size", batch["vectors"].map(codewords)]):
+                size, words = space
+                if space not in books:
+                    books[space] = codebook(size, words)
+                step = max(1, 2**20 // words)
+                for at in range(0, len(rows), step):
+                    part = rows.iloc[at:at + step]
                     vectors = np.stack(part["vector"].tolist())
                     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
                     vectors -= np.stack([np.zeros(size) if c is None else c for c in part["centre"]])
                     counts, central = filter_counts((vectors**2).sum(axis=1), cosine, filters)
-                    found = highest_filters(vectors, books[size], counts.max())
+                    found = highest_filters(vectors, books[space], counts.max())
                     yield part[["label", "size", "key"]].assign(filters=[
                         np.append(row[:n], CENTRE) if c else row[:n]
                         for row, n, c in zip(found, counts, central, strict=True)])
@@ -139,48 +154,58 @@ def block_links(a: np.ndarray, a_copies: np.ndarray, a_vectors: np.ndarray,
 
 
 def _centres(classes: DataFrame) -> DataFrame:
-    """``label, size, centre``: the mean direction of the vectors of each large label."""
+    """``label, size, vectors, centre``: number and mean direction of the vectors of each large label."""
     large = materialize(classes.groupBy(SPACE).agg(F.count("*").alias("vectors")).where(
         F.col("vectors") >= LARGE_LABEL), "large-labels")
     sums = classes.join(large.select(SPACE), SPACE).select(*SPACE, "vector").mapInPandas(
         _sums, f"label {dict(classes.dtypes)['label']}, size int, at int, x double")
     means = sums.groupBy(*SPACE, "at").agg(F.sum("x").alias("x")).join(large, SPACE).withColumn(
         "x", F.col("x") / F.col("vectors"))
-    return materialize(means.groupBy(SPACE).agg(F.transform(
+    return materialize(means.groupBy(*SPACE, "vectors").agg(F.transform(
         F.sort_array(F.collect_list(F.struct("at", "x"))), lambda part: part["x"]).alias("centre")), "centres")
 
 
 def _cells(classes: DataFrame, cosine: float, filters: int) -> DataFrame:
-    """``label, size, key, cell, filters`` of the vectors that share a direction with another one.
+    """``key, cell, directions`` of the vectors that share a direction with another one.
 
-    The cell is the direction that most vectors share.
+    Directions are hashed together with the label.  The cell is the one that most vectors share.
     """
     label = dict(classes.dtypes)["label"]
-    filed = classes.select(*SPACE, "key", "vector").join(_centres(classes), SPACE, "left")
+    filed = classes.select(*SPACE, "key", "vector").join(_centres(classes), SPACE, "left").fillna(0, ["vectors"])
     filed = materialize(filed.mapInPandas(
         _file(cosine, filters), f"label {label}, size int, key long, filters array<long>"), "directions")
-    entries = filed.select(*SPACE, "key", F.explode("filters").alias("filter"))
-    busy = materialize(entries.groupBy(*SPACE, "filter").agg(F.count("*").alias("vectors")).where("vectors > 1"), "busy")
-    return materialize(entries.join(busy, [*SPACE, "filter"]).groupBy(*SPACE, "key").agg(
-        F.max(F.struct("vectors", "filter"))["filter"].alias("cell"), F.collect_list("filter").alias("filters")), "cells")
+    entries = filed.select(*SPACE, "key", F.explode("filters").alias("filter")).select(
+        "key", F.xxhash64(*SPACE, "filter").alias("direction"))
+    busy = materialize(entries.groupBy("direction").agg(F.count("*").alias("vectors")).where("vectors > 1"), "busy")
+    return materialize(entries.join(busy, "direction").groupBy("key").agg(
+        F.max(F.struct("vectors", "direction"))["direction"].alias("cell"),
+        F.collect_list("direction").alias("directions")), "cells")
+
+
+def _near_cells(cells: DataFrame) -> DataFrame:
+    """``a, b``: cells to compare, those of several vectors with themselves as well."""
+    shared = materialize(cells.select("cell", F.explode("directions").alias("direction")).distinct(), "cell-directions")
+    near = shared.withColumnRenamed("cell", "a").join(shared.withColumnRenamed("cell", "b"), "direction").where(
+        "a < b").groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= SHARED)
+    full = cells.groupBy("cell").agg(F.count("*").alias("vectors")).where("vectors > 1")
+    return materialize(near.select("a", "b").union(full.select("cell", "cell")), "cell-pairs")
 
 
 def _links(classes: DataFrame, cosine: float, filters: int) -> DataFrame:
     """``key, linked, root``: links of each vector in each comparison, and a vector they lead to."""
     cells = _cells(classes, cosine, filters)
-    sizes = materialize(cells.groupBy(*SPACE, "cell").agg(
+    near = _near_cells(cells)
+    compared = near.select("a").union(near.select("b")).distinct().toDF("cell")
+    sizes = materialize(cells.join(compared, "cell", "left_semi").groupBy("cell").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "cell-sizes")
-    members = cells.select(*SPACE, "cell", "key").join(sizes, [*SPACE, "cell"]).withColumn(
-        "block", F.pmod(F.xxhash64("key"), "blocks")).join(classes.select("key", "copies", "vector"), "key")
+    members = cells.select("cell", "key").join(sizes, "cell").withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks")).join(classes, "key")
     rows = F.sort_array(F.collect_list(F.struct("key", "copies", "vector")))
     blocks = materialize(members.groupBy(*SPACE, "cell", "block").agg(rows.alias("rows")).select(
         *SPACE, "cell", F.col("rows")[0]["key"].alias("id"), F.col("rows.key").alias("keys"),
         F.col("rows.copies").alias("copies"), F.flatten("rows.vector").alias("vectors")), "blocks")
-    shared = materialize(cells.select(*SPACE, "cell", F.explode("filters").alias("filter")).distinct(), "cell-directions")
-    near = shared.withColumnRenamed("cell", "a").join(shared.withColumnRenamed("cell", "b"), [*SPACE, "filter"]).where(
-        "a <= b").select(*SPACE, "a", "b").distinct()
     names = blocks.select(*SPACE, "cell", "id")
-    pairs = materialize(near, "cell-pairs").join(names.toDF(*SPACE, "a", "one"), [*SPACE, "a"]).join(
+    pairs = near.join(names.toDF(*SPACE, "a", "one"), "a").join(
         names.toDF(*SPACE, "b", "two"), [*SPACE, "b"]).where("a < b or one <= two").select("one", "two")
     payload = blocks.select("id", "keys", "copies", "vectors")
     pairs = pairs.join(payload.toDF("one", "a", "a_copies", "a_vectors"), "one").join(
