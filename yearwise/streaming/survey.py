@@ -9,8 +9,8 @@ what a repeated micro-batch writes counts once.
   ``response_id``, the latest received version winning.
 * ``year_means`` compares a batch's answers with their earlier versions and adds
   the differences per year, so a late correction moves the year it belongs to.
-* ``territory_counts`` and ``late_arrivals`` are streaming aggregations whose
-  results are written after each batch.
+* ``territory_counts`` and ``late_arrivals`` count what earlier batches didn't have
+  and write the whole result after each batch.
 * ``daily_interviews`` closes each collection day once the watermark passes it
   and drops answers arriving later than that.
 """
@@ -27,12 +27,26 @@ from yearwise.operators.releases import latest_rows
 from yearwise.operators.survey import clean_values, latest_answers
 from yearwise.plans.survey import ANSWER_COLUMNS
 from yearwise.sinks.workspace import new_run_dir
-from yearwise.streaming.common import add_batch, keep_results, newest_result, run_to_end, stream_table
+from yearwise.streaming.common import (
+    BATCH_BYTES,
+    add_batch,
+    add_to_result,
+    keep_results,
+    new_rows,
+    newest_result,
+    run_to_end,
+    same_keys,
+    stream_table,
+)
 
 LATE_AFTER_DAYS = 30
 DAY_MICROS = 86_400_000_000
 
 
+def _answers(spark: SparkSession, root: str) -> DataFrame:
+    return stream_table(spark, root, "survey_responses", bytes_per_batch=BATCH_BYTES)
+
+
 def dedup_answers(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Merge streamed answers into the answer table at ``table``.
 
@@ -50,7 +64,7 @@ def read_answer_table(spark: SparkSession, table: str) -> DataFrame:
 def survey_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the survey into a deduplicated answer table."""
     run = new_run_dir(spark, "survey_stream_dedup")
-    dedup_answers(stream_table(spark, root, "survey_responses", 1), f"{run}/answers", f"{run}/checkpoint")
+    dedup_answers(_answers(spark, root), f"{run}/answers", f"{run}/checkpoint")
     return read_answer_table(spark, f"{run}/answers").select(*ANSWER_COLUMNS)
 
 
@@ -136,24 +150,31 @@ def _delay(stream: DataFrame) -> DataFrame:
 
 
 def late_arrivals(stream: DataFrame, run: str) -> DataFrame:
-    """Late rows to their own table; counts per year and lateness flag."""
-    spark, rows = stream.sparkSession, _delay(stream)
+    """Late rows to their own table; counts per year and lateness flag.
+
+    ``run/seen`` remembers the answers of each year and flag, and ``run/counts``
+    has the result after each batch.
+    """
+    spark, rows, keys = stream.sparkSession, _delay(stream), ["year", "late"]
     run_to_end(rows.where(col("late")).drop("late", "delay_days").writeStream.format("parquet").option(
         "path", f"{run}/late_rows"), f"{run}/checkpoint-late")
-    totals = rows.groupBy("year", "late").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("delay_days").alias("max_delay_days"))
-    answers = rows.dropDuplicates(["year", "late", "response_id"]).groupBy("year", "late").agg(
-        F.count(F.lit(1)).alias("n_answers"))
-    keep_results(totals, f"{run}/totals", f"{run}/checkpoint-totals")
-    keep_results(answers, f"{run}/answers", f"{run}/checkpoint-answers")
-    t, a = newest_result(spark, f"{run}/totals").alias("t"), newest_result(spark, f"{run}/answers").alias("a")
-    joined = t.join(a, F.col("t.year").eqNullSafe(F.col("a.year")) & (F.col("t.late") == F.col("a.late")))
-    return joined.select("t.year", "t.late", "n_rows", "n_answers", "max_delay_days")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        seen = new_rows(batch.select(*keys, "response_id"), batch_id, f"{run}/seen").groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_answers"))
+        totals = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.max("delay_days").alias("max_delay_days"))
+        changes = totals.join(seen, same_keys(totals, seen, keys), "left").select(
+            *[totals[k] for k in keys], "n_rows", F.coalesce("n_answers", F.lit(0)).alias("n_answers"), "max_delay_days")
+        add_to_result(changes, keys, [F.sum("n_rows").alias("n_rows"), F.sum("n_answers").alias("n_answers"),
+                                      F.max("max_delay_days").alias("max_delay_days")], batch_id, f"{run}/counts")
+
+    run_to_end(rows.select(*keys, "response_id", "delay_days").writeStream.foreachBatch(merge), f"{run}/checkpoint")
+    return newest_result(spark, f"{run}/counts")
 
 
 def survey_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Stream answers, set late ones aside and count rows and answers per year and flag."""
-    return late_arrivals(stream_table(spark, root, "survey_responses", 1), new_run_dir(spark, "survey_stream_late_arrivals"))
+    return late_arrivals(_answers(spark, root), new_run_dir(spark, "survey_stream_late_arrivals"))
 
 
 def daily_interviews(stream: DataFrame, out: str, checkpoint: str,
