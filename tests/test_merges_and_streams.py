@@ -14,9 +14,10 @@ from yearwise.operators import releases
 from yearwise.operators.survey import clean_answers, with_index
 from yearwise.plans import releases as release_jobs
 from yearwise.plans.survey import ANSWER_COLUMNS
+from yearwise.sinks.workspace import shared_root
 from yearwise.sources.tables import annual_panel, survey_responses
 from yearwise.streaming import survey as survey_stream
-from yearwise.streaming.common import stream_table
+from yearwise.streaming.common import newest_result, stream_table
 
 
 def _rows(df, keys):
@@ -117,6 +118,32 @@ def test_stream_year_means_count_late_corrections(spark, sf0001):
         assert math.isclose(g["mean_index"], r["m"], rel_tol=1e-9)
 
 
+def test_counts_survive_restarts(spark, arriving):
+    source, run, arrive = arriving
+    for part in (slice(3, 6), slice(0, 3), slice(6, 6)):
+        stream = arrive(part)
+        survey_stream.territory_counts(stream, f"{run}/territories", f"{run}/checkpoint")
+        late = survey_stream.late_arrivals(stream, f"{run}/late")
+    expected = source.groupBy("territory_id").agg(
+        F.count_distinct("response_id"), F.count_distinct("respondent_id"), F.max("received_at"))
+    assert _rows(newest_result(spark, f"{run}/territories/counts"), [0]) == _rows(expected, [0])
+    flag = F.expr("coalesce(received_at > collected_at + INTERVAL 30 DAYS, false)")
+    expected = source.groupBy("year", flag.alias("late")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("response_id").alias("n_answers"))
+    assert sorted(map(str, late.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+    assert spark.read.parquet(f"{run}/late/late_rows").count() == source.where(flag).count()
+
+
+def test_many_small_files_are_one_batch(spark, arriving):
+    _, run, arrive = arriving
+    arrive(slice(0, 6))
+    survey_stream.survey_stream_year_means(spark, run)
+    jobs = f"{shared_root(spark)}/survey_stream_year_means"
+    newest = max((os.path.join(jobs, name) for name in os.listdir(jobs)), key=os.path.getmtime)
+    batches = [name for name in os.listdir(f"{newest}/checkpoint/commits") if name.isdigit()]
+    assert batches == ["0"]
+
+
 def test_stream_territory_counts_equal_batch_counts(spark, sf0001):
     got = _rows(survey_stream.survey_stream_territory_counts(spark, sf0001), [0])
     src = survey_responses(spark, sf0001)

@@ -91,17 +91,6 @@ def add_to_result(changes: DataFrame, keys: Sequence[str], totals: Sequence[Colu
     add_batch(changes.groupBy(*keys).agg(*totals).coalesce(1), batch_id, path)
 
 
-def keep_results(results: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a streaming aggregation and add its whole result to the table at ``path`` after each batch.
-
-    Results are small and go to one file, so each is there whole or not at all.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch.coalesce(1), batch_id, path)
-
-    run_to_end(results.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-
-
 def newest_result(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """The result that ``add_to_result`` wrote last, or last before a batch."""
     results = spark.read.parquet(path)

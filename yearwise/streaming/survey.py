@@ -31,7 +31,6 @@ from yearwise.streaming.common import (
     BATCH_BYTES,
     add_batch,
     add_to_result,
-    keep_results,
     new_rows,
     newest_result,
     run_to_end,
@@ -119,26 +118,32 @@ def survey_stream_year_means(spark: SparkSession, root: str) -> DataFrame:
 def territory_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Keep distinct answers and respondents and the latest arrival per territory current.
 
-    Answers, respondents and arrival times are deduplicated in one state, so one
-    query writes the whole result after each batch.
+    ``table/seen`` remembers the answers and respondents of each territory and
+    ``table/counts`` has the result after each batch.
     """
-    keys = {"answer": col("response_id"), "respondent": col("respondent_id"),
-            "arrival": F.unix_micros(col("received_at").cast("timestamp"))}
-    seen = stream.select("territory_id", F.inline(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()])))
-    counts = seen.dropDuplicates(["territory_id", "kind", "key"]).groupBy("territory_id").agg(
-        F.count(F.when(col("kind") == "answer", 1)).alias("n_answers"),
-        F.count(F.when(col("kind") == "respondent", 1)).alias("n_respondents"),
-        F.max(F.when(col("kind") == "arrival", col("key"))).alias("last_received"))
-    counts = counts.withColumn("last_received", F.timestamp_micros("last_received").cast("timestamp_ntz"))
-    keep_results(counts, table, checkpoint)
+    ids = {"answer": col("response_id"), "respondent": col("respondent_id")}
+    counts = {f"n_{kind}s": F.count(F.when(col("kind") == kind, 1)) for kind in ids}
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        seen = new_rows(batch.select("territory_id", F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in ids.items()]))),
+            batch_id, f"{table}/seen")
+        added = seen.groupBy("territory_id").agg(
+            *[n.alias(name) for name, n in counts.items()], F.lit(None).cast("timestamp_ntz").alias("last_received"))
+        arrived = batch.groupBy("territory_id").agg(
+            *[F.lit(0).cast("long").alias(name) for name in counts], F.max("received_at").alias("last_received"))
+        add_to_result(added.unionByName(arrived), ["territory_id"], [
+            *[F.sum(name).alias(name) for name in counts], F.max("last_received").alias("last_received")],
+            batch_id, f"{table}/counts")
+
+    run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def survey_stream_territory_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct answers and respondents per territory from the answer stream."""
     run = new_run_dir(spark, "survey_stream_territory_counts")
-    territory_counts(stream_table(spark, root, "survey_responses", 1), f"{run}/counts", f"{run}/checkpoint")
-    return newest_result(spark, f"{run}/counts")
+    territory_counts(_answers(spark, root), f"{run}/territories", f"{run}/checkpoint")
+    return newest_result(spark, f"{run}/territories/counts")
 
 
 def _delay(stream: DataFrame) -> DataFrame:
