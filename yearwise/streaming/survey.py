@@ -17,7 +17,6 @@ what a repeated micro-batch writes counts once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +30,12 @@ from yearwise.streaming.common import (
     BATCH_BYTES,
     add_batch,
     add_to_result,
+    earlier_rows,
     new_rows,
     newest_result,
     run_to_end,
     same_keys,
+    store_rows,
     stream_table,
 )
 
@@ -78,12 +79,9 @@ def year_means(stream: DataFrame, table: str, checkpoint: str) -> None:
                                            weighted_sum(BEVERAGE_SHARES).alias("index"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = latest_rows(batch, ("response_id",), ("received_at",))
-        try:
-            seen = spark.read.parquet(f"{table}/versions").where(col("batch") < F.lit(batch_id))
-        except AnalysisException:  # nothing written yet
-            seen = spark.createDataFrame([], batch.schema)
-        seen = seen.select(*batch.columns).join(new.select("response_id"), "response_id", "left_semi")
+        new = store_rows(latest_rows(batch, ("response_id",), ("received_at",)), batch_id, f"{table}/versions")
+        seen = earlier_rows(spark, batch_id, f"{table}/versions").join(
+            new.select("response_id"), "response_id", "left_semi")
         old = latest_rows(seen, ("response_id",), ("received_at",))
         pairs = new.select("response_id", F.struct(*new.columns).alias("new")).join(
             old.select("response_id", F.struct(*old.columns).alias("old")), "response_id", "left")
@@ -94,7 +92,6 @@ def year_means(stream: DataFrame, table: str, checkpoint: str) -> None:
             F.sum("sign").alias("n_answers"), F.sum(F.when(col("index").isNotNull(), col("sign"))).alias("n_indexed"),
             F.sum(col("sign") * col("index")).alias("sum_index"))
         add_batch(sums.coalesce(1), batch_id, f"{table}/changes")
-        add_batch(new, batch_id, f"{table}/versions")
 
     run_to_end(versions.writeStream.foreachBatch(merge), checkpoint)
 
@@ -111,7 +108,7 @@ def read_year_means(spark: SparkSession, table: str) -> DataFrame:
 def survey_stream_year_means(spark: SparkSession, root: str) -> DataFrame:
     """Stream the survey and keep the mean index per survey year current."""
     run = new_run_dir(spark, "survey_stream_year_means")
-    year_means(stream_table(spark, root, "survey_responses", 1), f"{run}/years", f"{run}/checkpoint")
+    year_means(_answers(spark, root), f"{run}/years", f"{run}/checkpoint")
     return read_year_means(spark, f"{run}/years")
 
 
