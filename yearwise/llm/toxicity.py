@@ -79,9 +79,9 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[str | None], float]:
         """The score of a text as a function that remembers what frequent words weigh."""
-        @lru_cache(maxsize=1 << 17)
-        def known(word: str) -> list[str]:
-            return [cue for cue in word_cues(word) if cue in self.weights]
+        @lru_cache(maxsize=1 << 14)
+        def known(word: str) -> tuple[str, ...]:
+            return tuple(cue for cue in word_cues(word) if cue in self.weights)
 
         def score(text: str | None) -> float:
             text = (text or "").lower()
