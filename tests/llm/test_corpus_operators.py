@@ -10,9 +10,11 @@ import io
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -378,6 +380,30 @@ def test_toxicity_without_labels_in_some_or_all_tasks(spark, sf001):
     assert toxicity.score_toxicity(docs.limit(5), lexicon).where("score between 0 and 1").count() == 5
 
 
+def test_toxicity_fit_holds_few_cues_at_a_time():
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.randrange(1 << 40):x}" for _ in range(300)) for _ in range(400)]
+    batch = pd.DataFrame({"text": texts, "target": [i % 2 for i in range(400)]})
+    cues = [toxicity.text_cues(t) for t in texts]
+    names = sorted(cues[0])[:50]
+    places = [[i for i, name in enumerate(names) if name in found] for found in cues]
+    expected = [Counter(c for found in cues[i::2] for c in found) for i in (0, 1)]
+    del cues
+    tracemalloc.start()
+    try:
+        found = [p for part in toxicity._look_up(names)(iter([batch])) for p in part["found"]]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    sizes, counted = [], [Counter(), Counter()]
+    for part in toxicity._count_cues(iter([batch])):
+        sizes.append(len(part))
+        for total, column in zip(counted, ("clean", "toxic"), strict=True):
+            total.update(dict(zip(part["cue"], part[column].tolist(), strict=True)))
+    assert found == places and peak < 2_000_000
+    assert [+c for c in counted] == expected and max(sizes) < 2 * toxicity.HELD_CUES
+
+
 def test_held_out_ranking_of_toxic_and_good_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     # Few toxic texts of each language are labelled here.

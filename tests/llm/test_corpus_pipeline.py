@@ -56,3 +56,9 @@ def test_stages_take_empty_tables(spark, root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root[0])
     assert docs.count() == 0
+
+
+def test_lines_are_cut_once_for_each_document(spark, root, capsys):
+    docs = spark.read.parquet(f"{root[0]}/documents.parquet")
+    corpus_pipeline.drop_repeated_lines(spark, docs, root[0]).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -85,7 +85,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     found = repeated_runs(docs, min_words).alias("r")
     joined = docs.alias("d").join(
         found, (place == F.col("r.place")) & (F.xxhash64("d.text") == F.col("r.text_hash")), "left")
-    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed long")(F.col("d.text"), F.col("r.runs"))
+    # Spark repeats a deterministic function for filters on its result, in a second Python worker.
+    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed long").asNondeterministic()(
+        F.col("d.text"), F.col("r.runs"))
     added = [c for c in ("n_lines", "n_removed")]
     return joined.select(*columns, cut.alias("_cut")).select(
         *[F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in added],

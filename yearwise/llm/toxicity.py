@@ -27,6 +27,8 @@ from yearwise.llm.labelled import held_out, labelled_sample
 
 SAMPLE_ROWS = 20_000
 CUES = 600
+#: Cues that a task counts before it passes the counts on and starts anew.
+HELD_CUES = 1 << 15
 VOTER_ODDS = 3.0
 THRESHOLD = 0.3
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "clown", "pathetic",
@@ -60,14 +62,36 @@ def text_cues(text: str | None) -> set[str]:
 
 
 def _count_cues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers of clean and toxic texts with each cue, to be summed: some cues have several rows."""
     counts = (Counter(), Counter())
+
+    def counted() -> pd.DataFrame:
+        cues = list(counts[0] | counts[1])
+        return pd.DataFrame({"cue": cues, "clean": [counts[0][c] for c in cues],
+                             "toxic": [counts[1][c] for c in cues]})
+
     for batch in batches:
         for text, target in zip(batch["text"], batch["target"], strict=True):
             counts[int(target > 0)].update(text_cues(text))
-    cues = list(counts[0] | counts[1])
-    if cues:
-        yield pd.DataFrame({"cue": cues, "clean": [counts[0][c] for c in cues],
-                            "toxic": [counts[1][c] for c in cues]})
+            if len(counts[0]) + len(counts[1]) >= HELD_CUES:
+                yield counted()
+                counts = (Counter(), Counter())
+    if counts[0] or counts[1]:
+        yield counted()
+
+
+def _look_up(names: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A task that gives the places in ``names`` of each text's cues."""
+    def places(text: str | None) -> list[int]:
+        cues = text_cues(text)
+        return [i for i, name in enumerate(names) if name in cues]
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                # One text at a time: the cues of a whole batch take many times its size.
+                yield pd.DataFrame({"found": [places(text) for text in batch["text"]]})
+    return look_up
 
 
 @dataclass(frozen=True)
@@ -161,13 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     known = [r for r in known if not any(r["cue"][:n] in strong for n in _LENGTHS if n < len(r["cue"]))]
     names = [r["cue"] for r in known]
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [text_cues(t) for t in batch["text"]]
-            if found:
-                yield pd.DataFrame({"found": [[i for i, c in enumerate(names) if c in f] for f in found]})
-
-    found = sample.mapInPandas(look_up, "found array<int>").collect()
+    found = sample.mapInPandas(_look_up(names), "found array<int>").collect()
     features = np.zeros((len(found), len(names)), dtype=np.float32)
     for i, row in enumerate(found):
         features[i, row["found"]] = 1
