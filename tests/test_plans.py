@@ -47,3 +47,9 @@ def test_survey_analyses_stay_in_the_jvm(spark, sf001):
                 survey.survey_median_index, survey.consumption_concentration):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan, job.__name__
+
+
+def test_paired_changes_shuffle_the_index_instead_of_the_volumes(spark, sf001):
+    plan = _plan(survey.paired_respondent_change(spark, sf001))
+    versions = [line for line in plan.split("\n") if "max(struct(received_at" in line]
+    assert versions and all("index" in line and "wine" not in line for line in versions)

paired_respondent_change: shuffle each answer's index, not its volumes

Symptom: paired_respondent_change wrote 2.3 times its input to shuffles and read 3.9 times as much.
Evidence: choosing the latest version of an answer moved seven volumes, unit, channel and reported total (167 MB); these rows were then read twice, to group them by respondent and territory and again by respondent.
Fix: the index is formed before versions are compared and moves in place of the volumes; national sums per respondent are added up from those per territory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 416 -> 343 s, shuffle 2.49 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.69 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 1547 -> 957 s, shuffle 15.03 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.12 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 396 -> 303 s, shuffle 2.48 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.69 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -8,7 +8,7 @@ and the collection channel is trimmed and lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +46,17 @@ def latest_answers(df: DataFrame) -> DataFrame:
     return latest_rows(df, ("response_id",), ("received_at",))
 
 
-def clean_answers(df: DataFrame) -> DataFrame:
-    """Latest version of every answer with codes nulled and channel normalised."""
-    return clean_values(latest_answers(df))
+def clean_answers(df: DataFrame,
+                  derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Latest version of every answer with codes nulled and channel normalised.
+
+    ``derive`` turns clean rows one by one into what a job needs of them, keeping
+    ``response_id`` and ``received_at``.  It runs before versions are compared, so
+    only its columns are shuffled.
+    """
+    if derive is None:
+        return clean_values(latest_answers(df))
+    return latest_answers(derive(clean_values(df)))
 
 
 def with_index(df: DataFrame, name: str = "index") -> DataFrame:

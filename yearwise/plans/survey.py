@@ -10,6 +10,7 @@ year or territory never has to be held in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,25 +49,37 @@ ANALYSIS_COLUMNS = ("respondent_id", "territory_id", "unit_id", "year", *BEVERAG
 
 
 def answers(spark: SparkSession, root: str,
-            columns: tuple[str, ...] | None = ANALYSIS_COLUMNS) -> DataFrame:
+            columns: tuple[str, ...] | None = ANALYSIS_COLUMNS,
+            derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clean answers: one per ``response_id``, latest received, codes as nulls.
 
     ``columns`` limits the answer to the columns a job reads (besides the id
-    and arrival time); ``None`` keeps every column.
+    and arrival time); ``None`` keeps every column.  ``derive`` is passed on to
+    ``clean_answers``.
     """
     raw = survey_responses(spark, root)
     if columns is not None:
         raw = raw.select("response_id", "received_at", *columns)
-    return clean_answers(raw)
+    return clean_answers(raw, derive)
 
 
-def indexed_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Clean answers with their pure-alcohol ``index``."""
-    return with_index(answers(spark, root))
+def indexed_answers(spark: SparkSession, root: str,
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Clean answers with their pure-alcohol ``index``.
 
+    With ``columns``, answers hold these and the index only.  The index is then
+    formed before the latest version is chosen, and takes the place of the seven
+    volumes in the shuffle.
+    """
+    if columns is None:
+        return with_index(answers(spark, root))
+    return answers(spark, root, (*columns, *BEVERAGES),
+                   lambda rows: with_index(rows).drop(*BEVERAGES))
 
-def _indexed_in_span(spark: SparkSession, root: str) -> DataFrame:
-    rows = indexed_answers(spark, root)
+
+def _indexed_in_span(spark: SparkSession, root: str,
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
+    rows = indexed_answers(spark, root, columns)
     return rows.where(col("index").isNotNull() & in_range(col("year"), YEAR_SPAN))
 
 
@@ -122,16 +135,18 @@ def paired_respondent_change(spark: SparkSession, root: str) -> DataFrame:
     """Within-person change of the index for respondents seen before and from 2022.
 
     Per territory only that territory's answers of a respondent count; the
-    national row uses all of them.
+    national row uses all of them, added up from the sums per territory.
     """
-    rows = _indexed_in_span(spark, root)
-    before, after = in_range(col("year"), BEFORE_RANGE), in_range(col("year"), AFTER_RANGE)
-    means = [F.avg(F.when(before, col("index"))).alias("before"),
-             F.avg(F.when(after, col("index"))).alias("after")]
-    per_territory = rows.groupBy("respondent_id", "territory_id").agg(*means)
-    national = rows.groupBy("respondent_id").agg(*means).withColumn(
+    rows = _indexed_in_span(spark, root, ("respondent_id", "territory_id", "year"))
+    sides = {"before": in_range(col("year"), BEFORE_RANGE), "after": in_range(col("year"), AFTER_RANGE)}
+    per_territory = rows.groupBy("respondent_id", "territory_id").agg(
+        *[F.sum(F.when(where, col("index"))).alias(f"{side}_sum") for side, where in sides.items()],
+        *[F.count_if(where).alias(f"{side}_n") for side, where in sides.items()])
+    national = per_territory.groupBy("respondent_id").agg(*[
+        F.sum(f"{side}_{part}").alias(f"{side}_{part}") for side in sides for part in ("sum", "n")]).withColumn(
         "territory_id", F.lit(None).cast("long"))
-    pairs = per_territory.unionByName(national).where(
+    pairs = per_territory.unionByName(national).select("territory_id", *[
+        F.try_divide(f"{side}_sum", f"{side}_n").alias(side) for side in sides]).where(
         col("before").isNotNull() & col("after").isNotNull())
     return pairs.groupBy("territory_id").agg(
         F.count(F.lit(1)).alias("n_respondents"),
