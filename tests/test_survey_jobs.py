@@ -15,6 +15,8 @@ SCHEMA = ("response_id long, respondent_id long, territory_id long, unit_id long
           "collected_at timestamp, received_at timestamp, "
           + ", ".join(f"{m} double" for m in BEVERAGES) + ", total_reported double, channel string, note string")
 
+NAMES = [part.split()[0] for part in SCHEMA.split(", ")]
+
 
 def _answer(response_id, respondent_id, territory_id, year, volumes, received=0, **more):
     day = datetime(2020, 1, 1)
@@ -24,8 +26,7 @@ def _answer(response_id, respondent_id, territory_id, year, volumes, received=0,
 
 
 def _store(spark, path, rows):
-    names = [part.split()[0] for part in SCHEMA.split(", ")]
-    data = [tuple(r[n] for n in names) for r in rows]
+    data = [tuple(r[n] for n in NAMES) for r in rows]
     spark.createDataFrame(data, SCHEMA).repartition(3).write.parquet(f"{path}/survey_responses.parquet")
     return str(path)
 
@@ -74,3 +75,38 @@ def test_paired_changes_match_a_plain_python_version(spark, tmp_path):
 
 def test_paired_changes_of_an_empty_table_are_empty(spark, tmp_path):
     assert survey.paired_respondent_change(spark, _store(spark, tmp_path, [])).collect() == []
+
+
+def _quality(spark, path, rows, units):
+    root = _store(spark, path, rows)
+    spark.createDataFrame(units, "unit_id long, territory_id long").write.parquet(f"{path}/reporting_units.parquet")
+    return survey.survey_quality_checks(spark, root)
+
+
+def test_quality_checks_tell_copies_from_rows_that_differ_in_one_cell(spark, tmp_path):
+    one = _answer(1, 1, 1, 2018, [0.5] * 7)
+    rows = [one, dict(one), dict(one),
+            one | {"wine": None}, one | {"beer": None}, one | {"note": ""}, one | {"note": "x"}, one | {"channel": None},
+            _answer(2, 1, 1, 2019, [0.0] * 7), _answer(2, 1, 1, 2019, [-0.0] * 7),
+            _answer(3, 1, 1, 2019, [float("nan")] * 7), _answer(3, 1, 1, 2019, [float("nan")] * 7),
+            _answer(4, 1, 2, 2018, [999.0] * 7), _answer(4, 1, 2, None, [1.0] * 7, received=5),
+            _answer(4, 1, 2, None, [1.0] * 7, received=5),
+            _answer(None, 1, 1, 2020, [1.0] * 7, unit_id=None), _answer(None, 2, 1, 2020, [1.0] * 7, received=-9, unit_id=7)]
+    found = {(r["year"], r["check"]): r["n_rows"] for r in _quality(spark, tmp_path, rows, [(1, 1)]).collect()}
+    assert len(found) == 4 * 9
+    assert {k: n for k, n in found.items() if n} == {
+        (2018, "exact_copy"): 2, (2018, "null_volume"): 2, (2018, "code_volume"): 1, (2018, "corrected"): 1,
+        (2018, "unit_territory_mismatch"): 1, (2019, "exact_copy"): 2,
+        (None, "exact_copy"): 1, (None, "corrected"): 2, (None, "unit_territory_mismatch"): 2,
+        (2020, "corrected"): 2, (2020, "null_unit"): 1, (2020, "unknown_unit"): 1, (2020, "received_before_collected"): 1}
+
+
+def test_quality_checks_shuffle_no_answer_cells(spark, tmp_path):
+    rows = [_answer(i, i, 1, 2018, [0.5] * 7) for i in range(9)]
+    plan = _quality(spark, tmp_path, rows, [(1, 1)])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(response_id" in line]
+    assert shuffles and all("note" not in line and "wine" not in line for line in shuffles)
+
+
+def test_quality_checks_of_an_empty_table_are_empty(spark, tmp_path):
+    assert _quality(spark, tmp_path, [], [(1, 1)]).collect() == []

survey_quality_checks: shuffle ids, years and a hash, not whole answers

Symptom: survey_quality_checks wrote 3.1 times its input to shuffles and read 5 times as much.
Evidence: it grouped all rows by all of their columns, notes included (203 MB), and read that result twice; every check waited for it, though most look at one row only.
Fix: checks of single rows are counted as the table is read; copies are found by id, year and a hash of the row, corrections by id, year and arrival times. The table is read three times for that, by the columns each part needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 396 s, shuffle 3.35 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.18 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1611 -> 1287 s, shuffle 20.14 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 13.01 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 392 -> 409 s, shuffle 3.34 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -351,45 +351,53 @@ def _unit_territories(spark: SparkSession, root: str) -> DataFrame:
 def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Count the survey's data problems per year and check, zeros included.
 
-    Everything is counted on the distinct rows, each weighted by its copies.
+    What a row shows by itself is counted where it is read.  Only finding copies
+    and corrections brings rows together, and then just their ids, years and a hash.
     """
     raw = survey_responses(spark, root)
-    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     codes = F.lit(False)
     nulls = F.lit(False)
     for m in BEVERAGES:
         nulls = nulls | col(m).isNull()
         codes = codes | F.coalesce(col(m).isin(-1.0, 999.0), F.lit(False))
-    # Rows without a unit match nothing; a key of their own spreads them over the tasks.
-    units = _unit_territories(spark, root).withColumnRenamed("unit_id", "known_unit")
-    key = F.coalesce(col("unit_id"), F.xxhash64("response_id", "received_at"))
-    joined = rows.join(units, (key == col("known_unit")) & col("unit_id").isNotNull(), "left")
-    failed = {
+    in_row = {
         "null_volume": nulls,
         "code_volume": codes,
         "null_unit": col("unit_id").isNull(),
-        "unknown_unit": col("unit_id").isNotNull() & col("known_unit").isNull(),
-        "unit_territory_mismatch": col("unit_territory_id") != col("territory_id"),
         "null_collected": col("collected_at").isNull(),
         "received_before_collected": col("received_at") < col("collected_at"),
     }
+    by_unit = {
+        "unknown_unit": ~col("null_unit") & col("known_unit").isNull(),
+        "unit_territory_mismatch": col("unit_territory_id") != col("territory_id"),
+    }
+    # Rows without a unit match nothing; a key of their own spreads them over the tasks.
+    key = F.coalesce(col("unit_id"), F.xxhash64("response_id", "received_at"))
+    rows = raw.select("year", "territory_id", key.alias("unit_key"), *[c.alias(name) for name, c in in_row.items()])
+    units = _unit_territories(spark, root).withColumnRenamed("unit_id", "known_unit")
+    joined = rows.join(units, (col("unit_key") == col("known_unit")) & ~col("null_unit"), "left")
     counts = joined.groupBy("year").agg(
-        *[F.sum(F.when(c, col("copies")).otherwise(0)).alias(name) for name, c in failed.items()],
-        F.sum(col("copies") - 1).alias("exact_copy"))
+        *[F.count_if(col(name)).alias(name) for name in in_row],
+        *[F.count_if(c).alias(name) for name, c in by_unit.items()])
+    # A hash passes over nulls, so it also takes which columns are null.
+    content = F.xxhash64(*[x for c in raw.columns for x in (col(c).isNull(), col(c))])
+    copies = raw.groupBy("response_id", "year", content.alias("content")).agg(
+        F.count(F.lit(1)).alias("n")).groupBy("year").agg(F.sum(col("n") - 1).alias("exact_copy"))
     # Corrected answers: rows are first reduced to one per answer and year, so
     # an answer sent many times never fills one task.
-    per_answer = rows.groupBy("response_id", "year").agg(
-        F.sum("copies").alias("n"), F.min("received_at").alias("first"),
+    per_answer = raw.groupBy("response_id", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"),
         F.max("received_at").alias("last"))
     per_id = Window.partitionBy("response_id")
     spans = per_answer.withColumn(
         "changed", F.min("first").over(per_id) != F.max("last").over(per_id))
     corrected = spans.where(col("changed")).groupBy("year").agg(F.sum("n").alias("corrected"))
     wide = counts.alias("c").join(
+        copies.alias("d"), F.col("c.year").eqNullSafe(F.col("d.year"))).join(
         corrected.alias("k"), F.col("c.year").eqNullSafe(F.col("k.year")), "left").select(
-        "c.*", F.coalesce(F.col("k.corrected"), F.lit(0)).alias("corrected"))
+        "c.*", "d.exact_copy", F.coalesce(F.col("k.corrected"), F.lit(0)).alias("corrected"))
     entries = [F.struct(F.lit(c).alias("check"), col(c).cast("long").alias("n_rows"))
-               for c in [*failed, "corrected", "exact_copy"]]
+               for c in [*in_row, *by_unit, "corrected", "exact_copy"]]
     return wide.select("year", F.inline(F.array(*entries)))
 
 
