survey_quality_checks: count answers per unit before looking units up

Symptom: with more units than the broadcast limit takes, survey_quality_checks shuffled and sorted every answer to find its unit, and a task took up to 168 MB.
Evidence: on 1.1 GB with 200,000 units, that join moved 299 MB.
Fix: answers are counted per year, unit and territory first; these counts are joined with the units.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 396 s, shuffle 3.35 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.18 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1611 -> 1287 s, shuffle 20.14 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 13.01 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 392 -> 409 s, shuffle 3.34 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -368,17 +368,15 @@ def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         "received_before_collected": col("received_at") < col("collected_at"),
     }
     by_unit = {
-        "unknown_unit": ~col("null_unit") & col("known_unit").isNull(),
+        "unknown_unit": col("known_unit").isNull(),
         "unit_territory_mismatch": col("unit_territory_id") != col("territory_id"),
     }
-    # Rows without a unit match nothing; a key of their own spreads them over the tasks.
-    key = F.coalesce(col("unit_id"), F.xxhash64("response_id", "received_at"))
-    rows = raw.select("year", "territory_id", key.alias("unit_key"), *[c.alias(name) for name, c in in_row.items()])
+    counts = raw.groupBy("year").agg(*[F.count_if(c).alias(name) for name, c in in_row.items()])
     units = _unit_territories(spark, root).withColumnRenamed("unit_id", "known_unit")
-    joined = rows.join(units, (col("unit_key") == col("known_unit")) & ~col("null_unit"), "left")
-    counts = joined.groupBy("year").agg(
-        *[F.count_if(col(name)).alias(name) for name in in_row],
-        *[F.count_if(c).alias(name) for name, c in by_unit.items()])
+    # Answers are counted per unit before units are looked up, so a frequent unit joins as a few rows.
+    placed = raw.where(col("unit_id").isNotNull()).groupBy("year", "unit_id", "territory_id").agg(
+        F.count(F.lit(1)).alias("n")).join(units, col("unit_id") == col("known_unit"), "left").groupBy("year").agg(
+        *[F.sum(F.when(c, col("n"))).alias(name) for name, c in by_unit.items()])
     # A hash passes over nulls, so it also takes which columns are null.
     content = F.xxhash64(*[x for c in raw.columns for x in (col(c).isNull(), col(c))])
     copies = raw.groupBy("response_id", "year", content.alias("content")).agg(
@@ -394,8 +392,9 @@ def survey_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     corrected = spans.where(col("changed")).groupBy("year").agg(F.sum("n").alias("corrected"))
     wide = counts.alias("c").join(
         copies.alias("d"), F.col("c.year").eqNullSafe(F.col("d.year"))).join(
+        placed.alias("u"), F.col("c.year").eqNullSafe(F.col("u.year")), "left").join(
         corrected.alias("k"), F.col("c.year").eqNullSafe(F.col("k.year")), "left").select(
-        "c.*", "d.exact_copy", F.coalesce(F.col("k.corrected"), F.lit(0)).alias("corrected"))
+        "c.*", "d.exact_copy", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in [*by_unit, "corrected"]])
     entries = [F.struct(F.lit(c).alias("check"), col(c).cast("long").alias("n_rows"))
                for c in [*in_row, *by_unit, "corrected", "exact_copy"]]
     return wide.select("year", F.inline(F.array(*entries)))
